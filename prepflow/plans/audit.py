@@ -19,6 +19,8 @@ from prepflow.sources.readers import read_table, spread_small_input
 from prepflow.sources.sinks import write_outbox_batch, write_parquet
 from prepflow.workspace import fresh_dir
 
+OUTBOX_SCHEMA = "batch_id bigint, pos int, channel string, payload string"
+
 ALERT_COLUMNS = [
     "batch_id", "pos", "user_id", "arn", "event_name", "event_time_text", "resource",
     "is_console_agent", "is_read_only", "is_replay", "is_manual_change", "text",
@@ -142,38 +144,44 @@ def quarantine_from_records(annotated: DataFrame) -> DataFrame:
 def run_audit_alert_job(
     batches: DataFrame, output_dir: str, channel: str, batch_id: int = 0
 ) -> dict[str, str]:
-    """Run the alert job on ``batches`` and write its tables under ``output_dir``.
+    """Run the alert job on one delivery of ``batches`` and write its tables under ``output_dir``.
+
+    Every table gets one sub-folder per delivery, ``<table>/epoch=<batch_id>``, replaced
+    when the same delivery is processed again, so a replay never adds copies:
+
+    * ``outcomes``  - every record with its outcome (partitioned by outcome), the side output;
+    * ``alerts``    - the alert rows, read from the ``alert`` partition of ``outcomes``;
+    * ``quarantine``- malformed records with their reason;
+    * ``outbox``    - one chat payload per alert.
 
-    The records are parsed once and written as an ``outcomes`` table partitioned by
-    outcome (the side output that labels every record).  The ``alerts`` and ``quarantine``
-    tables are then read from that table's partitions, so nothing is parsed twice, and the
-    chat payloads are written to ``outbox/epoch=<batch_id>``, replacing any earlier copy
-    of the same batch.  Returns the paths written.
+    Records are parsed once; the other tables are read back from the written outcomes.
+    Returns the root folder of each table.
     """
     root = output_dir.rstrip("/")
-    paths = {
-        "outcomes": f"{root}/outcomes",
-        "alerts": f"{root}/alerts",
-        "quarantine": f"{root}/quarantine",
-        "outbox": f"{root}/outbox",
-    }
-    annotated = audit_records(batches)
+    paths = {t: f"{root}/{t}" for t in ("outcomes", "alerts", "quarantine", "outbox")}
+    part = f"epoch={int(batch_id)}"
+    annotated = audit_records(batches) if not batches.isStreaming else annotate_records(explode_records(batches))
     side = annotated.select(
         "batch_id", "pos", "messageId",
         F.when(F.col("outcome").isin(*A.MALFORMED_OUTCOMES), F.col("body")).alias("body"),
         *[c for c in ALERT_COLUMNS if c not in ("batch_id", "pos")],
         "outcome",
     )
-    write_parquet(side, paths["outcomes"], partition_by=["outcome"])
-    labelled = batches.sparkSession.read.parquet(paths["outcomes"])
-    alerts = alerts_from_records(labelled)
-    write_parquet(alerts, paths["alerts"])
-    write_parquet(quarantine_from_records(labelled), paths["quarantine"])
-    written = batches.sparkSession.read.parquet(paths["alerts"])
+    write_parquet(side, f"{paths['outcomes']}/{part}", partition_by=["outcome"])
+    spark = batches.sparkSession
+    labelled = spark.read.parquet(f"{paths['outcomes']}/{part}")
+    write_parquet(alerts_from_records(labelled), f"{paths['alerts']}/{part}")
+    write_parquet(quarantine_from_records(labelled), f"{paths['quarantine']}/{part}")
+    written = spark.read.parquet(f"{paths['alerts']}/{part}")
     write_outbox_batch(outbox_payloads(written, channel), paths["outbox"], batch_id)
     return paths
 
 
+def read_job_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All deliveries of one table written by :func:`run_audit_alert_job`."""
+    return spark.read.parquet(path).select(*columns)
+
+
 # ---------------------------------------------------------------------------------------
 # Named queries over the audit_batches table in a folder of Parquet tables.
 # ---------------------------------------------------------------------------------------
@@ -278,6 +286,6 @@ def alert_outbox_payloads(
     """Run the alert job, write its outbox, and return the payloads read back from the outbox."""
     out = fresh_dir(spark, "alert_outbox_payloads")
     paths = run_audit_alert_job(read_table(spark, folder, "audit_batches"), out, channel)
-    return spark.read.json(paths["outbox"], schema="batch_id bigint, pos int, channel string, payload string").select(
+    return spark.read.schema(OUTBOX_SCHEMA).json(paths["outbox"]).select(
         "batch_id", "pos", "channel", "payload"
     )

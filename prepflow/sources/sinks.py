@@ -53,7 +53,7 @@ def publish_to_topic(
 
 
 def write_outbox_batch(payloads: DataFrame, outbox: str, batch_id: int) -> None:
-    """Write one batch of chat payloads to ``<outbox>/epoch=<batch_id>``.
+    """Write one batch of chat payloads as JSON lines to ``<outbox>/epoch=<batch_id>``.
 
     The batch's folder is overwritten, so replaying a batch (after a restart, or a retried
     micro-batch) replaces its payloads instead of adding copies.
