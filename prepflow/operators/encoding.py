@@ -9,36 +9,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prepflow.workspace import materialize
+
 # Most categories whose index table is broadcast to every task; larger tables are joined by shuffle.
-BROADCAST_CATEGORIES = 100_000
+BROADCAST_CATEGORIES = 10_000
 
 
 def one_hot(index: Column, width: int) -> Column:
     """Dense one-hot array of ``width`` slots: 1.0 at ``index``, 0.0 elsewhere; NULL index gives NULL.
-    An index equal to ``width`` (the dropped last category) is all zeros."""
-    zeros = F.array_repeat(F.lit(0.0), F.lit(width))
-    return F.when(
-        index.isNotNull(),
-        F.transform(zeros, lambda x, i: F.when(i == index, F.lit(1.0)).otherwise(x)),
-    )
+    An index equal to ``width`` (the dropped last category) is all zeros.  Each slot is a
+    plain comparison, so the whole array stays inside generated code."""
+    slots = [F.when(index == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(width)]
+    return F.when(index.isNotNull(), F.array(*slots) if slots else F.array().cast("array<double>"))
+
 
+def one_hot_index(df: DataFrame, col: str, out: str, size: int | None = None) -> DataFrame:
+    """Encode a non-negative integer index, dropping the last category.
 
-def one_hot_index(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Encode a non-negative integer index; the width is the largest index seen (the last
-    category, ``max``, is dropped), so weekdays 1..7 give 7 slots with slot 0 never set."""
-    top = df.agg(F.max(col)).first()[0]
-    width = int(top) if top is not None else 0
-    return df.withColumn(out, one_hot(F.col(col), width))
+    ``size`` is the largest index of the domain (weekdays: 7, giving 7 slots with slot 0
+    never set and 7 all zeros); without it the largest index seen is used, at the cost of
+    one aggregate pass."""
+    if size is None:
+        top = df.agg(F.max(col)).first()[0]
+        size = int(top) if top is not None else 0
+    return df.withColumn(out, one_hot(F.col(col), size))
 
 
-def category_index(df: DataFrame, col: str) -> tuple[DataFrame, int]:
-    """Table ``(<col>, <col>_index)`` of the distinct non-NULL values sorted by code point,
-    numbered from 0, and the number of categories.  Only the distinct values are ranked."""
+def category_index(df: DataFrame, col: str, index_col: str) -> tuple[DataFrame, int]:
+    """Table ``(<col>, <index_col>)`` of the distinct non-NULL values sorted by code point,
+    numbered from 0, and the number of categories.
+
+    Up to :data:`BROADCAST_CATEGORIES` categories come back as a small local table (Python
+    sorts strings by code point, as Spark compares UTF-8 bytes).  A larger domain is ranked
+    on the executors and written once to the shared checkpoint folder.
+    """
     cats = df.select(col).where(F.col(col).isNotNull()).distinct()
-    indexed = cats.select(
-        col, (F.row_number().over(Window.orderBy(F.col(col))) - 1).cast("int").alias(f"{col}_index")
+    k = cats.count()
+    spark = df.sparkSession
+    if k <= BROADCAST_CATEGORIES:
+        values = sorted(r[0] for r in cats.collect())
+        schema = f"`{col}` {df.schema[col].dataType.simpleString()}, `{index_col}` int"
+        return spark.createDataFrame(list(zip(values, range(k))), schema), k
+    ranked = cats.select(
+        col, (F.row_number().over(Window.orderBy(F.col(col))) - 1).cast("int").alias(index_col)
     )
-    return indexed, cats.count()
+    return materialize(ranked), k
 
 
 def one_hot_category(df: DataFrame, col: str, index_out: str, vector_out: str) -> DataFrame:
@@ -48,8 +63,7 @@ def one_hot_category(df: DataFrame, col: str, index_out: str, vector_out: str) -
     table is broadcast when it holds at most :data:`BROADCAST_CATEGORIES` entries and joined
     by shuffle otherwise.
     """
-    indexed, k = category_index(df, col)
-    indexed = indexed.withColumnRenamed(f"{col}_index", index_out)
+    indexed, k = category_index(df, col, index_out)
     if k <= BROADCAST_CATEGORIES:
         indexed = F.broadcast(indexed)
     joined = df.join(indexed, col, "left")

@@ -118,14 +118,16 @@ class PrincipalComponents:
         )
 
     def projection(self, k: int) -> Column:
-        """Array of the dot products of the feature columns with the top ``k`` components."""
-        cols = [F.col(c).cast("double") for c in self.features]
+        """Array of the dot products of the feature columns with the top ``k`` components.
+
+        The features form one array and each component is a literal array, so the
+        expression stays the same small size whatever the number of features."""
+        x = F.array(*[F.col(c).cast("double") for c in self.features])
         dots = []
         for comp in self.components[:k]:
-            expr = F.lit(0.0)
-            for w, x in zip(comp, cols):
-                expr = expr + x * F.lit(float(w))
-            dots.append(expr)
+            w = F.array(*[F.lit(float(v)) for v in comp])
+            products = F.zip_with(x, w, lambda a, b: a * b)
+            dots.append(F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v))
         return F.array(*dots)
 
 

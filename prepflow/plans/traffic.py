@@ -48,7 +48,7 @@ from prepflow.operators.stats import (
 )
 from prepflow.sources.readers import read_table
 from prepflow.sources.sinks import write_parquet
-from prepflow.workspace import fresh_dir
+from prepflow.workspace import fresh_dir, materialize
 
 # Names of the raw columns, by position (the short export has only the first three).
 READING_COLUMNS = ["timestamp", "traffic_volume", "speed", "road_type"]
@@ -56,6 +56,8 @@ READING_COLUMNS = ["timestamp", "traffic_volume", "speed", "road_type"]
 DERIVED_FEATURES = [
     "log_traffic_volume", "log_speed", "hour", "rush_hour", "speed_rush_hour_interaction",
 ]
+# Weekday numbers run 1 (Sunday) to 7 (Saturday); encoded with the last one dropped.
+WEEKDAYS = 7
 # Probabilities reported by the quantile profiles.
 PROFILE_PROBS = (0.01, 0.5, 0.99)
 
@@ -144,14 +146,19 @@ def traffic_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return _deduped(spark, folder)
 
 
+def _deduped_once(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated readings written once, for queries that pass over them several times."""
+    return materialize(_deduped(spark, folder))
+
+
 def traffic_median_impute(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplicated readings with missing volume and speed filled by approximate medians."""
-    return impute_readings(_deduped(spark, folder))
+    return impute_readings(_deduped_once(spark, folder))
 
 
 def traffic_volume_trim(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed readings with volume between its 1st and 99th percentiles."""
-    return trim_readings(impute_readings(_deduped(spark, folder)))
+    return trim_readings(impute_readings(_deduped_once(spark, folder)))
 
 
 def traffic_calendar_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,17 +182,17 @@ def traffic_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair of the five derived features."""
-    return correlation_matrix(_log_features(spark, folder), DERIVED_FEATURES)
+    return correlation_matrix(_kept_features(spark, folder), DERIVED_FEATURES)
 
 
 def traffic_correlated_columns(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
     """Which derived features correlate above the threshold with an earlier feature."""
-    rows = correlated_columns(feature_rows(_log_features(spark, folder)), DERIVED_FEATURES, threshold)
+    rows = correlated_columns(_kept_features(spark, folder), DERIVED_FEATURES, threshold)
     return spark.createDataFrame(rows, "feature string, position int, dropped boolean")
 
 
 def _kept_features(spark: SparkSession, folder: str) -> DataFrame:
-    return feature_rows(_log_features(spark, folder))
+    return materialize(feature_rows(_log_features(spark, folder)))
 
 
 def traffic_minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +247,7 @@ def traffic_volume_mean_stddev(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_volume_zscore(spark: SparkSession, folder: str) -> DataFrame:
     """Z-score of volume for every de-duplicated reading."""
-    deduped = _deduped(spark, folder)
+    deduped = _deduped_once(spark, folder)
     s = mean_stddev(deduped, "traffic_volume").first()
     return deduped.select(
         "timestamp", "traffic_volume", zscore("traffic_volume", s["mean"], s["stddev"]).alias("zscore_traffic")
@@ -250,14 +257,14 @@ def traffic_volume_zscore(spark: SparkSession, folder: str) -> DataFrame:
 def traffic_weekday_onehot(spark: SparkSession, folder: str) -> DataFrame:
     """Weekday number one-hot encoded over 7 slots, Saturday (the last) dropped."""
     cal = _calendar(spark, folder)
-    return one_hot_index(cal, "day_of_week", "day_of_week_encoded").select(
+    return one_hot_index(cal, "day_of_week", "day_of_week_encoded", size=WEEKDAYS).select(
         "timestamp", "day_of_week", "day_of_week_encoded"
     )
 
 
 def traffic_road_type_onehot(spark: SparkSession, folder: str) -> DataFrame:
     """Road types indexed alphabetically and one-hot encoded, the last category dropped."""
-    enc = one_hot_category(_deduped(spark, folder), "road_type", "road_type_index", "road_type_encoded")
+    enc = one_hot_category(_deduped_once(spark, folder), "road_type", "road_type_index", "road_type_encoded")
     return enc.select("road_type", "road_type_index", "road_type_encoded")
 
 
@@ -272,7 +279,7 @@ def traffic_exact_quantiles(
     spark: SparkSession, folder: str, probs: tuple[float, ...] = PROFILE_PROBS
 ) -> DataFrame:
     """Exact discrete quantiles of de-duplicated volume and speed."""
-    return exact_quantiles(_deduped(spark, folder), ["traffic_volume", "speed"], probs)
+    return exact_quantiles(_deduped_once(spark, folder), ["traffic_volume", "speed"], probs)
 
 
 def traffic_describe_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +307,7 @@ def traffic_train_validation_split(
     spark: SparkSession, folder: str, share: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Split trimmed readings into train and validation, write both parts, return them read back."""
-    trimmed = trim_readings(impute_readings(_deduped(spark, folder)))
+    trimmed = trim_readings(impute_readings(_deduped_once(spark, folder)))
     out = fresh_dir(spark, "traffic_train_validation_split")
     write_train_validation(split_train_validation(trimmed, share, seed), out)
     return spark.read.parquet(out).select(

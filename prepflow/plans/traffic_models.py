@@ -12,13 +12,23 @@ statistics passes that follow and survives the loss of any executor.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import (
+    PCA,
+    ElementwiseProduct,
+    OneHotEncoder,
+    SQLTransformer,
+    StandardScaler,
+    VectorAssembler,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.operators.cleaning import correlated_columns, constant_columns
-from prepflow.operators.encoding import one_hot_category
+from prepflow.operators.encoding import BROADCAST_CATEGORIES, category_index
 from prepflow.operators.models import (
     SearchSpace,
     assemble,
@@ -30,12 +40,7 @@ from prepflow.operators.models import (
     save_model,
     tune_regressor,
 )
-from prepflow.operators.scaling import (
-    fit_feature_stats,
-    fit_principal_components,
-    minmax_columns,
-    standard_columns,
-)
+from prepflow.operators.scaling import fit_feature_stats, minmax_columns
 from prepflow.plans.traffic import (
     DERIVED_FEATURES,
     dedupe_readings,
@@ -196,32 +201,48 @@ def pca_features_job(spark: SparkSession, raw: DataFrame, output: str, work: str
     """Standardised log volume, speed, rush hour and one-hot road type projected on ``k``
     principal components, written to ``output`` as ``(pca_features, traffic_volume)``.
 
-    Constant inputs are pruned before the vector is assembled, so they never reach the
-    scaler or the components."""
+    Built from Spark ML vector stages (one-hot encoding, assembly, standard scaling, PCA),
+    so the work per row is compact whatever the number of road types.  Constant scalar
+    inputs are pruned before assembly; one-hot slots are never constant, because every
+    category is seen at least once and, with two or more categories, some row is another
+    category.  Each component is signed so that its largest loading is positive.
+    """
     cleaned = _cleaned(spark, raw, work, short=False)
-    feats = one_hot_category(
-        cleaned.withColumn("traffic_volume_log", F.log1p(F.col("traffic_volume").cast("double"))),
-        "road_type", "road_type_index", "road_type_encoded",
-    )
-    width = feats.select(F.max(F.size("road_type_encoded"))).first()[0] or 0
-    slots = [f"road_type_{i}" for i in range(width)]
-    flat = feats.select(
-        "traffic_volume", "traffic_volume_log", F.col("speed").cast("double").alias("speed"),
+    index, n_cats = category_index(cleaned, "road_type", "road_type_index")
+    if n_cats <= BROADCAST_CATEGORIES:
+        index = F.broadcast(index)
+    last = max(n_cats - 1, 0)
+    feats = cleaned.join(index, "road_type", "left").select(
+        "traffic_volume",
+        F.log1p(F.col("traffic_volume").cast("double")).alias("traffic_volume_log"),
+        F.col("speed").cast("double").alias("speed"),
         F.col("rush_hour").cast("double").alias("rush_hour"),
-        *[F.coalesce(F.col("road_type_encoded")[i], F.lit(0.0)).alias(s) for i, s in enumerate(slots)],
+        # A missing road type is encoded like the dropped last category: all zeros.
+        F.coalesce(F.col("road_type_index"), F.lit(last)).cast("double").alias("road_type_index"),
     )
-    candidates = ["traffic_volume_log", "speed", "rush_hour"] + slots
-    flags = constant_columns(flat, candidates).collect()
-    constant = {r["column_name"] for r in flags if r["is_constant"]}
-    features = [c for c in candidates if c not in constant]
-    kept = flat.where(F.lit(True))
-    for c in features:
+    scalars = ["traffic_volume_log", "speed", "rush_hour"]
+    flags = constant_columns(feats, scalars).collect()
+    keep = [r["column_name"] for r in flags if not r["is_constant"]]
+    kept = feats
+    for c in keep:
         kept = kept.where(F.col(c).isNotNull() & ~F.isnan(F.col(c)))
-    stats = fit_feature_stats(kept, features)
-    names = [f"z{i}" for i in range(len(features))]
-    z = kept.select("traffic_volume", *[e.alias(n) for e, n in zip(standard_columns(stats), names)])
-    pcs = fit_principal_components(z, names)
-    result = z.select(pcs.projection(k).alias("pca_features"), "traffic_volume")
+    stages = []
+    inputs = list(keep)
+    if n_cats > 1:
+        stages.append(OneHotEncoder(inputCols=["road_type_index"], outputCols=["road_type_vec"], dropLast=True))
+        inputs.append("road_type_vec")
+    stages += [
+        VectorAssembler(inputCols=inputs, outputCol="features_raw"),
+        StandardScaler(inputCol="features_raw", outputCol="features_standardized", withMean=True, withStd=True),
+        PCA(k=k, inputCol="features_standardized", outputCol="pca_raw"),
+    ]
+    fitted = Pipeline(stages=stages).fit(kept)
+    pc = fitted.stages[-1].pc.toArray()
+    signs = [1.0 if pc[np.argmax(np.abs(pc[:, j])), j] >= 0 else -1.0 for j in range(pc.shape[1])]
+    flip = ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol="pca_raw", outputCol="pca_signed")
+    result = flip.transform(fitted.transform(kept)).select(
+        vector_to_array("pca_signed").alias("pca_features"), "traffic_volume"
+    )
     write_parquet(result, output)
     return spark.read.parquet(output)
 

@@ -45,3 +45,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, label: str = "materialized"):
+    """Write ``df`` once as Parquet under the shared folder and continue from the written copy.
+
+    Used before a query makes several passes over the same intermediate table (statistics,
+    then the output): the passes read the written columns instead of recomputing the
+    upstream shuffle each time, and a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
