@@ -401,3 +401,144 @@ def fraud_quality_gate(spark: SparkSession, folder: str, threshold: float = 0.8)
         spark, read_table(spark, folder, "fraud_scores"), _tx(spark, folder),
         f"{out}/registry", threshold,
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# ---------------------------------------------------------------------------------------
+
+def _valid_sql(c: str) -> str:
+    return f"(t.{c} IS NOT NULL AND NOT isnan(t.{c}))"
+
+
+def _bucket_sql(key: str = "id", seed: int = 42) -> str:
+    return f"CAST((('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT % 100) AS INTEGER)"
+
+
+_DOUBLE_COLUMNS = V_COLUMNS + ["Amount"]
+_MEDIANS_SQL = (
+    "SELECT "
+    + ", ".join(f"median(t.{c}) FILTER (WHERE {_valid_sql(c)}) AS {c}" for c in _DOUBLE_COLUMNS)
+    + ", median(CAST(t.Class AS DOUBLE)) FILTER (WHERE t.Class IS NOT NULL) AS Class FROM card_transactions t"
+)
+_FILLED_SQL = (
+    "SELECT t.id, "
+    + ", ".join(f"CASE WHEN NOT {_valid_sql(c)} AND m.{c} IS NOT NULL THEN m.{c} ELSE t.{c} END AS {c}" for c in _DOUBLE_COLUMNS)
+    + ", CASE WHEN t.Class IS NULL AND m.Class IS NOT NULL THEN CAST(trunc(m.Class) AS INTEGER) ELSE t.Class END AS Class"
+    + f" FROM card_transactions t CROSS JOIN ({_MEDIANS_SQL}) m"
+)
+
+
+def _normalized_sql(source: str, bounds_where: str = "TRUE") -> str:
+    return f"""
+WITH src AS ({source}),
+b AS (SELECT min(Amount) FILTER (WHERE Amount IS NOT NULL AND NOT isnan(Amount)) AS lo,
+             max(Amount) FILTER (WHERE Amount IS NOT NULL AND NOT isnan(Amount)) AS hi
+      FROM src WHERE {bounds_where})
+SELECT src.*, CASE WHEN src.Amount IS NULL OR isnan(src.Amount) THEN NULL
+                   WHEN b.hi = b.lo THEN 0.5
+                   ELSE (src.Amount - b.lo) / (b.hi - b.lo) END AS NormalizedAmount
+FROM src CROSS JOIN b"""
+
+
+# Each transaction's hash bucket and part.
+FRAUD_KEYED_SPLIT_SQL = f"""
+SELECT id, {_bucket_sql()} AS bucket,
+       CASE WHEN {_bucket_sql()} >= 80 THEN 'test' ELSE 'train' END AS split
+FROM card_transactions
+"""
+
+# Exact median of each numeric column.
+FRAUD_COLUMN_MEDIANS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, median(CAST(t.{c} AS DOUBLE)) FILTER (WHERE t.{c} IS NOT NULL AND NOT isnan(CAST(t.{c} AS DOUBLE))) AS median FROM card_transactions t"
+    for c in NUMERIC_COLUMNS
+)
+
+# Typed profile of each numeric column.
+FRAUD_DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       count(x) FILTER (WHERE NOT isnan(x)) AS count,
+       count(*) FILTER (WHERE x IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(x)) AS nans,
+       avg(x) FILTER (WHERE NOT isnan(x)) AS mean,
+       stddev_samp(x) FILTER (WHERE NOT isnan(x)) AS stddev,
+       min(x) FILTER (WHERE NOT isnan(x)) AS min,
+       max(x) FILTER (WHERE NOT isnan(x)) AS max
+FROM (SELECT CAST({c} AS DOUBLE) AS x FROM card_transactions)"""
+    for c in ["id"] + NUMERIC_COLUMNS
+)
+
+# Transactions with missing numeric cells filled by the exact column medians.
+FRAUD_MEDIAN_IMPUTE_SQL = f"SELECT id, {', '.join(NUMERIC_COLUMNS)} FROM ({_FILLED_SQL})"
+
+# Amount scaled over all rows, no imputation.
+FRAUD_PREPROCESS_SQL = f"""
+SELECT id, NormalizedAmount, {', '.join(V_COLUMNS)}, Class
+FROM ({_normalized_sql("SELECT * FROM card_transactions")})
+"""
+
+# Imputed, scaled over all rows, then split by key.
+FRAUD_PREPARE_SPLIT_SQL = f"""
+SELECT id, CASE WHEN {_bucket_sql()} >= 80 THEN 'test' ELSE 'train' END AS split,
+       NormalizedAmount, {', '.join(V_COLUMNS)}, Class
+FROM ({_normalized_sql(_FILLED_SQL)})
+"""
+
+# Amount scaling fitted on the train part only.
+FRAUD_AMOUNT_MINMAX_SQL = f"""
+SELECT id, split, Amount, NormalizedAmount
+FROM ({_normalized_sql(
+    f"SELECT *, CASE WHEN {_bucket_sql()} >= 80 THEN 'test' ELSE 'train' END AS split FROM card_transactions",
+    "split = 'train'")})
+"""
+
+# Prepared rows as a feature list and a numeric label.
+FRAUD_FEATURE_VECTORS_SQL = f"""
+SELECT id, split, [NormalizedAmount, {', '.join(V_COLUMNS)}] AS features, CAST(Class AS DOUBLE) AS label
+FROM ({FRAUD_PREPARE_SPLIT_SQL})
+WHERE {' AND '.join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in MODEL_FEATURES)}
+"""
+
+# Pearson correlation of every ordered pair of the 29 features over complete rows.
+FRAUD_CORRELATION_MATRIX_SQL = f"""
+WITH kept AS (
+  SELECT row_number() OVER () AS rid, {', '.join(_DOUBLE_COLUMNS)} FROM card_transactions
+  WHERE {' AND '.join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _DOUBLE_COLUMNS)}),
+long AS (UNPIVOT kept ON {', '.join(_DOUBLE_COLUMNS)} INTO NAME col VALUE v)
+SELECT a.col AS col_a, b.col AS col_b,
+       CASE WHEN stddev_samp(a.v) > 0 AND stddev_samp(b.v) > 0
+            THEN CASE WHEN a.col = b.col THEN 1.0 ELSE corr(a.v, b.v) END END AS corr
+FROM long a JOIN long b USING (rid)
+GROUP BY a.col, b.col
+"""
+
+_COUNTED_SQL = """
+SELECT s.model_version, s.probability, l.Class,
+       CASE WHEN s.probability > 0.5 THEN 1 ELSE 0 END AS pred
+FROM (SELECT DISTINCT ON (score_id) * FROM fraud_scores) s
+JOIN (SELECT DISTINCT id, Class FROM card_transactions WHERE Class IS NOT NULL) l USING (id)
+WHERE s.probability IS NOT NULL
+"""
+
+# Per deployed model version: counted scores, confusion counts and accuracy.
+FRAUD_ENDPOINT_ACCURACY_SQL = f"""
+SELECT model_version, count(*) AS scored,
+       count(*) FILTER (WHERE pred = 1 AND Class = 1) AS tp,
+       count(*) FILTER (WHERE pred = 1 AND Class = 0) AS fp,
+       count(*) FILTER (WHERE pred = 0 AND Class = 0) AS tn,
+       count(*) FILTER (WHERE pred = 0 AND Class = 1) AS fn,
+       (count(*) FILTER (WHERE pred = Class))::DOUBLE / count(*) AS accuracy
+FROM ({_COUNTED_SQL}) GROUP BY model_version
+"""
+
+# Per deployed model version: counted scores and RMSE against the label.
+FRAUD_ENDPOINT_RMSE_SQL = f"""
+SELECT model_version, count(*) AS scored, sqrt(avg(power(Class - probability, 2))) AS rmse
+FROM ({_COUNTED_SQL}) GROUP BY model_version
+"""
+
+# Per deployed model version: the accuracy gate at 0.8.
+FRAUD_QUALITY_GATE_SQL = f"""
+SELECT model_version, accuracy, CAST(0.8 AS DOUBLE) AS threshold, accuracy >= 0.8 AS passed
+FROM ({FRAUD_ENDPOINT_ACCURACY_SQL})
+"""

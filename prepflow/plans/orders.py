@@ -90,3 +90,30 @@ def customer_orders_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with no matching customer, with the reason."""
     register_catalog_tables(spark, folder, ["customers", "sales_orders"])
     return unmatched_orders(spark.table("customers"), spark.table("sales_orders"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# ---------------------------------------------------------------------------------------
+
+# The feed: one JSON object per matched (customer, order) pair, NULL fields left out.
+CUSTOMER_ORDERS_FEED_SQL = """
+SELECT '{' || concat_ws(',',
+         '"CustomerID":' || CAST(c.CustomerID AS VARCHAR),
+         CASE WHEN c.Fullname IS NOT NULL THEN '"Fullname":' || CAST(to_json(c.Fullname) AS VARCHAR) END,
+         '"SalesOrderID":' || CAST(o.SalesOrderID AS VARCHAR),
+         CASE WHEN o.OrderDate IS NOT NULL THEN '"OrderDate":"' || strftime(o.OrderDate, '%Y-%m-%d') || '"' END,
+         CASE WHEN o.TotalDue IS NOT NULL THEN '"TotalDue":' || CAST(o.TotalDue AS VARCHAR) END
+       ) || '}' AS value
+FROM customers c
+JOIN sales_orders o ON c.CustomerID = o.CustomerID
+"""
+
+# Orders with a NULL or unknown customer key, with the reason.
+CUSTOMER_ORDERS_UNMATCHED_SQL = """
+SELECT o.SalesOrderID, o.CustomerID, o.OrderDate, o.TotalDue,
+       CASE WHEN o.CustomerID IS NULL THEN 'null_customer' ELSE 'unknown_customer' END AS reason
+FROM sales_orders o
+WHERE o.CustomerID IS NULL
+   OR o.CustomerID NOT IN (SELECT CustomerID FROM customers WHERE CustomerID IS NOT NULL)
+"""
