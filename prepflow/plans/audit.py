@@ -289,3 +289,167 @@ def alert_outbox_payloads(
     return spark.read.schema(OUTBOX_SCHEMA).json(paths["outbox"]).select(
         "batch_id", "pos", "channel", "payload"
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# ---------------------------------------------------------------------------------------
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_EMAIL_RE = A.EMAIL_PATTERN
+_AGENT_RE = "|".join(f"(?:{p})" for p in A.CONSOLE_AGENT_PATTERNS)
+_TIME_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z$"
+
+# Every record with every derived column of the alert job.
+_AUDIT_BASE_SQL = f"""
+WITH rec AS (
+  SELECT batch_id, received_at, CAST(UNNEST(range(1, len(Records) + 1)) AS INTEGER) AS pos,
+         UNNEST(Records) AS r
+  FROM audit_batches
+),
+rec2 AS (SELECT batch_id, received_at, pos, r.messageId AS messageId, r.body AS body FROM rec),
+env0 AS (
+  SELECT *, coalesce(json_valid(body), FALSE) AS body_ok FROM rec2
+),
+env1 AS (
+  SELECT *, CASE WHEN body_ok THEN json_type(body) = 'OBJECT' ELSE FALSE END AS body_obj FROM env0
+),
+env2 AS (
+  SELECT *, CASE WHEN body_obj THEN list_contains(json_keys(body), 'Message') ELSE FALSE END AS wrapped FROM env1
+),
+env3 AS (
+  SELECT *,
+         CASE WHEN wrapped THEN json_extract_string(body, '$.Message') ELSE body END AS event,
+         CASE WHEN wrapped THEN json_type(body, '$.Message') = 'VARCHAR' ELSE TRUE END AS msg_text
+  FROM env2
+),
+env4 AS (
+  SELECT *,
+         CASE WHEN wrapped THEN msg_text AND coalesce(json_valid(event), FALSE)
+                                AND CASE WHEN coalesce(json_valid(event), FALSE) THEN json_type(event) = 'OBJECT' ELSE FALSE END
+              ELSE body_obj END AS valid
+  FROM env3
+),
+f AS (
+  SELECT *,
+    CASE WHEN valid THEN json_extract_string(event, '$.userAgent') END AS user_agent,
+    CASE WHEN valid THEN coalesce(json_extract_string(event, '$.userIdentity.principalId'), '') END AS principal_id,
+    CASE WHEN valid THEN json_extract_string(event, '$.userIdentity.arn') END AS arn,
+    CASE WHEN valid THEN json_extract_string(event, '$.eventName') END AS event_name,
+    CASE WHEN valid THEN json_extract_string(event, '$.eventTime') END AS event_time,
+    CASE WHEN valid THEN coalesce(json_extract_string(event, '$.sessionContext.sessionIssuer.userName'),
+                                  json_extract_string(event, '$.userIdentity.sessionContext.sessionIssuer.userName'), '') END AS issuer_name,
+    CASE WHEN valid THEN CAST(json_extract(event, '$.requestParameters') AS VARCHAR) END AS request_parameters
+  FROM env4
+),
+g AS (
+  SELECT *,
+    split_part(principal_id, ':', 2) AS segment,
+    CASE WHEN request_parameters IS NOT NULL THEN json_type(request_parameters) END AS rp_type,
+    regexp_matches(event_time, '{_TIME_RE}') AS time_shape
+  FROM f
+),
+h AS (
+  SELECT *,
+    CASE WHEN contains(principal_id, ':') THEN split_part(segment, '@', 1) ELSE 'N/A' END AS user_id,
+    CASE WHEN contains(principal_id, ':') AND regexp_matches(segment, '{_EMAIL_RE}') THEN segment END AS principal_email,
+    coalesce(regexp_matches(principal_id, '{_EMAIL_RE}'), FALSE) OR coalesce(regexp_matches(arn, '{_EMAIL_RE}'), FALSE) AS has_email,
+    coalesce(user_agent <> '' AND (user_agent IN ({_sql_list(A.CONSOLE_AGENTS)}) OR regexp_matches(user_agent, '{_AGENT_RE}')), FALSE) AS is_console_agent,
+    coalesce(contains(issuer_name, '/replay/'), FALSE) AS is_replay,
+    coalesce({' OR '.join(f"starts_with(event_name, '{p}')" for p in A.READ_ONLY_PREFIXES)}, FALSE) AS is_read_only,
+    coalesce(event_name IN ({_sql_list(A.IGNORED_EVENT_NAMES)}), FALSE) AS ignored,
+    CASE WHEN coalesce(time_shape, FALSE) THEN
+      TRY_CAST(regexp_extract(event_time, '{_TIME_RE}', 1) || '-' || lpad(regexp_extract(event_time, '{_TIME_RE}', 2), 2, '0')
+               || '-' || lpad(regexp_extract(event_time, '{_TIME_RE}', 3), 2, '0') || ' ' || lpad(regexp_extract(event_time, '{_TIME_RE}', 4), 2, '0')
+               || ':' || lpad(regexp_extract(event_time, '{_TIME_RE}', 5), 2, '0') || ':' || lpad(regexp_extract(event_time, '{_TIME_RE}', 6), 2, '0') AS TIMESTAMP) END AS ts,
+    CASE WHEN coalesce(time_shape, FALSE) THEN
+      CAST(regexp_extract(event_time, '{_TIME_RE}', 4) AS INTEGER) <= 23
+      AND CAST(regexp_extract(event_time, '{_TIME_RE}', 5) AS INTEGER) <= 59
+      AND CAST(regexp_extract(event_time, '{_TIME_RE}', 6) AS INTEGER) <= 59
+      AND CAST(regexp_extract(event_time, '{_TIME_RE}', 1) AS INTEGER) >= 1 END AS clock_ok,
+    request_parameters IS NULL OR rp_type = 'OBJECT' AS params_ok,
+    CASE WHEN rp_type = 'OBJECT' AND len(json_keys(request_parameters)) > 0 THEN json_keys(request_parameters)[1] END AS k1
+  FROM g
+),
+i AS (
+  SELECT *,
+    CASE WHEN coalesce(clock_ok, FALSE) AND ts IS NOT NULL THEN strftime(ts, '%A, %B %d, %Y %I:%M:%S %p UTC') END AS event_time_text,
+    CASE WHEN request_parameters IS NULL THEN 'N/A: N/A'
+         WHEN rp_type <> 'OBJECT' THEN NULL
+         WHEN k1 IS NULL THEN 'N/A: N/A'
+         ELSE k1 || ': ' || CASE
+           WHEN json_type(request_parameters, '/' || replace(replace(k1, '~', '~0'), '/', '~1')) = 'VARCHAR'
+             THEN json_extract_string(request_parameters, '/' || replace(replace(k1, '~', '~0'), '/', '~1'))
+           ELSE CAST(json_extract(request_parameters, '/' || replace(replace(k1, '~', '~0'), '/', '~1')) AS VARCHAR) END
+    END AS resource,
+    coalesce(event_name IN ({_sql_list(A.MANUAL_CHANGE_EVENTS)}), FALSE) AND NOT coalesce(contains(issuer_name, '/replay/'), FALSE)
+      AND (CASE WHEN contains(principal_id, ':') AND regexp_matches(segment, '{_EMAIL_RE}') THEN segment END) IS NOT NULL AS is_manual_change
+  FROM h
+),
+j AS (
+  SELECT *,
+    coalesce({' OR '.join(f"contains(resource, '{m}')" for m in A.SUPPRESSED_RESOURCE_MARKERS)}, FALSE) AS suppressed
+  FROM i
+),
+k AS (
+  SELECT *,
+    CASE WHEN NOT valid THEN 'bad_json'
+         WHEN arn IS NULL OR event_name IS NULL THEN 'missing_field'
+         WHEN ignored THEN 'ignored_event'
+         WHEN event_time_text IS NULL THEN 'bad_time'
+         WHEN NOT params_ok THEN 'bad_request_parameters'
+         WHEN suppressed THEN 'suppressed_resource'
+         WHEN NOT has_email THEN 'not_human'
+         ELSE 'alert' END AS outcome
+  FROM j
+)
+SELECT *,
+  CASE WHEN outcome = 'alert' THEN
+    '*Manual AWS Change Detected:*' || chr(10) || '*User ID:* `' || user_id || '`' || chr(10)
+    || '*User Identity ARN:* `' || arn || '`' || chr(10) || '*Event:* ' || event_name || chr(10)
+    || '*Time:* :clock1: ' || event_time_text || chr(10) || '*Resource Info:* ```' || resource || '```' || chr(10)
+  END AS text
+FROM k
+"""
+
+AUDIT_EXPLODE_RECORDS_SQL = f"SELECT batch_id, received_at, pos, messageId, body FROM ({_AUDIT_BASE_SQL})"
+AUDIT_UNWRAP_ENVELOPE_SQL = f"SELECT batch_id, pos, wrapped, valid, event FROM ({_AUDIT_BASE_SQL})"
+AUDIT_EXTRACT_FIELDS_SQL = (
+    "SELECT batch_id, pos, user_agent, principal_id, arn, event_name, event_time, issuer_name, "
+    f"request_parameters FROM ({_AUDIT_BASE_SQL}) WHERE valid"
+)
+AUDIT_PRINCIPAL_IDENTITY_SQL = f"SELECT batch_id, pos, user_id, principal_email, has_email FROM ({_AUDIT_BASE_SQL}) WHERE valid"
+AUDIT_CONSOLE_AGENT_FLAG_SQL = f"SELECT batch_id, pos, user_agent, is_console_agent FROM ({_AUDIT_BASE_SQL}) WHERE valid"
+AUDIT_MANUAL_CHANGE_FLAGS_SQL = f"SELECT batch_id, pos, is_replay, is_read_only, is_manual_change FROM ({_AUDIT_BASE_SQL}) WHERE valid"
+AUDIT_IGNORED_EVENTS_SQL = (
+    f"SELECT batch_id, pos, event_name, ignored FROM ({_AUDIT_BASE_SQL}) "
+    "WHERE valid AND arn IS NOT NULL AND event_name IS NOT NULL"
+)
+AUDIT_EVENT_TIME_TEXT_SQL = f"SELECT batch_id, pos, event_time, event_time_text FROM ({_AUDIT_BASE_SQL}) WHERE valid"
+AUDIT_FIRST_REQUEST_PARAMETER_SQL = f"SELECT batch_id, pos, params_ok, resource FROM ({_AUDIT_BASE_SQL}) WHERE valid"
+AUDIT_SUPPRESSED_RESOURCES_SQL = (
+    f"SELECT batch_id, pos, resource, suppressed FROM ({_AUDIT_BASE_SQL}) WHERE valid AND resource IS NOT NULL"
+)
+AUDIT_RECORD_OUTCOMES_SQL = f"SELECT batch_id, pos, messageId, outcome FROM ({_AUDIT_BASE_SQL})"
+AUDIT_OUTCOME_COUNTS_SQL = f"""
+SELECT o.outcome, coalesce(c.records, 0) AS records
+FROM (VALUES {', '.join(f"('{o}')" for o in A.OUTCOMES)}) AS o(outcome)
+LEFT JOIN (SELECT outcome, count(*) AS records FROM ({_AUDIT_BASE_SQL}) GROUP BY outcome) c USING (outcome)
+"""
+AUDIT_ALERTS_SQL = f"SELECT {', '.join(ALERT_COLUMNS)} FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'"
+AUDIT_MANUAL_CHANGE_ALERTS_SQL = (
+    "SELECT batch_id, pos, user_id, arn, event_name, event_time_text, resource, text "
+    f"FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert' AND is_manual_change"
+)
+AUDIT_BAD_RECORDS_QUARANTINE_SQL = (
+    f"SELECT batch_id, pos, messageId, body, outcome AS reason FROM ({_AUDIT_BASE_SQL}) "
+    f"WHERE outcome IN ({_sql_list(A.MALFORMED_OUTCOMES)})"
+)
+ALERT_OUTBOX_PAYLOADS_SQL = (
+    "SELECT batch_id, pos, '#aws-alerts' AS channel, "
+    "CAST(json_object('channel', '#aws-alerts', 'text', text) AS VARCHAR) AS payload "
+    f"FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'"
+)

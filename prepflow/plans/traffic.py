@@ -313,3 +313,177 @@ def traffic_train_validation_split(
     return spark.read.parquet(out).select(
         "timestamp", "traffic_volume", "speed", "road_type", "split"
     )
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# ---------------------------------------------------------------------------------------
+
+# Typed readings: strict text patterns, anything else NULL.
+TRAFFIC_TYPED_READINGS_SQL = r"""
+SELECT
+  CASE WHEN regexp_full_match(_c0, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}')
+       THEN TRY_CAST(replace(_c0, 'T', ' ') AS TIMESTAMP) END AS timestamp,
+  CASE WHEN regexp_full_match(trim(_c1), '[+-]?[0-9]+') THEN TRY_CAST(trim(_c1) AS INTEGER) END AS traffic_volume,
+  CASE WHEN trim(_c2) = 'NaN' THEN CAST('NaN' AS FLOAT)
+       WHEN regexp_full_match(trim(_c2), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(_c2) AS FLOAT) END AS speed,
+  _c3 AS road_type
+FROM traffic_readings
+"""
+
+# Distinct typed readings.
+TRAFFIC_DEDUPE_SQL = f"SELECT DISTINCT * FROM ({TRAFFIC_TYPED_READINGS_SQL})"
+
+# Calendar fields and the rush-hour flag of each distinct reading.
+TRAFFIC_CALENDAR_FEATURES_SQL = f"""
+SELECT timestamp, traffic_volume, speed, road_type,
+       CAST(year(timestamp) AS INTEGER) AS year, CAST(month(timestamp) AS INTEGER) AS month,
+       CAST(dayofweek(timestamp) + 1 AS INTEGER) AS day_of_week, CAST(hour(timestamp) AS INTEGER) AS hour,
+       CASE WHEN hour(timestamp) BETWEEN 7 AND 10 OR hour(timestamp) BETWEEN 16 AND 19 THEN 1 ELSE 0 END AS rush_hour
+FROM ({TRAFFIC_DEDUPE_SQL})
+"""
+
+# Log features and the speed by rush-hour interaction.
+TRAFFIC_LOG_FEATURES_SQL = f"""
+SELECT timestamp, traffic_volume, speed, road_type, hour, rush_hour,
+       CASE WHEN traffic_volume > -1 THEN ln(1 + CAST(traffic_volume AS DOUBLE)) END AS log_traffic_volume,
+       CASE WHEN isnan(speed) THEN CAST('NaN' AS DOUBLE)
+            WHEN speed > -1 THEN ln(1 + CAST(speed AS DOUBLE)) END AS log_speed,
+       CAST(speed AS DOUBLE) * rush_hour AS speed_rush_hour_interaction
+FROM ({TRAFFIC_CALENDAR_FEATURES_SQL})
+"""
+
+_FEATURES = DERIVED_FEATURES
+_KEPT_SQL = (
+    f"SELECT * FROM ({TRAFFIC_LOG_FEATURES_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in _FEATURES)
+)
+
+# Which calendar-feature columns hold one value (or none).
+TRAFFIC_CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, coalesce(min({c}) = max({c}), TRUE) AS is_constant FROM ({TRAFFIC_CALENDAR_FEATURES_SQL})"
+    for c in ["timestamp", "traffic_volume", "speed", "road_type", "year", "month", "day_of_week", "hour", "rush_hour"]
+)
+
+# Typed profile of volume and speed, repeats included.
+TRAFFIC_DESCRIBE_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       count(x) FILTER (WHERE NOT isnan(x)) AS count,
+       count(*) FILTER (WHERE x IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(x)) AS nans,
+       avg(x) FILTER (WHERE NOT isnan(x)) AS mean,
+       stddev_samp(x) FILTER (WHERE NOT isnan(x)) AS stddev,
+       min(x) FILTER (WHERE NOT isnan(x)) AS min,
+       max(x) FILTER (WHERE NOT isnan(x)) AS max
+FROM (SELECT CAST({c} AS DOUBLE) AS x FROM ({TRAFFIC_TYPED_READINGS_SQL}))"""
+    for c in ["traffic_volume", "speed"]
+)
+
+# Distinct values per typed column, NULL counted once.
+TRAFFIC_DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + CAST(count(*) FILTER (WHERE {c} IS NULL) > 0 AS BIGINT) AS distinct_count FROM ({TRAFFIC_TYPED_READINGS_SQL})"
+    for c in READING_COLUMNS
+)
+
+# Exact discrete quantiles of distinct volume and speed.
+TRAFFIC_EXACT_QUANTILES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, {p} AS prob,
+       (SELECT x FROM (SELECT x, row_number() OVER (ORDER BY x) AS k, count(*) OVER () AS n
+                       FROM (SELECT CAST({c} AS DOUBLE) AS x FROM ({TRAFFIC_DEDUPE_SQL}) WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))))
+        WHERE k = greatest(1, CAST(ceil({p} * n - 1e-9) AS BIGINT))) AS value"""
+    for c in ["traffic_volume", "speed"] for p in PROFILE_PROBS
+)
+
+# Mean and sample standard deviation of distinct volume.
+TRAFFIC_VOLUME_MEAN_STDDEV_SQL = f"""
+SELECT count(traffic_volume) AS n, avg(traffic_volume) AS mean, stddev_samp(traffic_volume) AS stddev
+FROM ({TRAFFIC_DEDUPE_SQL})
+"""
+
+# Z-score of every distinct reading's volume.
+TRAFFIC_VOLUME_ZSCORE_SQL = f"""
+SELECT d.timestamp, d.traffic_volume,
+       CASE WHEN s.stddev IS NULL OR s.stddev = 0 THEN NULL ELSE (d.traffic_volume - s.mean) / s.stddev END AS zscore_traffic
+FROM ({TRAFFIC_DEDUPE_SQL}) d CROSS JOIN ({TRAFFIC_VOLUME_MEAN_STDDEV_SQL}) s
+"""
+
+# Weekday one-hot over 7 slots, the last (Saturday) dropped.
+TRAFFIC_WEEKDAY_ONEHOT_SQL = f"""
+SELECT timestamp, day_of_week,
+       CASE WHEN day_of_week IS NOT NULL THEN
+         [{', '.join(f"CASE WHEN day_of_week = {i} THEN 1.0 ELSE 0.0 END" for i in range(7))}] END AS day_of_week_encoded
+FROM ({TRAFFIC_CALENDAR_FEATURES_SQL})
+"""
+
+# Road types indexed by code point and one-hot encoded, the last dropped.
+TRAFFIC_ROAD_TYPE_ONEHOT_SQL = f"""
+WITH d AS ({TRAFFIC_DEDUPE_SQL}),
+cats AS (SELECT road_type, CAST(row_number() OVER (ORDER BY road_type) - 1 AS INTEGER) AS idx
+         FROM (SELECT DISTINCT road_type FROM d WHERE road_type IS NOT NULL)),
+k AS (SELECT count(*) AS k FROM cats)
+SELECT d.road_type, c.idx AS road_type_index,
+       CASE WHEN c.idx IS NOT NULL THEN
+         list_transform(range(k.k - 1), lambda i: CASE WHEN i = c.idx THEN 1.0 ELSE 0.0 END) END AS road_type_encoded
+FROM d LEFT JOIN cats c ON d.road_type = c.road_type CROSS JOIN k
+"""
+
+_STATS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS feature, {i + 1} AS position, count(*) AS n,
+       min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max,
+       avg(CAST({c} AS DOUBLE)) AS mean, stddev_samp(CAST({c} AS DOUBLE)) AS stddev FROM ({_KEPT_SQL})"""
+    for i, c in enumerate(_FEATURES)
+)
+
+# Per-feature statistics behind both scalers.
+TRAFFIC_SCALER_STATISTICS_SQL = _STATS_SQL
+
+
+def _scaled_list(kind: str) -> str:
+    parts = []
+    for i, c in enumerate(_FEATURES):
+        s = f"s{i}"
+        if kind == "minmax":
+            parts.append(f"CASE WHEN {s}.max = {s}.min THEN 0.5 ELSE (CAST(k.{c} AS DOUBLE) - {s}.min) / ({s}.max - {s}.min) END")
+        else:
+            parts.append(f"CASE WHEN {s}.stddev IS NULL OR {s}.stddev = 0 THEN 0.0 ELSE (CAST(k.{c} AS DOUBLE) - {s}.mean) / {s}.stddev END")
+    joins = " ".join(f"CROSS JOIN (SELECT * FROM st WHERE position = {i + 1}) s{i}" for i in range(len(_FEATURES)))
+    return f"[{', '.join(parts)}]", joins
+
+
+_MINMAX_LIST, _STAT_JOINS = _scaled_list("minmax")
+_STANDARD_LIST, _ = _scaled_list("standard")
+
+# The five derived features scaled to the unit range.
+TRAFFIC_MINMAX_SCALE_SQL = f"""
+WITH st AS ({_STATS_SQL})
+SELECT k.timestamp, k.traffic_volume, {_MINMAX_LIST} AS features_scaled
+FROM ({_KEPT_SQL}) k {_STAT_JOINS}
+"""
+
+# The five derived features centred and divided by their sample standard deviation.
+TRAFFIC_STANDARD_SCALE_SQL = f"""
+WITH st AS ({_STATS_SQL})
+SELECT k.timestamp, k.traffic_volume, {_STANDARD_LIST} AS features_standardized
+FROM ({_KEPT_SQL}) k {_STAT_JOINS}
+"""
+
+# Pearson correlation of every ordered pair of the five derived features.
+TRAFFIC_CORRELATION_MATRIX_SQL = f"""
+WITH kept AS (SELECT row_number() OVER () AS rid, {', '.join(f"CAST({c} AS DOUBLE) AS {c}" for c in _FEATURES)} FROM ({_KEPT_SQL})),
+long AS (UNPIVOT kept ON {', '.join(_FEATURES)} INTO NAME col VALUE v)
+SELECT a.col AS col_a, b.col AS col_b,
+       CASE WHEN stddev_samp(a.v) > 0 AND stddev_samp(b.v) > 0
+            THEN CASE WHEN a.col = b.col THEN 1.0 ELSE corr(a.v, b.v) END END AS corr
+FROM long a JOIN long b USING (rid)
+GROUP BY a.col, b.col
+"""
+
+# Features dropped for correlating above 0.9 with an earlier feature.
+TRAFFIC_CORRELATED_COLUMNS_SQL = f"""
+WITH m AS ({TRAFFIC_CORRELATION_MATRIX_SQL}),
+pos AS (SELECT * FROM (VALUES {', '.join(f"('{c}', {i + 1})" for i, c in enumerate(_FEATURES))}) AS t(feature, position))
+SELECT p.feature, CAST(p.position AS INTEGER) AS position,
+       coalesce((SELECT bool_or(abs(m.corr) > 0.9) FROM m JOIN pos q ON m.col_a = q.feature
+                 WHERE m.col_b = p.feature AND q.position < p.position), FALSE) AS dropped
+FROM pos p
+"""
