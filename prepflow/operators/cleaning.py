@@ -145,3 +145,29 @@ def content_split(
     return df.withColumn(
         "split", F.when(u < int(round(share * 1_000_000)), F.lit(names[1])).otherwise(F.lit(names[0]))
     )
+
+
+def split_train_test(
+    df: DataFrame,
+    weights: tuple[float, float] = (0.8, 0.2),
+    seed: int = 42,
+    key: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Seeded, unstratified split into two parts whose sizes follow ``weights`` approximately.
+
+    With ``key`` a row's part is the hash bucket of its key (:func:`keyed_split`), so copies
+    of a key share a part; without it the part is a seeded hash of the row's values
+    (:func:`content_split`).  Either way the split repeats exactly on any cluster, unlike a
+    sampler whose outcome depends on partitioning.
+    """
+    if key is not None:
+        tagged = keyed_split(df, key, weights, seed).drop("bucket")
+        first, second = "train", "test"
+    else:
+        share = weights[1] / (weights[0] + weights[1])
+        tagged = content_split(df, share, seed, ("train", "test"))
+        first, second = "train", "test"
+    return (
+        tagged.where(F.col("split") == first).drop("split"),
+        tagged.where(F.col("split") == second).drop("split"),
+    )
