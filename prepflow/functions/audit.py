@@ -101,31 +101,34 @@ def is_json_object(text: Column) -> Column:
 
 
 def unwrap_envelope(body: Column) -> Column:
-    """Struct ``<wrapped, valid, event>`` for one record body.
+    """Struct ``<wrapped, valid, event, fields>`` for one record body.
 
     A body that is a JSON object with a top-level ``Message`` key is an envelope: ``event``
     is the decoded text of ``Message`` (one level only).  Otherwise ``event`` is the body.
     ``valid`` is true only when the event itself is a JSON object and, for an envelope,
-    ``Message`` was a string.
+    ``Message`` was a string.  ``fields`` is the event's top-level map (values as JSON text,
+    strings decoded); a body that is not an envelope is parsed only once, and an
+    envelope's body once more only to check the type of ``Message``.
     """
-    keys = F.json_object_keys(body)
-    wrapped = F.coalesce(F.array_contains(keys, "Message"), F.lit(False))
-    message = F.get_json_object(body, "$.Message")
+    top = F.from_json(body, _TEXT_MAP)
+    wrapped = F.coalesce(F.map_contains_key(top, "Message"), F.lit(False))
+    message = F.try_element_at(top, F.lit("Message"))
     message_type = F.schema_of_variant(
         F.try_variant_get(F.try_parse_json(body), "$.Message", "variant")
     )
     # When the body cannot become a VARIANT (duplicate keys), trust the decoded text.
     message_is_text = F.coalesce(message_type == F.lit("STRING"), F.lit(True))
+    inner = F.from_json(message, _TEXT_MAP)
     event = F.when(wrapped, message).otherwise(body)
-    valid = (
-        F.when(wrapped, message_is_text & is_json_object(message))
-        .otherwise(is_json_object(body))
+    valid = F.when(wrapped, message_is_text & inner.isNotNull()).otherwise(top.isNotNull())
+    fields = F.when(wrapped, inner).otherwise(top)
+    return F.struct(
+        wrapped.alias("wrapped"), valid.alias("valid"), event.alias("event"), fields.alias("fields")
     )
-    return F.struct(wrapped.alias("wrapped"), valid.alias("valid"), event.alias("event"))
 
 
-def event_fields(event: Column) -> Column:
-    """Struct of the raw fields the alert rules need, parsed from one audit event.
+def event_fields(top: Column) -> Column:
+    """Struct of the raw fields the alert rules need, from an event's top-level map.
 
     ``user_agent``, ``arn``, ``event_name`` and ``event_time`` are NULL when absent or JSON
     null; ``principal_id`` and ``issuer_name`` default to ``''``.  The issuer is read from a
@@ -134,7 +137,6 @@ def event_fields(event: Column) -> Column:
     null, NULL when the key is absent).  Non-string values in text fields come back as
     compact JSON text.
     """
-    top = F.from_json(event, _TEXT_MAP)
     identity = F.from_json(F.try_element_at(top, F.lit("userIdentity")), _IDENTITY_SCHEMA)
     session = F.from_json(F.try_element_at(top, F.lit("sessionContext")), _SESSION_SCHEMA)
     request_parameters = F.when(

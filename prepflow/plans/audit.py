@@ -58,10 +58,11 @@ def annotate_records(records: DataFrame) -> DataFrame:
         F.col("_env.wrapped").alias("wrapped"),
         F.col("_env.valid").alias("valid"),
         F.col("_env.event").alias("event"),
+        F.col("_env.fields").alias("_fields"),
     )
-    fields = F.when(F.col("valid"), A.event_fields(F.col("event")))
+    fields = F.when(F.col("valid"), A.event_fields(F.col("_fields")))
     step2 = step1.select("*", fields.alias("_f")).select(
-        *step1.columns,
+        *[c for c in step1.columns if c != "_fields"],
         *[F.col(f"_f.{c}").alias(c) for c in (
             "user_agent", "principal_id", "arn", "event_name", "event_time",
             "issuer_name", "request_parameters",
@@ -101,9 +102,13 @@ def annotate_records(records: DataFrame) -> DataFrame:
         F.col("user_id"), F.col("arn"), F.col("event_name"),
         F.col("event_time_text"), F.col("resource"),
     )
-    return step4.withColumn("outcome", outcome).withColumn(
+    labelled = step4.withColumn("outcome", outcome).withColumn(
         "text", F.when(F.col("outcome") == "alert", text)
     )
+    # Emit each annotated record through a generator: Catalyst never pushes a later filter
+    # (for example on ``outcome``) below it, so the parsers run once per record, after any
+    # spreading of the input, instead of once in the filter and again in the projection.
+    return labelled.select(F.inline(F.array(F.struct(*[F.col(c) for c in labelled.columns]))))
 
 
 def audit_records(batches: DataFrame) -> DataFrame:
