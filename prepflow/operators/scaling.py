@@ -152,10 +152,28 @@ def covariance_values(df: DataFrame, features: Sequence[str]) -> np.ndarray:
     return m
 
 
-def fit_principal_components(df: DataFrame, features: Sequence[str]) -> PrincipalComponents:
-    """Principal components of the sample covariance of ``features`` (no centring is applied
-    when projecting, so pass centred or standardised features)."""
-    cov = covariance_values(df, features)
+def fit_standardized_components(
+    df: DataFrame, stats: FeatureStats, names: Sequence[str] | None = None
+) -> PrincipalComponents:
+    """Principal components of the standardised features, from the raw features.
+
+    The sample covariance of ``(x - mean) / stddev`` is the correlation matrix of ``x``
+    (zero rows and columns for constant features), so the components come from one
+    correlation aggregate over ``df``, reusing the fitted statistics to know which
+    features are constant.  ``names`` labels the standardised columns the components will
+    be applied to (default: the raw feature names).
+    """
+    features = list(stats.features)
+    constant = [
+        lo is None or hi is None or lo == hi for lo, hi in zip(stats.minimum, stats.maximum)
+    ]
+    corr = correlation_values(df, features, constant, stats.n)
+    d = len(features)
+    m = np.array([[0.0 if corr[i][j] is None else corr[i][j] for j in range(d)] for i in range(d)])
+    return _components(m, names or features)
+
+
+def _components(cov: np.ndarray, features: Sequence[str]) -> PrincipalComponents:
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     comps = []
@@ -167,3 +185,9 @@ def fit_principal_components(df: DataFrame, features: Sequence[str]) -> Principa
     return PrincipalComponents(
         tuple(features), tuple(float(max(values[i], 0.0)) for i in order), tuple(comps)
     )
+
+
+def fit_principal_components(df: DataFrame, features: Sequence[str]) -> PrincipalComponents:
+    """Principal components of the sample covariance of ``features`` (no centring is applied
+    when projecting, so pass centred or standardised features)."""
+    return _components(covariance_values(df, features), features)

@@ -339,23 +339,29 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def correlation_values(df: DataFrame, cols: Sequence[str]) -> list[list[float | None]]:
+def correlation_values(
+    df: DataFrame, cols: Sequence[str], constant: Sequence[bool] | None = None, rows: int | None = None
+) -> list[list[float | None]]:
     """Pearson correlation matrix of ``cols`` over rows where all are valid, as nested lists.
 
     Spark ML computes the column means and then the centred co-moments in two passes of
     tree aggregation, so the data stays on the executors and only the small matrix reaches
     the driver.  A constant column has exactly zero centred variance; its entries
-    (diagonal included) are reported as ``None``.
+    (diagonal included) are reported as ``None``.  Callers that already know which
+    columns are constant over the complete rows, and how many such rows there are, pass
+    ``constant`` and ``rows`` to skip the aggregate that finds out.
     """
     cols = list(cols)
     kept = complete_rows(df, cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    ranges = kept.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[(F.min(c) == F.max(c)).alias(f"const{i}") for i, c in enumerate(cols)],
-    ).first()
-    if ranges["n"] < 2:
+    if constant is None or rows is None:
+        ranges = kept.agg(
+            F.count(F.lit(1)).alias("n"),
+            *[(F.min(c) == F.max(c)).alias(f"const{i}") for i, c in enumerate(cols)],
+        ).first()
+        rows = ranges["n"]
+        constant = [bool(ranges[f"const{i}"]) for i in range(len(cols))]
+    if rows < 2:
         return [[None] * len(cols) for _ in cols]
-    constant = [bool(ranges[f"const{i}"]) for i in range(len(cols))]
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(kept).select("_v")
     matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
     out: list[list[float | None]] = []

@@ -32,7 +32,7 @@ from prepflow.operators.encoding import one_hot_category, one_hot_index
 from prepflow.operators.relational import drop_duplicates, name_columns
 from prepflow.operators.scaling import (
     fit_feature_stats,
-    fit_principal_components,
+    fit_standardized_components,
     minmax_columns,
     standard_columns,
     zscore,
@@ -216,7 +216,7 @@ def traffic_scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return fit_feature_stats(_kept_features(spark, folder), DERIVED_FEATURES).to_frame(spark)
 
 
-def _standardized_columns(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+def _standardized_columns(spark: SparkSession, folder: str):
     kept = _kept_features(spark, folder)
     stats = fit_feature_stats(kept, DERIVED_FEATURES)
     names = [f"z_{c}" for c in DERIVED_FEATURES]
@@ -224,20 +224,20 @@ def _standardized_columns(spark: SparkSession, folder: str) -> tuple[DataFrame,
         "timestamp", "traffic_volume",
         *[col.alias(n) for col, n in zip(standard_columns(stats), names)],
     )
-    return z, names
+    return kept, stats, z, names
 
 
 def traffic_pca_projection(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Standardised derived features projected on their top ``k`` principal components."""
-    z, names = _standardized_columns(spark, folder)
-    pcs = fit_principal_components(z, names)
+    kept, stats, z, names = _standardized_columns(spark, folder)
+    pcs = fit_standardized_components(kept, stats, names)
     return z.select("timestamp", "traffic_volume", pcs.projection(k).alias("pca_features"))
 
 
 def traffic_pca_components(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The top ``k`` principal components with eigenvalues and explained variance share."""
-    z, names = _standardized_columns(spark, folder)
-    return fit_principal_components(z, names).to_frame(spark, k)
+    kept, stats, _, _ = _standardized_columns(spark, folder)
+    return fit_standardized_components(kept, stats).to_frame(spark, k)
 
 
 def traffic_volume_mean_stddev(spark: SparkSession, folder: str) -> DataFrame:
