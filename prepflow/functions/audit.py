@@ -217,6 +217,17 @@ def is_manual_change(event_name: Column, issuer_name: Column, principal_id: Colu
     )
 
 
+def event_timestamp(event_time: Column) -> Column:
+    """A valid ``yyyy-M-dTH:m:sZ`` event time as a zone-less timestamp (UTC); anything else NULL."""
+    def part(i: int) -> Column:
+        return F.regexp_extract(event_time, EVENT_TIME_PATTERN, i).try_cast("int")
+
+    matched = F.coalesce(event_time.rlike(EVENT_TIME_PATTERN), F.lit(False))
+    year, month, day, hour, minute, second = (part(i) for i in range(1, 7))
+    stamp = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    return F.when(matched & (year >= 1) & (second <= 59), stamp)
+
+
 def event_time_text(event_time: Column) -> Column:
     """Render a valid ``yyyy-M-dTH:m:sZ`` time as English text in UTC; anything else gives NULL.
 

@@ -280,6 +280,25 @@ def audit_manual_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def alert_actor_counts(alerts: DataFrame) -> DataFrame:
+    """Alerts and manual changes per user id, event name and UTC day of the event.
+
+    A keyed aggregate with partial aggregation on every task, so a busy actor sends one
+    partial count per task, not its alerts.
+    """
+    day = F.to_date(A.event_timestamp(F.col("event_time")))
+    return alerts.withColumn("event_day", day).groupBy("user_id", "event_name", "event_day").agg(
+        F.count(F.lit(1)).cast("bigint").alias("alerts"),
+        F.count_if(F.col("is_manual_change")).cast("bigint").alias("manual_changes"),
+    )
+
+
+def audit_alert_actor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many alerts (and manual changes) each person caused per event name and day."""
+    annotated = _annotated(spark, folder).where(F.col("outcome") == "alert")
+    return alert_actor_counts(annotated)
+
+
 def audit_bad_records_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records set aside with the reason they failed."""
     return quarantine_from_records(_annotated(spark, folder))
@@ -297,7 +316,7 @@ def alert_outbox_payloads(
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# DuckDB SQL (over the input tables as views) stating what the queries return, for the tests.
 # ---------------------------------------------------------------------------------------
 
 def _sql_list(values) -> str:
@@ -458,3 +477,11 @@ ALERT_OUTBOX_PAYLOADS_SQL = (
     "CAST(json_object('channel', '#aws-alerts', 'text', text) AS VARCHAR) AS payload "
     f"FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'"
 )
+
+# Alerts and manual changes per user id, event name and UTC day.
+AUDIT_ALERT_ACTOR_COUNTS_SQL = f"""
+SELECT user_id, event_name, CAST(ts AS DATE) AS event_day, count(*) AS alerts,
+       count(*) FILTER (WHERE is_manual_change) AS manual_changes
+FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'
+GROUP BY user_id, event_name, CAST(ts AS DATE)
+"""

@@ -404,7 +404,7 @@ def fraud_quality_gate(spark: SparkSession, folder: str, threshold: float = 0.8)
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# DuckDB SQL (over the input tables as views) stating what the queries return, for the tests.
 # ---------------------------------------------------------------------------------------
 
 def _valid_sql(c: str) -> str:

@@ -93,7 +93,7 @@ def customer_orders_unmatched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# DuckDB SQL (over the input tables as views) stating what the queries return, for the tests.
 # ---------------------------------------------------------------------------------------
 
 # The feed: one JSON object per matched (customer, order) pair, NULL fields left out.

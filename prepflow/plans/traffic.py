@@ -316,7 +316,7 @@ def traffic_train_validation_split(
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the input tables as views) stating what the queries return.
+# DuckDB SQL (over the input tables as views) stating what the queries return, for the tests.
 # ---------------------------------------------------------------------------------------
 
 # Typed readings: strict text patterns, anything else NULL.

@@ -1,4 +1,4 @@
-"""Audit alert queries against their reference SQL."""
+"""Audit alert queries against their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -25,18 +25,19 @@ CASES = [
     ("audit_manual_change_alerts", audit.AUDIT_MANUAL_CHANGE_ALERTS_SQL, ()),
     ("audit_bad_records_quarantine", audit.AUDIT_BAD_RECORDS_QUARANTINE_SQL, ()),
     ("alert_outbox_payloads", audit.ALERT_OUTBOX_PAYLOADS_SQL, (3,)),
+    ("audit_alert_actor_counts", audit.AUDIT_ALERT_ACTOR_COUNTS_SQL, ()),
 ]
 
 
 @pytest.mark.parametrize("name,sql,json_cols", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql, json_cols):
+def test_matches_duckdb_sql(spark, sf001, name, sql, json_cols):
     assert_same(getattr(audit, name)(spark, sf001), sf001, sql, json_cols=json_cols)
 
 
 @pytest.mark.parametrize("name,sql,json_cols", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql, json_cols):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, name, sql, json_cols):
     assert_same(getattr(audit, name)(spark, odd), odd, sql, json_cols=json_cols)
 
 
-def test_stream_matches_reference_sql(spark, sf001):
+def test_stream_matches_duckdb_sql(spark, sf001):
     assert_same(audit_stream.audit_alert_stream(spark, sf001), sf001, audit.AUDIT_ALERTS_SQL)

@@ -126,7 +126,9 @@ def test_tuning_picks_lowest_rmse(spark, sf0001, tmp_path):
     reg = models.read_registry(spark, str(tmp_path / "reg")).collect()
     assert [(r.metric, r.value) for r in reg] == [("rmse", best[0].rmse)]
     reloaded = models.load_model(reg[0].path)
-    assert reloaded.transform(validation).count() == validation.count()
+    predicted = reloaded.transform(traffic_models.labelled_volume(validation)).select("label", "prediction")
+    assert predicted.count() == validation.where(F.col("traffic_volume").isNotNull()).count()
+    assert models.rmse(predicted).first()["rmse"] == pytest.approx(best[0].rmse)
 
 
 def test_search_space_draws_are_seeded():

@@ -11,11 +11,11 @@ from conftest import assert_same
 from prepflow.plans import orders
 
 
-def test_feed_matches_reference_sql(spark, sf001):
+def test_feed_matches_duckdb_sql(spark, sf001):
     assert_same(orders.customer_orders_feed(spark, sf001), sf001, orders.CUSTOMER_ORDERS_FEED_SQL, json_cols=(0,))
 
 
-def test_unmatched_matches_reference_sql(spark, sf001):
+def test_unmatched_matches_duckdb_sql(spark, sf001):
     assert_same(orders.customer_orders_unmatched(spark, sf001), sf001, orders.CUSTOMER_ORDERS_UNMATCHED_SQL)
 
 

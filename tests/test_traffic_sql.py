@@ -1,4 +1,4 @@
-"""Traffic preparation and feature queries against their reference SQL."""
+"""Traffic preparation and feature queries against their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -29,10 +29,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_duckdb_sql(spark, sf001, name, sql):
     assert_same(getattr(traffic, name)(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(traffic, name)(spark, odd), odd, sql)
