@@ -98,6 +98,15 @@ def assemble(features: Sequence[str], out: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error")
 
 
+def features_and_label(
+    df: DataFrame, label: str = "Class", exclude: Sequence[str] = ("id",), out: str = "features"
+) -> DataFrame:
+    """Every column except the label and ``exclude`` assembled, in order, into ``features``,
+    with the label as a double ``label`` column (for Spark ML estimators)."""
+    features = [c for c in df.columns if c != label and c not in exclude]
+    return assemble(features, out).transform(df).withColumn("label", F.col(label).cast("double"))
+
+
 def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
     """Fit a pipeline of fitted and unfitted stages (the training table is cached for the fit)."""
     train = train.persist()

@@ -46,7 +46,7 @@ from prepflow.operators.stats import (
     exact_quantiles,
     mean_stddev,
 )
-from prepflow.sources.readers import read_table
+from prepflow.sources.readers import read_table, spread_small_input
 from prepflow.sources.sinks import write_parquet
 from prepflow.workspace import fresh_dir, materialize
 
@@ -75,7 +75,9 @@ def typed_readings(raw: DataFrame, short: bool = False) -> DataFrame:
         "traffic_volume": parse_whole_number(F.col("traffic_volume"), "int"),
         "speed": parse_decimal_number(F.col("speed"), "float"),
     })
-    return typed.select(*names)
+    # Emit the parsed line through a generator: Catalyst then never pushes a later filter
+    # into the scan with the parsers inlined, so each line's text is parsed exactly once.
+    return typed.select(F.inline(F.array(F.struct(*[F.col(c) for c in names]))))
 
 
 def dedupe_readings(typed: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def feature_rows(log_features: DataFrame, features: list[str] = DERIVED_FEATURES
 # ---------------------------------------------------------------------------------------
 
 def _typed(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_readings(read_table(spark, folder, "traffic_readings"))
+    return typed_readings(spread_small_input(read_table(spark, folder, "traffic_readings")))
 
 
 def _deduped(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ from prepflow.plans.traffic import (
     with_log_features,
     write_train_validation,
 )
-from prepflow.sources.readers import read_table
+from prepflow.sources.readers import read_table, spread_small_input
 from prepflow.sources.sinks import write_parquet
 from prepflow.workspace import fresh_dir
 
@@ -112,7 +112,7 @@ def fit_volume_regressor(train_rows: DataFrame, rounds: int = 100, seed: int = 4
 
 def prepared_parts(spark: SparkSession, folder: str, out: str, share: float = 0.2, seed: int = 42):
     """Write the train and validation parts of the cleaned readings and read them back."""
-    raw = read_table(spark, folder, "traffic_readings")
+    raw = spread_small_input(read_table(spark, folder, "traffic_readings"))
     trimmed = trim_readings(impute_readings(dedupe_readings(typed_readings(raw))))
     paths = write_train_validation(split_train_validation(trimmed, share, seed), out)
     train = spark.read.parquet(paths["train"]).select(*TYPED_COLUMNS)
@@ -191,7 +191,7 @@ def mean_baseline_rmse(train: DataFrame, validation: DataFrame) -> float:
 
 def _cleaned(spark: SparkSession, raw: DataFrame, run: str, short: bool) -> DataFrame:
     """Typed, de-duplicated, imputed, calendar-featured and trimmed readings, written once."""
-    typed = typed_readings(raw, short=short)
+    typed = typed_readings(spread_small_input(raw), short=short)
     cleaned = trim_readings(with_calendar(impute_readings(dedupe_readings(typed))))
     write_parquet(cleaned, f"{run}/cleaned")
     return spark.read.parquet(f"{run}/cleaned")

@@ -135,3 +135,10 @@ def test_search_space_draws_are_seeded():
     a = models.SearchSpace().draw(10, 42)
     assert a == models.SearchSpace().draw(10, 42)
     assert a != models.SearchSpace().draw(10, 43)
+
+
+def test_features_and_label(spark):
+    df = spark.createDataFrame([(1, 0.5, 2.0, 1), (2, 0.1, 3.0, 0)], "id bigint, a double, b double, Class int")
+    out = models.features_and_label(df).collect()
+    assert [list(r.features) for r in out] == [[0.5, 2.0], [0.1, 3.0]]
+    assert [r.label for r in out] == [1.0, 0.0]
