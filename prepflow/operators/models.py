@@ -80,16 +80,13 @@ def classify(probability: Column, threshold: float = 0.5) -> Column:
 
 def boosted_classifier(rounds: int = 100, seed: int = 42, **params) -> GBTClassifier:
     """Gradient-boosted trees with logistic loss for a binary label."""
-    return GBTClassifier(
-        featuresCol="features", labelCol="label", maxIter=rounds, seed=seed, cacheNodeIds=True, **params
-    )
+    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, seed=seed, **params)
 
 
 def boosted_regressor(rounds: int = 100, seed: int = 42, **params) -> GBTRegressor:
     """Gradient-boosted trees with squared-error loss."""
     return GBTRegressor(
-        featuresCol="features", labelCol="label", lossType="squared", maxIter=rounds,
-        seed=seed, cacheNodeIds=True, **params,
+        featuresCol="features", labelCol="label", lossType="squared", maxIter=rounds, seed=seed, **params
     )
 
 
