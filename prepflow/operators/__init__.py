@@ -1,0 +1 @@
+"""DataFrame operators: relational, statistics, cleaning, scaling, encoding and models."""

@@ -52,3 +52,51 @@ def rows_to_json(df: DataFrame, cols: Sequence[str], out: str = "value") -> Data
 def not_nan(c: Column) -> Column:
     """The column with NaN turned into NULL (non-floating columns are unchanged)."""
     return F.when(~F.isnan(c), c)
+
+
+# Largest number of dimension rows broadcast for the hot keys of a skew-split join.
+HOT_BROADCAST_ROWS = 1_000_000
+
+
+def hot_keys(
+    df: DataFrame, key: str, share: float = 0.01, sample_rows: int = 200_000, seed: int = 42
+) -> list:
+    """Keys that hold at least ``share`` of the rows, estimated from a seeded sample.
+
+    At most ``1 / share`` keys qualify, so the list stays small however large the table.
+    Only the key column is read.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+    n = keys.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    sampled = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
+    threshold = max(2.0, share * n * fraction)
+    counts = sampled.groupBy(key).count().where(F.col("count") >= threshold)
+    return [r[0] for r in counts.collect()]
+
+
+def skew_split_join(
+    big: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01
+) -> DataFrame:
+    """Equi-join ``big`` to ``dim`` on ``key`` with hot keys of ``big`` split off.
+
+    Rows of ``big`` whose key is hot (see :func:`hot_keys`) are joined to a broadcast of
+    ``dim``'s rows for those keys, whose count is checked first; the remaining rows are
+    joined by shuffle.  A key that holds a third of ``big`` therefore never lands in one
+    task.  ``how`` is ``"inner"`` or ``"left_anti"``; NULL keys behave as in a plain join.
+    """
+    if how not in ("inner", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_dim = dim.where(is_hot)
+    if hot_dim.count() > HOT_BROADCAST_ROWS:
+        return big.join(dim, key, how)
+    hot_part = big.where(is_hot).join(F.broadcast(hot_dim), key, how)
+    cold_big = big.where(F.col(key).isNull() | ~is_hot)
+    cold_part = cold_big.join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

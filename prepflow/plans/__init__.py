@@ -1,0 +1 @@
+"""The jobs and named queries, one function of (spark, folder) per query."""

@@ -1,10 +1,10 @@
 """Order feed: join catalog customers to their orders and publish one JSON message per order.
 
-The join is an inner equi-join on ``CustomerID``.  Catalyst picks the strategy from the
-table sizes (a broadcast of the customer side only when its measured size is under the
-broadcast threshold, otherwise a sort-merge join) and adaptive execution splits the
-partition of a dominant customer key (the shared guest account) across tasks, so a key
-that owns a large share of the orders does not land in one task.
+The join is an inner equi-join on ``CustomerID``.  Customer keys that own a large share
+of the orders (the shared guest account, heavy buyers) are found from a sample of the
+order keys and joined against a broadcast of their few customer rows; all other orders
+are joined by shuffle, where Catalyst picks the strategy from the table sizes and adaptive
+execution can still split a skewed partition.  No single key lands in one task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.operators.relational import rows_to_json
+from prepflow.operators.relational import rows_to_json, skew_split_join
 from prepflow.sources.readers import read_catalog_table, register_catalog_tables
 from prepflow.sources.sinks import publish_to_topic
 from prepflow.workspace import fresh_dir
@@ -30,7 +30,7 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.select("SalesOrderID", "CustomerID", "OrderDate", "TotalDue").where(
         F.col("CustomerID").isNotNull()
     )
-    return c.join(o, "CustomerID", "inner").select(*FEED_COLUMNS)
+    return skew_split_join(o, c, "CustomerID", "inner").select(*FEED_COLUMNS)
 
 
 def customer_order_messages(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def unmatched_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     NULL or unknown; repeated order rows are all kept.
     """
     keys = customers.select("CustomerID").where(F.col("CustomerID").isNotNull()).distinct()
-    missing = orders.join(keys, "CustomerID", "left_anti")
+    missing = skew_split_join(orders, keys, "CustomerID", "left_anti")
     reason = F.when(F.col("CustomerID").isNull(), F.lit("null_customer")).otherwise(
         F.lit("unknown_customer")
     )

@@ -1,0 +1 @@
+"""Structured Streaming versions of the alert job and of fraud scoring."""

@@ -11,7 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from prepflow.plans.fraud import _tx, fit_fraud_model, labelled_parts, score
+from prepflow.plans.fraud import fit_fraud_model, labelled_parts, score
+from prepflow.sources.readers import read_table
 from prepflow.workspace import fresh_dir
 
 
@@ -41,7 +42,7 @@ def start_scoring_stream(
 
 def fraud_stream_scoring(spark: SparkSession, folder: str, rounds: int = 100, seed: int = 42) -> DataFrame:
     """Fit the fraud model in batch, score the transactions as a stream, return the scored rows."""
-    tx = _tx(spark, folder)
+    tx = read_table(spark, folder, "card_transactions")
     train, _ = labelled_parts(tx, seed)
     model = fit_fraud_model(train, rounds, seed)
     run = fresh_dir(spark, "fraud_stream_scoring")

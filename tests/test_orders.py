@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from conftest import assert_same
 
+from prepflow.operators.relational import hot_keys, skew_split_join
 from prepflow.plans import orders
 
 
@@ -66,3 +67,16 @@ def test_publish_to_file_topic(spark, sf0001, tmp_path):
     written = spark.read.parquet(out)
     assert {r.topic for r in written.select("topic").distinct().collect()} == {"customer_orders"}
     assert sorted(r.value for r in written.collect()) == sorted(r.value for r in sent.collect())
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    # Made-up orders where one customer owns a third of the rows, plus NULL and unknown keys.
+    rows = [(i, 7 if i % 3 == 0 else (None if i % 17 == 0 else i % 500)) for i in range(3000)]
+    big = spark.createDataFrame(rows, "SalesOrderID bigint, CustomerID bigint")
+    dim = spark.createDataFrame([(7, "hot"), (7, "hot again")] + [(k, f"c{k}") for k in range(1, 400)], "CustomerID bigint, Fullname string")
+    assert hot_keys(big, "CustomerID") == [7]
+    for how in ("inner", "left_anti"):
+        split = skew_split_join(big, dim, "CustomerID", how)
+        plain = big.join(dim, "CustomerID", how)
+        assert split.count() == plain.count()
+        assert split.exceptAll(plain.select(*split.columns)).count() == 0

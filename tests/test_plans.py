@@ -30,7 +30,7 @@ def test_no_python_evaluation(spark, sf0001, fn):
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     plan = orders.customer_orders_unmatched(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(CustomerID)]" in plan
+    assert "PushedFilters: [IsNotNull(CustomerID)" in plan
     assert "ReadSchema: struct<CustomerID:bigint>" in plan
     plan = fraud.fraud_endpoint_accuracy(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<id:bigint,Class:int>" in plan
