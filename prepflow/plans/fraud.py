@@ -245,6 +245,19 @@ def endpoint_rmse(scores: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_daily_accuracy(scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per model version and day of scoring: counted scores and accuracy, to see drift.
+
+    Same counting rules as :func:`endpoint_accuracy`; a partial aggregate per task keeps a
+    dominant version from concentrating in one task.
+    """
+    counted = counted_scores(scores, transactions).withColumn("pred", classify(F.col("probability")))
+    return counted.groupBy("model_version", F.to_date("scored_at").alias("score_day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("scored"),
+        (F.count_if(F.col("pred") == F.col("Class")) / F.count(F.lit(1))).alias("accuracy"),
+    )
+
+
 def run_quality_gate(
     spark: SparkSession,
     scores: DataFrame,
@@ -394,6 +407,11 @@ def fraud_endpoint_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return endpoint_rmse(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
 
 
+def fraud_endpoint_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of each deployed model version per day of scoring."""
+    return endpoint_daily_accuracy(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
+
+
 def fraud_quality_gate(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Which deployed versions pass the accuracy gate; passing versions are registered."""
     out = fresh_dir(spark, "fraud_quality_gate")
@@ -513,7 +531,7 @@ GROUP BY a.col, b.col
 """
 
 _COUNTED_SQL = """
-SELECT s.model_version, s.probability, l.Class,
+SELECT s.model_version, s.scored_at, s.probability, l.Class,
        CASE WHEN s.probability > 0.5 THEN 1 ELSE 0 END AS pred
 FROM (SELECT DISTINCT ON (score_id) * FROM fraud_scores) s
 JOIN (SELECT DISTINCT id, Class FROM card_transactions WHERE Class IS NOT NULL) l USING (id)
@@ -542,3 +560,10 @@ FRAUD_QUALITY_GATE_SQL = f"""
 SELECT model_version, accuracy, CAST(0.8 AS DOUBLE) AS threshold, accuracy >= 0.8 AS passed
 FROM ({FRAUD_ENDPOINT_ACCURACY_SQL})
 """
+
+# Per deployed model version and day of scoring: counted scores and accuracy.
+FRAUD_ENDPOINT_DAILY_ACCURACY_SQL = f"""
+SELECT model_version, CAST(scored_at AS DATE) AS score_day, count(*) AS scored,
+       (count(*) FILTER (WHERE pred = Class))::DOUBLE / count(*) AS accuracy
+FROM ({_COUNTED_SQL}) GROUP BY model_version, CAST(scored_at AS DATE)
+"""

@@ -70,6 +70,3 @@ def audit_alert_stream(spark: SparkSession, folder: str, channel: str = "#aws-al
     query = start_alert_stream(read_batch_stream(spark, folder), f"{run}/out", f"{run}/checkpoint", channel)
     query.awaitTermination()
     return stream_alerts(spark, f"{run}/out")
-
-
-

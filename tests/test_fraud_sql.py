@@ -20,6 +20,7 @@ CASES = [
     ("fraud_endpoint_accuracy", fraud.FRAUD_ENDPOINT_ACCURACY_SQL),
     ("fraud_endpoint_rmse", fraud.FRAUD_ENDPOINT_RMSE_SQL),
     ("fraud_quality_gate", fraud.FRAUD_QUALITY_GATE_SQL),
+    ("fraud_endpoint_daily_accuracy", fraud.FRAUD_ENDPOINT_DAILY_ACCURACY_SQL),
 ]
 
 
