@@ -41,7 +41,7 @@ def category_index(df: DataFrame, col: str, index_col: str) -> tuple[DataFrame,
 
     Up to :data:`BROADCAST_CATEGORIES` categories come back as a small local table (Python
     sorts strings by code point, as Spark compares UTF-8 bytes).  A larger domain is ranked
-    on the executors and written once to the shared checkpoint folder.
+    on the executors (:func:`_ranked_on_executors`).
     """
     cats = df.select(col).where(F.col(col).isNotNull()).distinct()
     k = cats.count()
@@ -50,10 +50,32 @@ def category_index(df: DataFrame, col: str, index_col: str) -> tuple[DataFrame,
         values = sorted(r[0] for r in cats.collect())
         schema = f"`{col}` {df.schema[col].dataType.simpleString()}, `{index_col}` int"
         return spark.createDataFrame(list(zip(values, range(k))), schema), k
-    ranked = cats.select(
-        col, (F.row_number().over(Window.orderBy(F.col(col))) - 1).cast("int").alias(index_col)
+    return _ranked_on_executors(cats, col, index_col), k
+
+
+def _ranked_on_executors(cats: DataFrame, col: str, index_col: str) -> DataFrame:
+    """0-based rank of each distinct value without moving all values into one task.
+
+    The values are range-partitioned and written once with their partition number, so
+    every value of partition ``p`` sorts before every value of ``p + 1``.  A value's rank is
+    its position within its partition plus the sizes of all earlier partitions; only those
+    sizes (one number per partition) reach the driver.
+    """
+    parts = max(1, cats.sparkSession.sparkContext.defaultParallelism)
+    ranged = materialize(
+        cats.repartitionByRange(parts, F.col(col)).withColumn("_part", F.spark_partition_id()),
+        "category_ranges",
+    )
+    sizes = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, size in sizes:
+        offsets.append((part, total))
+        total += size
+    starts = cats.sparkSession.createDataFrame(offsets, "_part int, _start bigint")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(F.col(col))) - 1
+    return ranged.join(F.broadcast(starts), "_part").select(
+        col, (F.col("_start") + within).cast("int").alias(index_col)
     )
-    return materialize(ranked), k
 
 
 def one_hot_category(df: DataFrame, col: str, index_out: str, vector_out: str) -> DataFrame:

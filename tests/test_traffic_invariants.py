@@ -169,3 +169,22 @@ def test_feature_jobs_write_parquet(spark, sf0001):
     assert pca and all(len(r.pca_features) == 3 for r in pca)
     scaled = traffic_models.traffic_scaled_features(spark, sf0001).collect()
     assert scaled and all(0.0 <= x <= 1.0 for r in scaled for x in r.features_scaled)
+
+
+def test_large_category_domains_are_ranked_on_executors(spark, monkeypatch):
+    from prepflow.operators import encoding
+
+    monkeypatch.setattr(encoding, "BROADCAST_CATEGORIES", 3)
+    values = ["b", "a", "B", " a", "é", "z", "a", None, "m", "Z", "b"]
+    df = spark.createDataFrame([(v,) for v in values], "road_type string")
+    index, k = encoding.category_index(df, "road_type", "idx")
+    got = {r.road_type: r.idx for r in index.collect()}
+    expected = sorted({v for v in values if v is not None})
+    assert k == len(expected)
+    assert got == {v: i for i, v in enumerate(expected)}
+    enc = encoding.one_hot_category(df, "road_type", "idx", "vec").collect()
+    for r in enc:
+        if r.road_type is None:
+            assert r.vec is None
+        else:
+            assert len(r.vec) == k - 1 and sum(r.vec) == (0.0 if r.idx == k - 1 else 1.0)
