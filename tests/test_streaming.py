@@ -73,3 +73,30 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001, tmp_path):
     batch = fraud.score(model, tx)
     assert streamed.count() == tx.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_replayed_delivery_overwrites_its_output(spark, sf0001, tmp_path):
+    batches = audit.read_table(spark, sf0001, "audit_batches")
+    out = str(tmp_path / "job")
+    audit.run_audit_alert_job(batches, out, "#ops", batch_id=3)
+    paths = audit.run_audit_alert_job(batches, out, "#ops", batch_id=3)
+    alerts = audit.audit_alerts(spark, sf0001).count()
+    assert spark.read.json(paths["outbox"]).count() == alerts
+    assert spark.read.parquet(paths["alerts"]).count() == alerts
+    outcomes = spark.read.parquet(paths["outcomes"])
+    assert outcomes.count() == audit.audit_explode_records(spark, sf0001).count()
+    quarantine = spark.read.parquet(paths["quarantine"])
+    assert quarantine.count() == outcomes.where(F.col("outcome").isin(*audit.A.MALFORMED_OUTCOMES)).count()
+    payload = spark.read.json(paths["outbox"]).first()
+    assert payload.channel == "#ops"
+
+
+def test_spread_only_touches_few_partition_inputs(spark):
+    from prepflow.sources.readers import spread_small_input
+
+    wide = spark.range(0, 1000, 1, numPartitions=32)
+    assert spread_small_input(wide) is wide
+    narrow = spark.range(0, 1000, 1, numPartitions=1)
+    spread = spread_small_input(narrow)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
