@@ -36,3 +36,12 @@ def test_matches_duckdb_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(traffic, name)(spark, odd), odd, sql)
+
+
+def test_calendar_ignores_session_time_zone(spark, sf001):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same(traffic.traffic_calendar_features(spark, sf001), sf001, traffic.TRAFFIC_CALENDAR_FEATURES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
