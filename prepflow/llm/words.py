@@ -41,6 +41,7 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[_SPACES] = False
+_PUNCTUATION = [b for b in range(0x21, 0x7F) if not chr(b).isalnum()]
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,6 +91,13 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.searchsorted(starts, offsets)
 
 
+def without_punctuation(data: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII punctuation turned into spaces."""
+    table = np.arange(256, dtype=np.uint8)
+    table[_PUNCTUATION] = 0x20
+    return table[data]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, A-Z taken as a-z."""
     if not len(starts):
