@@ -64,7 +64,7 @@ def block_tasks(rows: DataFrame, group: str, member: str, block_rows: int) -> Da
     Groups with a single row are left out.  A group of up to ``block_rows`` rows becomes one
     task.  A larger one is dealt into blocks of about that size, and every two blocks meet in
     one task, so that all members meet although no task holds the whole group.  The result has
-    the columns of ``rows`` and ``task``, and is partitioned and ordered by ``task``.
+    the columns of ``rows`` and ``task``; ``by_task`` brings the rows of a task together.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("_rows")).where("_rows > 1")
     blocks = F.ceil(F.col("_rows") / block_rows).cast("int")
@@ -74,13 +74,12 @@ def block_tasks(rows: DataFrame, group: str, member: str, block_rows: int) -> Da
         F.array_remove(F.sequence(F.lit(0), F.col("_blocks") - 1), F.col("_own"))
     )
     task = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return (
-        dealt.withColumn("_other", F.explode(others))
-        .withColumn("task", task)
-        .select(*rows.columns, "task")
-        .repartition("task")
-        .sortWithinPartitions("task")
-    )
+    return dealt.withColumn("_other", F.explode(others)).withColumn("task", task).select(*rows.columns, "task")
+
+
+def by_task(rows: DataFrame) -> DataFrame:
+    """Partition and order rows by ``task``, as ``whole_groups`` expects them."""
+    return rows.repartition("task").sortWithinPartitions("task")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.llm.components import Forest, block_tasks, connected_components, whole_groups
+from prepflow.llm.components import Forest, block_tasks, by_task, connected_components, whole_groups
 from prepflow.llm.words import distinct_by_text, mix, shingle_hashes, text_pieces, word_hashes, word_spans
 from prepflow.sources.readers import read_table
 from prepflow.workspace import materialize
@@ -217,8 +217,7 @@ def near_duplicates(
     )
     firsts = classes.select(F.col("first_id").alias("id"), "signature")
     buckets = firsts.select("id", F.explode(band).alias("bucket"))
-    shared = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("id", "bucket")
-    met = block_tasks(shared.join(firsts, "id"), "bucket", "id", BLOCK_ROWS)
+    met = by_task(block_tasks(buckets, "bucket", "id", BLOCK_ROWS).join(firsts, "id"))
     families = connected_components(met.mapInArrow(_likely_edges, "a long, b long")).withColumnsRenamed(
         {"node": "id", "component": "family"}
     )
@@ -228,7 +227,7 @@ def near_duplicates(
         ),
         "near_dups",
     )
-    links = block_tasks(members, "family", "id", BLOCK_ROWS).mapInArrow(_confirmed_edges(percent), "a long, b long")
+    links = by_task(block_tasks(members, "family", "id", BLOCK_ROWS)).mapInArrow(_confirmed_edges(percent), "a long, b long")
     linked = connected_components(links).withColumnRenamed("node", "first_id")
     component = (
         classes.join(linked, "first_id", "left")

@@ -44,7 +44,7 @@ _IS_WORD[_SPACES] = False
 _PUNCTUATION = [b for b in range(0x21, 0x7F) if not chr(b).isalnum()]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse modulo 2**64, at least ``n`` of each."""
     if n > len(_powers.get("up", ())):
         size = max(n, PIECE_BYTES)
@@ -102,7 +102,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, A-Z taken as a-z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _power_tables(len(data))
+    up, down = power_tables(len(data))
     values = _VALUES[data]
     values *= up[: len(data)]
     return mix(np.add.reduceat(values, starts) * down[starts])
