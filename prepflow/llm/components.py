@@ -58,15 +58,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def block_tasks(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
+def block_tasks(rows: DataFrame, group: str, member: str, block_rows: int, least_rows: int = 2, with_blocks: bool = False) -> DataFrame:
     """Lay out groups for comparison of all their members, in tasks of bounded size.
 
-    Groups with a single row are left out.  A group of up to ``block_rows`` rows becomes one
+    Groups with fewer than ``least_rows`` rows are left out.  A group of up to ``block_rows`` rows becomes one
     task.  A larger one is dealt into blocks of about that size, and every two blocks meet in
     one task, so that all members meet although no task holds the whole group.  The result has
     the columns of ``rows`` and ``task``; ``by_task`` brings the rows of a task together.
+    ``with_blocks`` adds a row's own ``block``, the ``partner`` it meets there and all ``blocks``.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    sizes = rows.groupBy(group).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= least_rows)
     blocks = F.ceil(F.col("_rows") / block_rows).cast("int")
     dealt = rows.join(sizes, group).withColumn("_blocks", blocks)
     dealt = dealt.withColumn("_own", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
@@ -74,7 +75,9 @@ def block_tasks(rows: DataFrame, group: str, member: str, block_rows: int) -> Da
         F.array_remove(F.sequence(F.lit(0), F.col("_blocks") - 1), F.col("_own"))
     )
     task = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
-    return dealt.withColumn("_other", F.explode(others)).withColumn("task", task).select(*rows.columns, "task")
+    blocks = [F.col("_own").alias("block"), F.col("_other").alias("partner"), F.col("_blocks").alias("blocks")]
+    dealt = dealt.withColumn("_other", F.explode(others)).withColumn("task", task)
+    return dealt.select(*rows.columns, "task", *(blocks if with_blocks else []))
 
 
 def by_task(rows: DataFrame) -> DataFrame:

@@ -165,7 +165,12 @@ def estimated_tokens(text: str = "text") -> Column:
     return F.ceil(F.octet_length(text) / 4)
 
 
-def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Half the corpus by tokens, one part from the large crawl to three from curated sources."""
-    documents = read_table(spark, folder, "documents").withColumn("domain", F.expr(DOCUMENT_DOMAIN))
+def mix_documents(documents: DataFrame) -> DataFrame:
+    """Half of ``documents`` by tokens, one part from the large crawl to three from curated sources."""
+    documents = documents.withColumn("domain", F.expr(DOCUMENT_DOMAIN))
     return mix_to_weights(documents, DOCUMENT_LEVELS, DOCUMENT_WEIGHTS, estimated_tokens())
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """A sample of all documents in the proportions of the training mixture."""
+    return mix_documents(read_table(spark, folder, "documents"))
