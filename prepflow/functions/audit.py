@@ -95,6 +95,19 @@ _SESSION_SCHEMA = "struct<sessionIssuer:struct<userName:string>>"
 _TEXT_MAP = "map<string,string>"
 
 
+# JSON as the standard has it: single quotes do not delimit strings.
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def json_object(text: Column) -> Column:
+    """Top-level map of a JSON object (values as JSON text, strings decoded), NULL for anything else.
+
+    The text is parsed as the only element of an array, so text after the object is an error.
+    """
+    rows = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{_TEXT_MAP}>", _STRICT)
+    return F.when(F.size(rows) == 1, rows[0])
+
+
 def is_json_object(text: Column) -> Column:
     """True when ``text`` parses as a JSON object; false for NULL, empty, malformed or non-object text."""
     return F.json_object_keys(text).isNotNull()
@@ -110,7 +123,7 @@ def unwrap_envelope(body: Column) -> Column:
     strings decoded); a body that is not an envelope is parsed only once, and an
     envelope's body once more only to check the type of ``Message``.
     """
-    top = F.from_json(body, _TEXT_MAP)
+    top = json_object(body)
     wrapped = F.coalesce(F.map_contains_key(top, "Message"), F.lit(False))
     message = F.try_element_at(top, F.lit("Message"))
     message_type = F.schema_of_variant(
@@ -118,7 +131,7 @@ def unwrap_envelope(body: Column) -> Column:
     )
     # When the body cannot become a VARIANT (duplicate keys), trust the decoded text.
     message_is_text = F.coalesce(message_type == F.lit("STRING"), F.lit(True))
-    inner = F.from_json(message, _TEXT_MAP)
+    inner = json_object(message)
     event = F.when(wrapped, message).otherwise(body)
     valid = F.when(wrapped, message_is_text & inner.isNotNull()).otherwise(top.isNotNull())
     fields = F.when(wrapped, inner).otherwise(top)
@@ -127,21 +140,25 @@ def unwrap_envelope(body: Column) -> Column:
     )
 
 
-def event_fields(top: Column) -> Column:
-    """Struct of the raw fields the alert rules need, from an event's top-level map.
+def event_fields(top: Column, event: Column) -> Column:
+    """Struct of the raw fields the alert rules need, from an event's top-level map and its text.
 
     ``user_agent``, ``arn``, ``event_name`` and ``event_time`` are NULL when absent or JSON
     null; ``principal_id`` and ``issuer_name`` default to ``''``.  The issuer is read from a
     top-level ``sessionContext`` first, then from ``userIdentity.sessionContext``.
     ``request_parameters`` is the JSON text of ``requestParameters`` (``'null'`` for JSON
-    null, NULL when the key is absent).  Non-string values in text fields come back as
+    null, a quoted string for a string, NULL when the key is absent).  Non-string values in text fields come back as
     compact JSON text.
     """
     identity = F.from_json(F.try_element_at(top, F.lit("userIdentity")), _IDENTITY_SCHEMA)
     session = F.from_json(F.try_element_at(top, F.lit("sessionContext")), _SESSION_SCHEMA)
+    decoded = F.try_element_at(top, F.lit("requestParameters"))
+    # The map no longer tells a string from other values; the rare text that may be one is looked at again.
+    typed = F.try_variant_get(F.try_parse_json(event), "$.requestParameters", "variant")
+    quoted = event.rlike(r'"requestParameters"\s*:\s*"') & (F.schema_of_variant(typed) == "STRING")
     request_parameters = F.when(
         F.map_contains_key(top, "requestParameters"),
-        F.coalesce(F.try_element_at(top, F.lit("requestParameters")), F.lit("null")),
+        F.when(quoted, F.to_json(typed)).otherwise(F.coalesce(decoded, F.lit("null"))),
     )
     return F.struct(
         F.try_element_at(top, F.lit("userAgent")).alias("user_agent"),
@@ -260,7 +277,7 @@ def first_request_parameter(request_parameters: Column) -> Column:
     first key in document order, ``': '`` and the value (strings decoded, anything else as
     compact JSON).  JSON null or a non-object gives a NULL resource and ``params_ok`` false.
     """
-    parsed = F.from_json(request_parameters, _TEXT_MAP)
+    parsed = json_object(request_parameters)
     first = F.try_element_at(F.map_entries(parsed), F.lit(1))
     resource = (
         F.when(request_parameters.isNull(), F.lit("N/A: N/A"))

@@ -9,18 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from prepflow.operators.relational import skew_split_join
 from prepflow.workspace import materialize
 
-# Most categories whose index table is broadcast to every task; larger tables are joined by shuffle.
-BROADCAST_CATEGORIES = 10_000
-
 
 def one_hot(index: Column, width: int) -> Column:
     """Dense one-hot array of ``width`` slots: 1.0 at ``index``, 0.0 elsewhere; NULL index gives NULL.
-    An index equal to ``width`` (the dropped last category) is all zeros.  Each slot is a
-    plain comparison, so the whole array stays inside generated code."""
-    slots = [F.when(index == i, F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(width)]
-    return F.when(index.isNotNull(), F.array(*slots) if slots else F.array().cast("array<double>"))
+    An index equal to ``width`` (the dropped last category) is all zeros.  The
+    expression has the same size for any number of categories."""
+    if width < 1:
+        return F.when(index.isNotNull(), F.array().cast("array<double>"))
+    slots = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.when(i == index, 1.0).otherwise(0.0))
+    return F.when(index.isNotNull(), slots)
 
 
 def one_hot_index(df: DataFrame, col: str, out: str, size: int | None = None) -> DataFrame:
@@ -39,28 +39,12 @@ def category_index(df: DataFrame, col: str, index_col: str) -> tuple[DataFrame,
     """Table ``(<col>, <index_col>)`` of the distinct non-NULL values sorted by code point,
     numbered from 0, and the number of categories.
 
-    Up to :data:`BROADCAST_CATEGORIES` categories come back as a small local table (Python
-    sorts strings by code point, as Spark compares UTF-8 bytes).  A larger domain is ranked
-    on the executors (:func:`_ranked_on_executors`).
-    """
-    cats = df.select(col).where(F.col(col).isNotNull()).distinct()
-    k = cats.count()
-    spark = df.sparkSession
-    if k <= BROADCAST_CATEGORIES:
-        values = sorted(r[0] for r in cats.collect())
-        schema = f"`{col}` {df.schema[col].dataType.simpleString()}, `{index_col}` int"
-        return spark.createDataFrame(list(zip(values, range(k))), schema), k
-    return _ranked_on_executors(cats, col, index_col), k
-
-
-def _ranked_on_executors(cats: DataFrame, col: str, index_col: str) -> DataFrame:
-    """0-based rank of each distinct value without moving all values into one task.
-
     The values are range-partitioned and written once with their partition number, so
     every value of partition ``p`` sorts before every value of ``p + 1``.  A value's rank is
     its position within its partition plus the sizes of all earlier partitions; only those
     sizes (one number per partition) reach the driver.
     """
+    cats = df.select(col).where(F.col(col).isNotNull()).distinct()
     parts = max(1, cats.sparkSession.sparkContext.defaultParallelism)
     ranged = materialize(
         cats.repartitionByRange(parts, F.col(col)).withColumn("_part", F.spark_partition_id()),
@@ -73,20 +57,18 @@ def _ranked_on_executors(cats: DataFrame, col: str, index_col: str) -> DataFrame
         total += size
     starts = cats.sparkSession.createDataFrame(offsets, "_part int, _start bigint")
     within = F.row_number().over(Window.partitionBy("_part").orderBy(F.col(col))) - 1
-    return ranged.join(F.broadcast(starts), "_part").select(
+    index = ranged.join(F.broadcast(starts), "_part").select(
         col, (F.col("_start") + within).cast("int").alias(index_col)
     )
+    return index, total
 
 
 def one_hot_category(df: DataFrame, col: str, index_out: str, vector_out: str) -> DataFrame:
     """Index a string column alphabetically and one-hot encode it, dropping the last category.
 
-    The text is not trimmed or case-folded.  NULL gives NULL index and vector.  The index
-    table is broadcast when it holds at most :data:`BROADCAST_CATEGORIES` entries and joined
-    by shuffle otherwise.
+    The text is not trimmed or case-folded.  NULL gives NULL index and vector.  A category
+    that holds much of the table is dealt over many tasks.
     """
     indexed, k = category_index(df, col, index_out)
-    if k <= BROADCAST_CATEGORIES:
-        indexed = F.broadcast(indexed)
-    joined = df.join(indexed, col, "left")
+    joined = skew_split_join(df, indexed, col, "left")
     return joined.withColumn(vector_out, one_hot(F.col(index_out), max(k - 1, 0)))

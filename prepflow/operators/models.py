@@ -167,12 +167,12 @@ def read_registry(spark: SparkSession, registry: str) -> DataFrame:
 
 
 def register_model(
-    spark: SparkSession, registry: str, name: str, path: str, metric: str, value: float
+    spark: SparkSession, registry: str, name: str, path: str | None, metric: str, value: float
 ) -> DataFrame:
     """Append ``(name, path, metric, value)`` to the Parquet registry unless ``(name, path)``
     is already there, and return the whole registry.  Earlier rows are never rewritten."""
     existing = read_registry(spark, registry)
-    present = existing.where((F.col("name") == name) & (F.col("path") == path)).limit(1).count() > 0
+    present = existing.where((F.col("name") == name) & F.col("path").eqNullSafe(path)).limit(1).count() > 0
     if not present:
         row = spark.createDataFrame([(name, path, metric, float(value))], REGISTRY_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(registry)

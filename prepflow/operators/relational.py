@@ -54,8 +54,8 @@ def not_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-# Largest number of dimension rows broadcast for the hot keys of a skew-split join.
-HOT_BROADCAST_ROWS = 1_000_000
+# Parts into which the rows of a hot key are dealt.
+HOT_PARTS = 64
 
 
 def hot_keys(
@@ -80,23 +80,21 @@ def hot_keys(
 def skew_split_join(
     big: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01
 ) -> DataFrame:
-    """Equi-join ``big`` to ``dim`` on ``key`` with hot keys of ``big`` split off.
+    """Equi-join ``big`` to ``dim`` on ``key`` with the hot keys of ``big`` dealt over many tasks.
 
-    Rows of ``big`` whose key is hot (see :func:`hot_keys`) are joined to a broadcast of
-    ``dim``'s rows for those keys, whose count is checked first; the remaining rows are
-    joined by shuffle.  A key that holds a third of ``big`` therefore never lands in one
-    task.  ``how`` is ``"inner"`` or ``"left_anti"``; NULL keys behave as in a plain join.
+    Rows of ``big`` whose key is hot (see :func:`hot_keys`) are dealt into :data:`HOT_PARTS`
+    parts by a hash of the row, and the rows of ``dim`` with that key are repeated for each
+    part.  A key that holds a third of ``big`` therefore never lands in one task, whatever
+    the size of ``dim``.  ``how`` is ``"inner"``, ``"left"`` or ``"left_anti"``; NULL keys
+    behave as in a plain join.
     """
-    if how not in ("inner", "left_anti"):
+    if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = hot_keys(big, key, share)
     if not hot:
         return big.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dim = dim.where(is_hot)
-    if hot_dim.count() > HOT_BROADCAST_ROWS:
-        return big.join(dim, key, how)
-    hot_part = big.where(is_hot).join(F.broadcast(hot_dim), key, how)
-    cold_big = big.where(F.col(key).isNull() | ~is_hot)
-    cold_part = cold_big.join(dim.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    part = F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(HOT_PARTS)).cast("int")).otherwise(0)
+    parts = F.when(is_hot, F.sequence(F.lit(0), F.lit(HOT_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt, repeated = big.withColumn("_part", part), dim.withColumn("_part", F.explode(parts))
+    return dealt.join(repeated, [key, "_part"], how).drop("_part")

@@ -5,10 +5,10 @@ each task, so only small buffers cross the network and reach the driver.  Values
 over cells that are neither NULL nor NaN unless stated otherwise.
 
 Exact quantiles (and medians) are found by distributed selection rather than by sorting
-or buffering a whole column: a mergeable quantile sketch brackets the wanted rank in a
-narrow value range, one counting pass fixes how many values lie below the bracket, and
-only the distinct values inside the bracket are fetched.  The memory used never depends
-on the number of rows.
+or buffering a whole column: a mergeable quantile sketch proposes a few pivot values around
+the wanted rank, and one counting pass shows whether a pivot holds the rank or between which
+two it lies.  Each round leaves a far narrower open interval, and a value with any number of
+copies is settled at once.  Only pivots and counts reach the driver.
 """
 
 from __future__ import annotations
@@ -26,10 +26,8 @@ from pyspark.sql.types import DoubleType, FloatType
 # Approximate quantiles use a sketch this many times finer than the requested error, so a
 # value never sits on the edge of the promised rank bound.
 SKETCH_MARGIN = 2
-# Sketch accuracy used to bracket exact ranks (rank error of one sketch pass is n / accuracy).
-BRACKET_ACCURACY = 10_000
-# Largest number of distinct values fetched from one bracket before it is narrowed again.
-MAX_BRACKET_VALUES = 200_000
+# Sketch accuracy used to find exact ranks (rank error of one sketch pass is n / accuracy).
+PIVOT_ACCURACY = 10_000
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -105,131 +103,70 @@ def exact_order_statistics(
     ``"interpolated"`` (the two ranks around ``1 + (n - 1) * p``).  Returns the valid
     counts per column and, per ``(column, prob)``, a map from 1-based rank to value.
     """
-    cols = list(cols)
-    probs = [float(p) for p in probs]
-    delta = 3.0 / BRACKET_ACCURACY
-    sketch_probs = sorted({min(1.0, max(0.0, p + s * delta)) for p in probs for s in (-1, 1)})
-    aggs = []
-    for c in cols:
-        v = valid_value(df, c)
-        aggs.append(F.count(v).alias(f"n_{c}"))
-        aggs.append(F.percentile_approx(v, sketch_probs, BRACKET_ACCURACY).alias(f"q_{c}"))
-    first = df.agg(*aggs).first()
-    counts = {c: int(first[f"n_{c}"]) for c in cols}
-
-    # Ranks wanted and a first bracket [lo, hi] for each (column, prob); None is unbounded.
-    targets: dict[tuple[str, float], list[int]] = {}
-    brackets: dict[tuple[str, float], list[float | None]] = {}
-    for c in cols:
-        n = counts[c]
-        if n == 0:
-            continue
-        sketch = dict(zip(sketch_probs, first[f"q_{c}"]))
-        for p in probs:
-            if rank_rule == "interpolated":
-                h = Fraction(str(p)) * (n - 1)
-                ranks = sorted({math.floor(h) + 1, math.ceil(h) + 1})
-            else:
-                ranks = [_discrete_rank(p, n)]
-            targets[(c, p)] = ranks
-            lo = sketch[min(1.0, max(0.0, p - delta))]
-            hi = sketch[min(1.0, max(0.0, p + delta))]
-            brackets[(c, p)] = [lo, hi]
-
-    # Check each bracket really holds its ranks; widen or narrow until it does and is small.
-    below: dict[tuple[str, float], int] = {}
-    pending = set(targets)
-    for _ in range(64):
-        if not pending:
-            break
-        keys = sorted(pending)
-        checks = []
-        for i, (c, p) in enumerate(keys):
-            v = valid_value(df, c)
-            lo, hi = brackets[(c, p)]
-            lo_test = v < F.lit(lo) if lo is not None else F.lit(False)
-            hi_test = v <= F.lit(hi) if hi is not None else v.isNotNull()
-            checks.append(F.count_if(lo_test).alias(f"b{i}"))
-            checks.append(F.count_if(hi_test).alias(f"u{i}"))
-        row = df.agg(*checks).first()
-        narrow: list[tuple[str, float, int, int]] = []
-        for i, key in enumerate(keys):
-            lo_rank, hi_rank = min(targets[key]), max(targets[key])
-            b, u = int(row[f"b{i}"]), int(row[f"u{i}"])
-            if b >= lo_rank:
-                brackets[key][0] = None
-                continue
-            if u < hi_rank:
-                brackets[key][1] = None
-                continue
-            if u - b > MAX_BRACKET_VALUES:
-                narrow.append((key[0], key[1], b, u))
-                continue
-            below[key] = b
-            pending.discard(key)
-        if narrow:
-            _narrow_brackets(df, narrow, targets, brackets)
-
-    # Fetch the distinct values (with multiplicities) inside every bracket, in one pass.
-    result: dict[tuple[str, float], dict[int, float]] = {}
-    if brackets:
-        keys = sorted(brackets)
-        picks = []
-        for i, (c, p) in enumerate(keys):
-            v = valid_value(df, c)
-            lo, hi = brackets[(c, p)]
-            inside = v.isNotNull()
-            if lo is not None:
-                inside = inside & (v >= F.lit(lo))
-            if hi is not None:
-                inside = inside & (v <= F.lit(hi))
-            picks.append(F.when(inside, F.struct(F.lit(i).alias("k"), v.alias("v"))))
-        found = (
-            df.select(F.explode(F.filter(F.array(*picks), lambda x: x.isNotNull())).alias("e"))
-            .groupBy("e.k", "e.v")
-            .count()
-            .collect()
-        )
-        by_key: dict[int, list[tuple[float, int]]] = {}
-        for r in found:
-            by_key.setdefault(r["k"], []).append((r["v"], r["count"]))
-        for i, key in enumerate(keys):
-            values = sorted(by_key.get(i, []))
-            seen = below[key]
-            wanted = {}
-            for value, cnt in values:
-                for rank in targets[key]:
-                    if seen < rank <= seen + cnt:
-                        wanted[rank] = value
-                seen += cnt
-            result[key] = wanted
-    return counts, result
-
-
-def _narrow_brackets(df, narrow, targets, brackets) -> None:
-    """Re-sketch the values inside over-wide brackets to shrink them (used only on huge inputs)."""
-    delta = 3.0 / BRACKET_ACCURACY
-    aggs = []
-    local = []
-    for i, (c, p, b, u) in enumerate(narrow):
-        v = valid_value(df, c)
-        lo, hi = brackets[(c, p)]
-        inside = v.isNotNull()
-        if lo is not None:
-            inside = inside & (v >= F.lit(lo))
-        if hi is not None:
-            inside = inside & (v <= F.lit(hi))
-        m = u - b
-        qs = (
-            min(1.0, max(0.0, (min(targets[(c, p)]) - b) / m - delta)),
-            min(1.0, max(0.0, (max(targets[(c, p)]) - b) / m + delta)),
-        )
-        local.append(qs)
-        aggs.append(F.percentile_approx(F.when(inside, v), list(qs), BRACKET_ACCURACY).alias(f"s{i}"))
-    row = df.agg(*aggs).first()
-    for i, (c, p, _b, _u) in enumerate(narrow):
-        lo, hi = row[f"s{i}"]
-        brackets[(c, p)] = [lo, hi]
+    cols, probs = list(cols), [float(p) for p in probs]
+    values = {c: valid_value(df, c) for c in cols}
+    shares = sorted({q for p in probs for q in _pivot_shares(p)})
+    first = df.agg(
+        *[F.count(values[c]).alias(f"n{i}") for i, c in enumerate(cols)],
+        *[F.percentile_approx(values[c], shares, PIVOT_ACCURACY).alias(f"q{i}") for i, c in enumerate(cols)],
+    ).first()
+    counts = {c: int(first[f"n{i}"]) for i, c in enumerate(cols)}
+    wanted: dict[tuple[str, float], list[int]] = {}
+    pivots: dict[tuple[str, int], set[float]] = {}
+    for i, c in enumerate(cols):
+        for p in probs if counts[c] else ():
+            spread = Fraction(str(p)) * (counts[c] - 1)
+            between = sorted({math.floor(spread) + 1, math.ceil(spread) + 1})
+            wanted[(c, p)] = between if rank_rule == "interpolated" else [_discrete_rank(p, counts[c])]
+            near = {v for q, v in zip(shares, first[f"q{i}"]) if q in _pivot_shares(p)}
+            for rank in wanted[(c, p)]:
+                pivots.setdefault((c, rank), set()).update(near)
+
+    # The open interval that holds each rank still sought, with the valid values up to its
+    # lower end and those below its upper end.
+    intervals = {(c, rank): (None, None, 0, counts[c]) for c, rank in pivots}
+    found: dict[tuple[str, int], float] = {}
+    while pivots:
+        tests = sorted({(c, x) for (c, _), points in pivots.items() for x in points})
+        row = df.agg(*[
+            count
+            for i, (c, x) in enumerate(tests)
+            for count in (F.count_if(values[c] < x).alias(f"b{i}"), F.count_if(values[c] <= x).alias(f"u{i}"))
+        ]).first()
+        placed = {t: (int(row[f"b{i}"]), int(row[f"u{i}"])) for i, t in enumerate(tests)}
+        for (c, rank), points in pivots.items():
+            lo, hi, upto, below = intervals[(c, rank)]
+            for x in points:
+                b, u = placed[(c, x)]
+                if b < rank <= u:
+                    found[(c, rank)] = x
+                elif u < rank and (lo is None or x > lo):
+                    lo, upto = x, u
+                elif rank <= b and (hi is None or x < hi):
+                    hi, below = x, b
+            intervals[(c, rank)] = (lo, hi, upto, below)
+        pivots = _next_pivots(df, values, {k: v for k, v in intervals.items() if k not in found})
+    return counts, {key: {rank: found[(key[0], rank)] for rank in ranks} for key, ranks in wanted.items()}
+
+
+def _pivot_shares(p: float) -> list[float]:
+    """A quantile and its neighbours three sketch errors away."""
+    return [min(1.0, max(0.0, p + step * 3.0 / PIVOT_ACCURACY)) for step in (-1, 0, 1)]
+
+
+def _next_pivots(df: DataFrame, values: dict[str, Column], intervals: dict) -> dict[tuple[str, int], set[float]]:
+    """Observed values around each rank from inside its open interval, from one pass."""
+    if not intervals:
+        return {}
+    sketches = []
+    for i, ((c, rank), (lo, hi, upto, below)) in enumerate(intervals.items()):
+        inside = values[c].isNotNull()
+        inside = inside if lo is None else inside & (values[c] > lo)
+        inside = inside if hi is None else inside & (values[c] < hi)
+        share = (rank - upto) / (below - upto)
+        sketches.append(F.percentile_approx(F.when(inside, values[c]), _pivot_shares(share), PIVOT_ACCURACY).alias(f"s{i}"))
+    row = df.agg(*sketches).first()
+    return {key: set(row[f"s{i}"]) for i, key in enumerate(intervals)}
 
 
 def exact_quantile_values(

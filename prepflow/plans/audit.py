@@ -60,7 +60,7 @@ def annotate_records(records: DataFrame) -> DataFrame:
         F.col("_env.event").alias("event"),
         F.col("_env.fields").alias("_fields"),
     )
-    fields = F.when(F.col("valid"), A.event_fields(F.col("_fields")))
+    fields = F.when(F.col("valid"), A.event_fields(F.col("_fields"), F.col("event")))
     step2 = step1.select("*", fields.alias("_f")).select(
         *[c for c in step1.columns if c != "_fields"],
         *[F.col(f"_f.{c}").alias(c) for c in (
@@ -174,10 +174,10 @@ def run_audit_alert_job(
     )
     write_parquet(side, f"{paths['outcomes']}/{part}", partition_by=["outcome"])
     spark = batches.sparkSession
-    labelled = spark.read.parquet(f"{paths['outcomes']}/{part}")
+    labelled = spark.read.schema(side.schema).parquet(f"{paths['outcomes']}/{part}")
     write_parquet(alerts_from_records(labelled), f"{paths['alerts']}/{part}")
     write_parquet(quarantine_from_records(labelled), f"{paths['quarantine']}/{part}")
-    written = spark.read.parquet(f"{paths['alerts']}/{part}")
+    written = spark.read.schema(alerts_from_records(labelled).schema).parquet(f"{paths['alerts']}/{part}")
     write_outbox_batch(outbox_payloads(written, channel), paths["outbox"], batch_id)
     return paths
 

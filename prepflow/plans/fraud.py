@@ -9,6 +9,8 @@ Spark ML boosted trees wrapped with their fitted preparation in one ``PipelineMo
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,11 @@ from prepflow.operators.stats import (
     valid_value,
 )
 from prepflow.sources.readers import read_table
-from prepflow.sources.sinks import write_csv
+from prepflow.sources.sinks import write_csv, write_parquet
 from prepflow.workspace import fresh_dir
 
+logger = logging.getLogger(__name__)
+
 V_COLUMNS = [f"V{i}" for i in range(1, 29)]
 # Numeric columns that are filled and profiled (``id`` never is a feature).
 NUMERIC_COLUMNS = V_COLUMNS + ["Amount", "Class"]
@@ -115,6 +119,39 @@ def feature_vectors(prepared: DataFrame, label: str = "Class", carry=("id", "spl
     return vectors, rejects
 
 
+def report_rejects(rejects: DataFrame, path: str) -> int:
+    """Write the rows left out for a missing feature to ``path``, log how many there are and return that."""
+    write_parquet(rejects, path)
+    n = rejects.sparkSession.read.schema(rejects.schema).parquet(path).count()
+    logger.info("%d transactions with a missing feature were set aside in %s", n, path)
+    return n
+
+
+def load_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Typed transactions from CSV files that each start with a header.
+
+    Columns are matched by name, so their order may differ between files.  Cells that are
+    empty or not a number give NULL, and ``NaN`` gives NaN; ``Class`` may be written ``1.0``.
+    The first line with the names of all columns is a file's header, wherever Spark splits it.
+    """
+    names = ["id", *V_COLUMNS, "Amount", "Class"]
+    cells = F.transform(F.split("value", ",", -1), lambda cell: F.trim(F.replace(cell, F.lit('"'))))
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), cells.alias("cells"))
+    is_header = F.array_sort("cells") == F.array(*[F.lit(n) for n in sorted(names)])
+    headers = lines.where(is_header).groupBy("file").agg(F.first("cells").alias("header"))
+    whole = (F.size("cells") == len(names)) & ~is_header
+    rows = lines.where(whole).join(headers, "file").select(F.map_from_arrays("header", "cells").alias("cell"))
+    kinds = {"id": "bigint", "Class": "int"}
+    number = lambda n: F.col("cell")[n].try_cast("double").try_cast(kinds[n]) if n == "Class" else F.col("cell")[n].try_cast(kinds.get(n, "double"))
+    return rows.select(*[number(n).alias(n) for n in names])
+
+
+def run_csv_load(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load raw transaction exports and write them as the typed table the fraud jobs start from."""
+    write_parquet(load_transactions(spark, path), output)
+    return spark.read.parquet(output)
+
+
 # ---------------------------------------------------------------------------------------
 # The fraud model
 # ---------------------------------------------------------------------------------------
@@ -264,16 +301,17 @@ def run_quality_gate(
     transactions: DataFrame,
     registry: str,
     threshold: float = 0.8,
-    models_root: str = "models",
+    models_root: str | None = None,
 ) -> DataFrame:
     """Gate every deployed version on its accuracy and register only those that pass,
-    as ``(version, <models_root>/<version>, 'accuracy', value)``."""
+    as ``(version, <models_root>/<version>, 'accuracy', value)``; the path is NULL for versions
+    whose models are not kept under a known folder."""
     gate = quality_gate(endpoint_accuracy(scores, transactions), "accuracy", threshold).select(
         "model_version", "accuracy", "threshold", "passed"
     )
     for r in gate.where("passed").collect():
         register_model(
-            spark, registry, r["model_version"], f"{models_root}/{r['model_version']}",
+            spark, registry, r["model_version"], models_root and f"{models_root}/{r['model_version']}",
             "accuracy", r["accuracy"],
         )
     return gate
@@ -335,7 +373,8 @@ def fraud_amount_minmax(spark: SparkSession, folder: str, seed: int = 42) -> Dat
 
 def fraud_feature_vectors(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Prepared transactions as a 29-slot feature vector and a numeric label."""
-    vectors, _ = feature_vectors(prepare_split(_tx(spark, folder), seed))
+    vectors, rejects = feature_vectors(prepare_split(_tx(spark, folder), seed))
+    report_rejects(rejects, fresh_dir(spark, "fraud_feature_vectors"))
     return vectors
 
 
@@ -388,11 +427,14 @@ def fraud_train_and_gate(
 
 def model_registry_append(
     spark: SparkSession, folder: str, model_name: str = "fraud-gbt", threshold: float = 0.8,
-    rounds: int = 100, seed: int = 42,
+    rounds: int = 100, seed: int = 42, registry: str | None = None,
 ) -> DataFrame:
-    """The registry after one train-and-gate run (a new row only when the model passed)."""
+    """The registry after one train-and-gate run (a new row only when the model passed).
+
+    With the path of a lasting ``registry`` earlier rows stay; without one, a new one is begun.
+    """
     out = fresh_dir(spark, "model_registry_append")
-    registry = f"{out}/registry"
+    registry = registry or f"{out}/registry"
     run_train_and_gate(spark, _tx(spark, folder), out, registry, model_name, threshold, rounds, seed)
     return read_registry(spark, registry)
 

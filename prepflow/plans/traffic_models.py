@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.operators.cleaning import correlated_columns, constant_columns
-from prepflow.operators.encoding import BROADCAST_CATEGORIES, category_index
+from prepflow.operators.encoding import category_index
+from prepflow.operators.relational import skew_split_join
 from prepflow.operators.models import (
     SearchSpace,
     assemble,
@@ -55,7 +56,7 @@ from prepflow.plans.traffic import (
 )
 from prepflow.sources.readers import read_table, spread_small_input
 from prepflow.sources.sinks import write_parquet
-from prepflow.workspace import fresh_dir
+from prepflow.workspace import fresh_dir, materialize
 
 # Regressor features, in vector order.
 REGRESSOR_FEATURES = ["log_speed", "hour", "rush_hour", "speed_rush_hour_interaction"]
@@ -113,7 +114,8 @@ def fit_volume_regressor(train_rows: DataFrame, rounds: int = 100, seed: int = 4
 def prepared_parts(spark: SparkSession, folder: str, out: str, share: float = 0.2, seed: int = 42):
     """Write the train and validation parts of the cleaned readings and read them back."""
     raw = spread_small_input(read_table(spark, folder, "traffic_readings"))
-    trimmed = trim_readings(impute_readings(dedupe_readings(typed_readings(raw))))
+    distinct = materialize(dedupe_readings(typed_readings(raw)), "traffic_distinct")
+    trimmed = trim_readings(impute_readings(distinct))
     paths = write_train_validation(split_train_validation(trimmed, share, seed), out)
     train = spark.read.parquet(paths["train"]).select(*TYPED_COLUMNS)
     validation = spark.read.parquet(paths["validation"]).select(*TYPED_COLUMNS)
@@ -192,7 +194,8 @@ def mean_baseline_rmse(train: DataFrame, validation: DataFrame) -> float:
 def _cleaned(spark: SparkSession, raw: DataFrame, run: str, short: bool) -> DataFrame:
     """Typed, de-duplicated, imputed, calendar-featured and trimmed readings, written once."""
     typed = typed_readings(spread_small_input(raw), short=short)
-    cleaned = trim_readings(with_calendar(impute_readings(dedupe_readings(typed))))
+    distinct = materialize(dedupe_readings(typed), "traffic_distinct")
+    cleaned = trim_readings(with_calendar(impute_readings(distinct)))
     write_parquet(cleaned, f"{run}/cleaned")
     return spark.read.parquet(f"{run}/cleaned")
 
@@ -205,20 +208,17 @@ def pca_features_job(spark: SparkSession, raw: DataFrame, output: str, work: str
     so the work per row is compact whatever the number of road types.  Constant scalar
     inputs are pruned before assembly; one-hot slots are never constant, because every
     category is seen at least once and, with two or more categories, some row is another
-    category.  Each component is signed so that its largest loading is positive.
+    category.  Readings with a missing input, the road type included, are left out.  Each
+    component is signed so that its largest loading is positive.
     """
     cleaned = _cleaned(spark, raw, work, short=False)
     index, n_cats = category_index(cleaned, "road_type", "road_type_index")
-    if n_cats <= BROADCAST_CATEGORIES:
-        index = F.broadcast(index)
-    last = max(n_cats - 1, 0)
-    feats = cleaned.join(index, "road_type", "left").select(
+    feats = skew_split_join(cleaned, index, "road_type").select(
         "traffic_volume",
         F.log1p(F.col("traffic_volume").cast("double")).alias("traffic_volume_log"),
         F.col("speed").cast("double").alias("speed"),
         F.col("rush_hour").cast("double").alias("rush_hour"),
-        # A missing road type is encoded like the dropped last category: all zeros.
-        F.coalesce(F.col("road_type_index"), F.lit(last)).cast("double").alias("road_type_index"),
+        F.col("road_type_index").cast("double").alias("road_type_index"),
     )
     scalars = ["traffic_volume_log", "speed", "rush_hour"]
     flags = constant_columns(feats, scalars).collect()

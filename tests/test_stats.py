@@ -56,10 +56,9 @@ def test_exact_medians_match_numpy(spark):
     assert stats.exact_median_values(even, ["v"])["v"] == 2.5
 
 
-def test_exact_selection_narrows_wide_brackets(spark, monkeypatch):
-    """With a coarse sketch and a tiny fetch limit the brackets must be narrowed, still exactly."""
-    monkeypatch.setattr(stats, "BRACKET_ACCURACY", 10)
-    monkeypatch.setattr(stats, "MAX_BRACKET_VALUES", 5)
+def test_exact_selection_takes_several_rounds(spark, monkeypatch):
+    """With a coarse sketch the pivots miss the rank at first, and the result is still exact."""
+    monkeypatch.setattr(stats, "PIVOT_ACCURACY", 10)
     df = _frame(spark, n=3000, seed=11)
     rows = df.collect()
     probs = (0.1, 0.5, 0.9)
@@ -67,6 +66,15 @@ def test_exact_selection_narrows_wide_brackets(spark, monkeypatch):
     assert got["x"] == [_discrete([r["x"] for r in rows], p) for p in probs]
 
 
+@pytest.mark.parametrize("accuracy", [10, 10_000])
+def test_exact_medians_with_heavy_ties(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(stats, "PIVOT_ACCURACY", accuracy)
+    zeros = "CASE WHEN id % 25 = 0 THEN id ELSE 0 END AS mostly_zero"
+    df = spark.range(300_000).selectExpr(zeros, "CASE WHEN id < 150000 THEN 1 ELSE 2 END AS two_values")
+    assert stats.exact_median_values(df, ["mostly_zero", "two_values"]) == {"mostly_zero": 0.0, "two_values": 1.5}
+    assert stats.exact_quantile_values(df, ["mostly_zero"], [0.0, 0.96, 1.0]) == {"mostly_zero": [0.0, 0.0, 299_975.0]}
+
+
 def test_approx_quantiles_meet_rank_bound(spark):
     df = _frame(spark, n=5000, seed=3)
     vals = _valid([r["x"] for r in df.collect()])

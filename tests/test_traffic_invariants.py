@@ -171,10 +171,9 @@ def test_feature_jobs_write_parquet(spark, sf0001):
     assert scaled and all(0.0 <= x <= 1.0 for r in scaled for x in r.features_scaled)
 
 
-def test_large_category_domains_are_ranked_on_executors(spark, monkeypatch):
+def test_categories_are_ranked_by_code_point(spark):
     from prepflow.operators import encoding
 
-    monkeypatch.setattr(encoding, "BROADCAST_CATEGORIES", 3)
     values = ["b", "a", "B", " a", "é", "z", "a", None, "m", "Z", "b"]
     df = spark.createDataFrame([(v,) for v in values], "road_type string")
     index, k = encoding.category_index(df, "road_type", "idx")
