@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.sources.readers import read_table
+from prepflow.workspace import materialize
 
 
 def boilerplate_lines(
@@ -49,6 +50,7 @@ def drop_boilerplate_lines(
         .agg(F.collect_list("line").alias("_boilerplate"))
         .withColumnRenamed("site", "_site")
     )
+    lists = materialize(lists, "line_dups")  # so that Spark knows its size and need not shuffle texts for a small one
     joined = pages.join(lists, pages[site_column].eqNullSafe(lists["_site"]), "left")
     whole = F.split(F.col(text_column), "\n")
     filled = F.filter(whole, lambda line: F.trim(line) != "")

@@ -145,6 +145,7 @@ def mix_to_weights(
     for n in names:
         known = known & F.col(f"p.{n}").eqNullSafe(F.col(f"c.{n}"))
     plan = plan.alias("p").join(cuts.alias("c"), known, "left").select(*[f"p.{n}" for n in names], "_epoch", "_cut_part", "_cut")
+    plan = materialize(plan, "mixing")  # so that Spark knows its size and need not shuffle texts for a small one
     matched = F.lit(True)
     for c, n in zip(levels, names):
         matched = matched & documents[c].eqNullSafe(plan[n])
