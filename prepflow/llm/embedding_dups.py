@@ -26,8 +26,9 @@ from prepflow.llm.components import block_tasks, by_task, connected_components,
 from prepflow.sources.readers import read_table
 from prepflow.workspace import materialize
 
-#: Vectors of a shard on average, and of a block when a shard holds more.
-SHARD_ROWS, BLOCK_ROWS = 1000, 1500
+#: Vectors at home in a shard on average, and rows of a block when a shard holds more.  With its
+#: guests, a shard of average size still fits one block.
+SHARD_ROWS, BLOCK_ROWS = 500, 2500
 
 #: Centres at most, in expectation; beyond that shards grow and are searched in blocks.
 CENTRES = 20_000
@@ -265,6 +266,7 @@ def near_duplicate_vectors(
         graph = by_task(block_tasks(dealt.select("id", "vector", "shard"), "shard", "id", BLOCK_ROWS))
         graph = graph.mapInArrow(_graph_rows, "id long, neighbours array<long>")
         united = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("neighbours"))).alias("neighbours"))
+        united = materialize(united, "embedding_dups")
         met = by_task(block_tasks(dealt.join(united, "id"), "shard", "id", BLOCK_ROWS, with_blocks=True))
         found = materialize(met.mapInArrow(_search_rows(threshold), "id long, links long, a long, b long"), "embedding_dups")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
