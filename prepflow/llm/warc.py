@@ -164,32 +164,34 @@ def _writer(folder: str, dictionary: bytes, archive_bytes: int, date: str) -> Ca
     return run
 
 
-def train_dictionary(payloads: DataFrame, samples: int = 400, sample_bytes: int = 8192, size: int = 32768) -> bytes:
-    """Train a compression dictionary on the starts of ``samples`` payloads, picked by a hash.
+def train_dictionary(payloads: DataFrame, column: str = "payload", samples: int = 400, sample_bytes: int = 8192, size: int = 32768) -> bytes:
+    """Train a compression dictionary on the starts of about ``samples`` payloads, picked at random.
 
     Returns no bytes when the payloads are too few or too short to learn from.
     """
-    rows = payloads.select(F.col("payload").substr(1, sample_bytes).alias("start")).where("length(start) > 0")
-    starts = [bytes(r.start) for r in rows.orderBy(F.xxhash64("start"), "start").limit(samples).collect()]
+    share = samples / max(1, payloads.count())
+    picked = payloads.where(F.rand(7) < share).select(F.col(column).cast("binary").substr(1, sample_bytes).alias("start"))
+    starts = [bytes(r.start) for r in picked.where("length(start) > 0").limit(2 * samples).collect()]
     try:
         return zstandard.train_dictionary(size, starts).as_bytes() if len(starts) >= 16 else b""
     except zstandard.ZstdError:
         return b""
 
 
-def write_archives(records: DataFrame, folder: str, date: str, archive_bytes: int = 256 << 20) -> None:
+def write_archives(records: DataFrame, folder: str, date: str, dictionary: bytes = b"", archive_bytes: int = 256 << 20) -> None:
     """Write ``records`` as WARC archives into the new folder ``folder``.
 
     ``records`` has ``record_id`` (a URI), ``target_uri``, ``payload`` (binary; NULL as empty) and
-    ``refers_to`` (the record that holds the same payload; NULL for a response).  Each task
-    writes its own archives and starts another one beyond ``archive_bytes``.  The table
+    ``refers_to`` (the record that holds the same payload; NULL for a response).  ``dictionary``
+    stands in front of every archive, unless it is empty.  Each task writes its own archives and
+    starts another one beyond ``archive_bytes``.  The table
     ``manifest`` beside them lists the archives of the tasks that succeeded; files that a lost
     task leaves are not in it.  No records give a manifest without rows.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     rows = records.select("record_id", "target_uri", "payload", "refers_to")
-    write = _writer(folder, train_dictionary(rows), archive_bytes, date)
+    write = _writer(folder, dictionary, archive_bytes, date)
     rows.mapInArrow(write, "archive string, records long, bytes long").write.parquet(f"{folder}/manifest")
 
 
@@ -252,9 +254,9 @@ def pages_to_records(pages: DataFrame, id_column: str, url_column: str, payload_
 
 def page_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and read the archives back: size, digest and kind of each page's record."""
-    archives = fresh_dir(spark, "warc")
-    records = pages_to_records(read_table(spark, folder, "pages"), "page_id", "url", "html")
-    write_archives(records, archives, date="2024-01-01T00:00:00Z")
+    archives, pages = fresh_dir(spark, "warc"), read_table(spark, folder, "pages")
+    records = pages_to_records(pages, "page_id", "url", "html")
+    write_archives(records, archives, "2024-01-01T00:00:00Z", train_dictionary(pages, "html"))
     number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return read_archives(spark, archives, payloads=False).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

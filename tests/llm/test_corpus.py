@@ -15,7 +15,9 @@ def test_archive_round_trip(spark, tmp_path):
     pages = [(i, f"http://a.example/{i}?q=é", f"<p>page {i % 60} " + "text " * (i % 7)) for i in range(90)]
     pages += [(90, None, None), (91, "http://b.example/", ""), (92, "x", "long " * 300_000)]
     records = warc.pages_to_records(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html")
-    warc.write_archives(records, f"{tmp_path}/a", "2024-01-01T00:00:00Z", archive_bytes=2000)
+    dictionary = warc.train_dictionary(records)
+    assert dictionary
+    warc.write_archives(records, f"{tmp_path}/a", "2024-01-01T00:00:00Z", dictionary, archive_bytes=2000)
     got = {r.record_id: r for r in warc.read_archives(spark, f"{tmp_path}/a").collect()}
     latest = {html or "": i for i, _, html in pages}
     assert len(got) == len(pages)
