@@ -19,10 +19,12 @@ from fractions import Fraction
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from prepflow.workspace import materialize
+
 # Approximate quantiles use a sketch this many times finer than the requested error, so a
 # value never sits on the edge of the promised rank bound.
 SKETCH_MARGIN = 2
@@ -324,3 +326,24 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     values = correlation_values(df, cols)
     rows = [(a, b, values[i][j]) for i, a in enumerate(cols) for j, b in enumerate(cols)]
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, corr double")
+
+
+# ---------------------------------------------------------------------------------------
+# Running totals
+# ---------------------------------------------------------------------------------------
+
+def running_sums(df: DataFrame, groups: Sequence[str], order: Column, cols: Sequence[str]) -> DataFrame:
+    """Add ``<column>_upto`` for each of ``cols``: its total over the group's rows so far in ``order``.
+
+    ``order`` must tell the rows of a group apart, and groups must not be NULL.  Rows are split
+    into ranges of group and order, totalled within each range, and raised by the totals of the
+    ranges before, so one group may hold most of the table without landing in one task.
+    """
+    ranged = materialize(df.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()), "running_sums")
+    sofar = Window.partitionBy("_range", *groups).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range", *groups).agg(*[F.sum(c).alias(f"_{c}") for c in cols])
+    totals = totals.withColumns({f"_{c}": F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)) for c in cols})
+    within = ranged.withColumns({f"{c}_upto": F.sum(c).over(sofar) for c in cols})
+    joined = within.join(totals, ["_range", *groups])
+    return joined.select(*df.columns, *[(F.col(f"{c}_upto") + F.col(f"_{c}")).alias(f"{c}_upto") for c in cols])

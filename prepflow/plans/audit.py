@@ -11,7 +11,7 @@ rule can be checked on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepflow.functions import audit as A
@@ -299,6 +299,43 @@ def audit_alert_actor_counts(spark: SparkSession, folder: str) -> DataFrame:
     return alert_actor_counts(annotated)
 
 
+def change_sessions(alerts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Group each person's alerts into sessions that end after ``gap_minutes`` without an alert.
+
+    Of redelivered messages only the first delivery counts; the event's time decides, not its
+    arrival.  Alerts of one person in the same slot of ``gap_minutes`` always share a session, so
+    they are summed per slot first, and ordering a person's slots stays small however many
+    alerts that person causes.
+    """
+    gap = 60 * gap_minutes
+    seconds = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
+    rows = alerts.select(
+        "messageId", F.when(F.col("messageId").isNull(), F.monotonically_increasing_id()).alias("_own"),
+        F.struct(
+            "batch_id", "pos", F.when(F.col("user_id") == "N/A", F.col("arn")).otherwise(F.col("user_id")).alias("actor"),
+            A.event_timestamp(F.col("event_time")).alias("time"), "event_name", "is_manual_change",
+        ).alias("alert"),
+    )
+    once = rows.groupBy("messageId", "_own").agg(F.min("alert").alias("alert")).select("alert.*")
+    slots = once.groupBy("actor", F.floor(seconds("time") / gap).alias("slot")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("alerts"),
+        F.count_if("is_manual_change").alias("manual_changes"), F.collect_set("event_name").alias("names"),
+    )
+    order = Window.partitionBy("actor").orderBy("slot")
+    slots = slots.withColumn("before", F.lag("last").over(order))
+    starts = F.coalesce((seconds("first") - seconds("before") > gap).cast("int"), F.lit(0))
+    return slots.withColumn("session", F.sum(starts).over(order)).groupBy("actor", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("alerts").alias("alerts"),
+        F.sum("manual_changes").alias("manual_changes"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("event_names"),
+    ).drop("session")
+
+
+def audit_change_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of alerts of each person, so that one digest can replace many messages."""
+    return change_sessions(_annotated(spark, folder).where(F.col("outcome") == "alert"))
+
+
 def audit_bad_records_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records set aside with the reason they failed."""
     return quarantine_from_records(_annotated(spark, folder))
@@ -478,6 +515,19 @@ ALERT_OUTBOX_PAYLOADS_SQL = (
     f"FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'"
 )
 
+# Bursts of alerts of each person with at most 30 minutes between them.
+AUDIT_CHANGE_SESSIONS_SQL = f"""
+WITH a AS (SELECT *, CASE WHEN user_id = 'N/A' THEN arn ELSE user_id END AS actor,
+                  row_number() OVER (PARTITION BY messageId ORDER BY batch_id, pos) AS copy
+           FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'),
+b AS (SELECT *, ts - lag(ts) OVER (PARTITION BY actor ORDER BY ts) > INTERVAL 30 MINUTE AS opens
+      FROM a WHERE copy = 1 OR messageId IS NULL),
+c AS (SELECT *, sum(coalesce(opens, FALSE)::INT) OVER (PARTITION BY actor ORDER BY ts) AS session FROM b)
+SELECT actor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS alerts,
+       count(*) FILTER (WHERE is_manual_change) AS manual_changes, list_sort(list(DISTINCT event_name)) AS event_names
+FROM c GROUP BY actor, session
+"""
+
 # Alerts and manual changes per user id, event name and UTC day.
 AUDIT_ALERT_ACTOR_COUNTS_SQL = f"""
 SELECT user_id, event_name, CAST(ts AS DATE) AS event_day, count(*) AS alerts,

@@ -34,11 +34,12 @@ from prepflow.operators.stats import (
     correlation_matrix,
     describe_columns,
     exact_median_values,
+    running_sums,
     valid_value,
 )
 from prepflow.sources.readers import read_table
 from prepflow.sources.sinks import write_csv, write_parquet
-from prepflow.workspace import fresh_dir
+from prepflow.workspace import fresh_dir, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -295,6 +296,61 @@ def endpoint_daily_accuracy(scores: DataFrame, transactions: DataFrame) -> DataF
     )
 
 
+def threshold_curve(scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Precision and recall of each model version if an alarm is raised from each probability on.
+
+    Same counting rules as :func:`endpoint_accuracy`, without NaN probabilities.  Recall is NULL
+    for a version without any fraud among its counted scores.
+    """
+    counted = counted_scores(scores, transactions).where(~F.isnan("probability") & F.col("model_version").isNotNull())
+    steps = counted.groupBy("model_version", F.col("probability").alias("threshold")).agg(
+        F.count("*").alias("flagged"), F.count_if(F.col("Class") == 1).alias("tp")
+    )
+    curve = running_sums(steps, ["model_version"], F.desc("threshold"), ["flagged", "tp"])
+    frauds = curve.groupBy("model_version").agg(F.max("tp_upto").alias("frauds"))
+    return curve.join(frauds, "model_version").select(
+        "model_version", "threshold", F.col("flagged_upto").alias("flagged"), F.col("tp_upto").alias("tp"),
+        (F.col("tp_upto") / F.col("flagged_upto")).alias("precision"),
+        F.try_divide("tp_upto", "frauds").alias("recall"),
+    )
+
+
+def feature_drift(scores: DataFrame, transactions: DataFrame, seed: int = 42) -> DataFrame:
+    """How far each month's scored transactions lie from the train part, feature by feature.
+
+    ``drift`` is the largest distance between the two cumulative distributions (0 to 1, the
+    Kolmogorov-Smirnov statistic), NULL when either side has no value.  A transaction counts
+    once a month however often it is scored.  The distance can only peak at a scored value or
+    just below one, so train values are never repeated for each month.
+    """
+    features = [*V_COLUMNS, "Amount"]
+    once = transactions.dropDuplicates(["id"])
+    train = keyed_split(once, "id", (0.8, 0.2), seed).where("split = 'train'")
+    calls = scores.where("scored_at IS NOT NULL").select("id", F.trunc("scored_at", "month").alias("score_month")).distinct()
+    known = F.col("value").isNotNull() & ~F.isnan("value")
+    long = lambda df, *keys: df.select(*keys, *features).unpivot(list(keys), features, "feature", "value")
+    scored = materialize(
+        long(calls.join(once, "id"), "score_month").withColumn("value", F.when(known, F.col("value")))
+        .groupBy("score_month", "feature", "value").agg(F.count("*").alias("scored")),
+        "feature_drift",
+    )
+    values = long(train, "id").where(known).select("feature", "value", F.lit(1).alias("train"))
+    marks = values.union(scored.where(known).select("feature", "value", F.lit(0)))
+    marks = running_sums(marks.groupBy("feature", "value").agg(F.sum("train").alias("train")), ["feature"], F.asc("value"), ["train"])
+    marks = materialize(marks, "feature_drift")
+    steps = running_sums(scored.where(known), ["score_month", "feature"], F.asc("value"), ["scored"])
+    sizes = scored.groupBy("score_month", "feature").agg(F.sum(F.when(known, F.col("scored")).otherwise(0)).alias("scored_values"))
+    sizes = sizes.join(marks.groupBy("feature").agg(F.sum("train").alias("train_values")), "feature", "left")
+    sizes = sizes.withColumn("train_values", F.coalesce("train_values", F.lit(0)))
+    # One row per feature and calendar month, so small enough to send to every task.
+    placed = steps.join(marks, ["feature", "value"]).join(F.broadcast(sizes), ["score_month", "feature"])
+    distance = lambda s, t: F.abs(F.try_divide(s, F.col("scored_values")) - F.try_divide(t, F.col("train_values")))
+    at = distance(F.col("scored_upto"), F.col("train_upto"))
+    below = distance(F.col("scored_upto") - F.col("scored"), F.col("train_upto") - F.col("train"))
+    drift = placed.groupBy("score_month", "feature").agg(F.max(F.greatest(at, below)).alias("drift"))
+    return sizes.join(drift, ["score_month", "feature"], "left").select("score_month", "feature", "scored_values", "train_values", "drift")
+
+
 def run_quality_gate(
     spark: SparkSession,
     scores: DataFrame,
@@ -454,6 +510,16 @@ def fraud_endpoint_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame
     return endpoint_daily_accuracy(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
 
 
+def fraud_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of each deployed model version at every possible alarm threshold."""
+    return threshold_curve(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
+
+
+def fraud_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the transactions scored each month have moved from the training data."""
+    return feature_drift(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
+
+
 def fraud_quality_gate(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """Which deployed versions pass the accuracy gate; passing versions are registered."""
     out = fresh_dir(spark, "fraud_quality_gate")
@@ -609,3 +675,33 @@ SELECT model_version, CAST(scored_at AS DATE) AS score_day, count(*) AS scored,
        (count(*) FILTER (WHERE pred = Class))::DOUBLE / count(*) AS accuracy
 FROM ({_COUNTED_SQL}) GROUP BY model_version, CAST(scored_at AS DATE)
 """
+
+# Precision and recall of each version at every distinct probability.
+FRAUD_THRESHOLD_CURVE_SQL = f"""
+WITH s AS (SELECT model_version, probability AS threshold, count(*) AS n, count(*) FILTER (WHERE Class = 1) AS p
+           FROM ({_COUNTED_SQL}) WHERE NOT isnan(probability) GROUP BY ALL),
+r AS (SELECT model_version, threshold,
+             sum(n) OVER w AS flagged, sum(p) OVER w AS tp, sum(p) OVER (PARTITION BY model_version) AS frauds
+      FROM s WINDOW w AS (PARTITION BY model_version ORDER BY threshold DESC))
+SELECT model_version, threshold, CAST(flagged AS BIGINT) AS flagged, CAST(tp AS BIGINT) AS tp,
+       tp / flagged AS precision, tp / nullif(frauds, 0) AS recall
+FROM r
+"""
+
+# Largest distance between the distributions of scored and train values, per month and feature.
+FRAUD_FEATURE_DRIFT_SQL = f"""
+WITH tx AS (SELECT DISTINCT ON (id) * FROM card_transactions),
+calls AS (SELECT DISTINCT id, CAST(date_trunc('month', scored_at) AS DATE) AS score_month FROM fraud_scores),
+s AS (SELECT score_month, feature, v FROM (SELECT score_month, {', '.join(_DOUBLE_COLUMNS)} FROM calls JOIN tx USING (id))
+      UNPIVOT INCLUDE NULLS (v FOR feature IN ({', '.join(_DOUBLE_COLUMNS)}))),
+t AS (UNPIVOT (SELECT {', '.join(_DOUBLE_COLUMNS)} FROM tx WHERE {_bucket_sql()} < 80)
+      ON {', '.join(_DOUBLE_COLUMNS)} INTO NAME feature VALUE v),
+m AS (SELECT DISTINCT score_month, feature FROM s),
+points AS (SELECT score_month, feature, v, 1 AS a, 0 AS b FROM s WHERE v IS NOT NULL AND NOT isnan(v)
+           UNION ALL SELECT score_month, feature, v, 0, 1 FROM t JOIN m USING (feature) WHERE NOT isnan(v)),
+r AS (SELECT score_month, feature, sum(a) OVER w AS fa, sum(b) OVER w AS fb, sum(a) OVER g AS na, sum(b) OVER g AS nb
+      FROM points WINDOW w AS (PARTITION BY score_month, feature ORDER BY v), g AS (PARTITION BY score_month, feature))
+SELECT m.score_month, m.feature, CAST(coalesce(max(na), 0) AS BIGINT) AS scored_values,
+       CAST(coalesce(max(nb), 0) AS BIGINT) AS train_values, max(abs(fa / nullif(na, 0) - fb / nullif(nb, 0))) AS drift
+FROM m LEFT JOIN r USING (score_month, feature) GROUP BY ALL
+"""

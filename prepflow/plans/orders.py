@@ -9,11 +9,11 @@ execution can still split a skewed partition.  No single key lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepflow.operators.relational import rows_to_json, skew_split_join
-from prepflow.sources.readers import read_catalog_table, register_catalog_tables
+from prepflow.sources.readers import read_catalog_table, read_table, register_catalog_tables
 from prepflow.sources.sinks import publish_to_topic
 from prepflow.workspace import fresh_dir
 
@@ -54,6 +54,29 @@ def unmatched_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, orders and revenue per month of first order and month since then.
+
+    Orders without a date or a known customer are left out, and copies of an order count once.
+    Orders are summed per customer and month before anything is joined, so a customer with many
+    orders is a few rows from there on.
+    """
+    dated = orders.where("OrderDate IS NOT NULL AND CustomerID IS NOT NULL").dropDuplicates(["SalesOrderID"])
+    monthly = dated.groupBy("CustomerID", F.trunc("OrderDate", "month").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum(F.coalesce("TotalDue", F.lit(0))).alias("total_due")
+    )
+    known = monthly.join(customers.select("CustomerID").distinct(), "CustomerID", "left_semi")
+    first = F.min("month").over(Window.partitionBy("CustomerID"))
+    placed = known.withColumn("cohort_month", first)
+    later = lambda part: part("month") - part("cohort_month")
+    cells = placed.groupBy("cohort_month", (12 * later(F.year) + later(F.month)).alias("months_later")).agg(
+        F.count("*").alias("customers"), F.sum("orders").alias("orders"),
+        F.sum("total_due").cast("decimal(28,2)").alias("total_due"),
+    )
+    started = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("retention", F.col("customers") / started)
+
+
 def run_customer_orders_feed(
     spark: SparkSession,
     sink_format: str = "kafka",
@@ -92,6 +115,11 @@ def customer_orders_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched_orders(spark.table("customers"), spark.table("sales_orders"))
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month order again in later months, and for how much."""
+    return cohort_retention(read_table(spark, folder, "customers"), read_table(spark, folder, "sales_orders"))
+
+
 # ---------------------------------------------------------------------------------------
 # DuckDB SQL (over the input tables as views) stating what the queries return, for the tests.
 # ---------------------------------------------------------------------------------------
@@ -117,3 +145,18 @@ FROM sales_orders o
 WHERE o.CustomerID IS NULL
    OR o.CustomerID NOT IN (SELECT CustomerID FROM customers WHERE CustomerID IS NOT NULL)
 """
+
+# Customers, orders and revenue per starting month and month since then.
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (SalesOrderID) * FROM sales_orders
+  WHERE OrderDate IS NOT NULL AND CustomerID IN (SELECT CustomerID FROM customers WHERE CustomerID IS NOT NULL)),
+c AS (SELECT CustomerID, date_trunc('month', min(OrderDate)) AS cohort_month FROM o GROUP BY ALL),
+p AS (SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, o.OrderDate) AS INTEGER) AS months_later, o.*
+      FROM o JOIN c USING (CustomerID)),
+n AS (SELECT cohort_month, count(*) AS n FROM c GROUP BY ALL)
+SELECT CAST(p.cohort_month AS DATE) AS cohort_month, months_later, count(DISTINCT CustomerID) AS customers,
+       count(*) AS orders, CAST(sum(coalesce(TotalDue, 0)) AS DECIMAL(28,2)) AS total_due,
+       count(DISTINCT CustomerID) / any_value(n.n) AS retention
+FROM p JOIN n USING (cohort_month) GROUP BY p.cohort_month, months_later
+"""

@@ -173,6 +173,26 @@ def traffic_log_features(spark: SparkSession, folder: str) -> DataFrame:
     return _log_features(spark, folder)
 
 
+def road_profile(typed: DataFrame) -> DataFrame:
+    """Readings and median volume and speed of each road type, weekday and hour.
+
+    Road types are compared without case and outer spaces, and equal readings count once.  The
+    medians are exact: each task counts the distinct volumes and speeds of a group, which are
+    whole vehicles and tenths, so a busy road type sends counts and not its readings.
+    """
+    named = typed.withColumn("road_type", F.lower(F.trim("road_type")))
+    rows = with_calendar(dedupe_readings(named)).where("timestamp IS NOT NULL AND road_type IS NOT NULL")
+    speed = F.when(~F.isnan("speed"), F.col("speed").cast("double"))
+    return rows.groupBy("road_type", "day_of_week", "hour").agg(
+        F.count("*").alias("readings"), F.median("traffic_volume").alias("median_volume"), F.median(speed).alias("median_speed"),
+    )
+
+
+def traffic_road_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical volume and speed of each road type by weekday and hour."""
+    return road_profile(_typed(spark, folder))
+
+
 def traffic_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Which calendar-feature columns hold a single value (or only NULLs)."""
     cal = _calendar(spark, folder)
@@ -345,6 +365,16 @@ SELECT timestamp, traffic_volume, speed, road_type,
 FROM ({TRAFFIC_DEDUPE_SQL})
 """
 
+# Typical volume and speed of each road type by weekday and hour.
+TRAFFIC_ROAD_PROFILE_SQL = f"""
+SELECT road_type, CAST(dayofweek(timestamp) + 1 AS INTEGER) AS day_of_week, CAST(hour(timestamp) AS INTEGER) AS hour,
+       count(*) AS readings, median(CAST(traffic_volume AS DOUBLE)) AS median_volume,
+       median(CAST(speed AS DOUBLE)) FILTER (WHERE NOT isnan(speed)) AS median_speed
+FROM (SELECT DISTINCT timestamp, traffic_volume, speed, lower(trim(road_type, ' ')) AS road_type FROM ({TRAFFIC_TYPED_READINGS_SQL}))
+WHERE timestamp IS NOT NULL AND road_type IS NOT NULL
+GROUP BY ALL
+"""
+
 # Log features and the speed by rush-hour interaction.
 TRAFFIC_LOG_FEATURES_SQL = f"""
 SELECT timestamp, traffic_volume, speed, road_type, hour, rush_hour,

@@ -26,6 +26,7 @@ CASES = [
     ("audit_bad_records_quarantine", audit.AUDIT_BAD_RECORDS_QUARANTINE_SQL, ()),
     ("alert_outbox_payloads", audit.ALERT_OUTBOX_PAYLOADS_SQL, (3,)),
     ("audit_alert_actor_counts", audit.AUDIT_ALERT_ACTOR_COUNTS_SQL, ()),
+    ("audit_change_sessions", audit.AUDIT_CHANGE_SESSIONS_SQL, ()),
 ]
 
 

@@ -21,6 +21,8 @@ CASES = [
     ("fraud_endpoint_rmse", fraud.FRAUD_ENDPOINT_RMSE_SQL),
     ("fraud_quality_gate", fraud.FRAUD_QUALITY_GATE_SQL),
     ("fraud_endpoint_daily_accuracy", fraud.FRAUD_ENDPOINT_DAILY_ACCURACY_SQL),
+    ("fraud_threshold_curve", fraud.FRAUD_THRESHOLD_CURVE_SQL),
+    ("fraud_feature_drift", fraud.FRAUD_FEATURE_DRIFT_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ import datetime
 import json
 from decimal import Decimal
 
+import pytest
 from conftest import assert_same
 
 from prepflow.operators.relational import hot_keys, skew_split_join
@@ -20,6 +21,12 @@ def test_unmatched_matches_duckdb_sql(spark, sf001):
     assert_same(orders.customer_orders_unmatched(spark, sf001), sf001, orders.CUSTOMER_ORDERS_UNMATCHED_SQL)
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_retention_matches_duckdb_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(orders.customer_cohort_retention(spark, folder), folder, orders.CUSTOMER_COHORT_RETENTION_SQL)
+
+
 def test_feed_and_unmatched_cover_orders(spark, odd):
     """Every order is either matched (once per matching customer row) or listed as unmatched."""
     orders.register_catalog_tables(spark, odd, ["customers", "sales_orders"])

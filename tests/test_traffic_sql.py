@@ -12,6 +12,7 @@ CASES = [
     ("traffic_dedupe", traffic.TRAFFIC_DEDUPE_SQL),
     ("traffic_calendar_features", traffic.TRAFFIC_CALENDAR_FEATURES_SQL),
     ("traffic_log_features", traffic.TRAFFIC_LOG_FEATURES_SQL),
+    ("traffic_road_profile", traffic.TRAFFIC_ROAD_PROFILE_SQL),
     ("traffic_constant_columns", traffic.TRAFFIC_CONSTANT_COLUMNS_SQL),
     ("traffic_describe_columns", traffic.TRAFFIC_DESCRIBE_COLUMNS_SQL),
     ("traffic_distinct_counts", traffic.TRAFFIC_DISTINCT_COUNTS_SQL),
