@@ -15,15 +15,16 @@ def boilerplate_lines(
     """Lines on more than ``ratio`` of a site's pages, and on ``least_pages`` pages or more.
 
     Returns ``site``, ``line`` (a 64-bit hash of the trimmed line), ``pages`` and ``site_pages``.
-    A line counts once per page, and every row is a page, so repeated rows count again.  Pages
-    without a site form one site of their own; NULL texts count as pages without lines.  The
-    counts are summed on each task first, so one site may hold most of the pages.
+    A line counts once per page, and copies of a text on one site are one page: a text is not
+    boilerplate because it was copied often.  Pages without a site form one site of their own;
+    NULL texts count as one page without lines.  Copies are merged and counts are summed on each
+    task first, so one site or one text may hold most of the rows.
     """
-    rows = pages.select(F.col(site_column).alias("site"), F.col(text_column).alias("text"))
-    totals = rows.groupBy("site").agg(F.count("*").alias("site_pages"))
-    lines = rows.select("site", F.explode(F.expr(
-        "array_distinct(transform(filter(split(text, '\\n'), l -> trim(l) <> ''), l -> xxhash64(trim(l))))"
-    )).alias("line"))
+    rows = pages.select(F.col(site_column).alias("site"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("page"))
+    totals = rows.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
+    hashes = F.expr("array_distinct(transform(filter(split(text, '\\n'), l -> trim(l) <> ''), l -> xxhash64(trim(l))))")
+    distinct = rows.select("site", "page", hashes.alias("lines")).groupBy("site", "page").agg(F.first("lines").alias("lines"))
+    lines = distinct.select("site", F.explode("lines").alias("line"))
     counts = lines.groupBy("site", "line").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
     return (
         counts.alias("c")

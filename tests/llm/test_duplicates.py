@@ -118,3 +118,10 @@ def test_boilerplate_lines(spark):
     got = {r.doc_id: r for r in drop_boilerplate_lines(docs, ratio=0.5).collect()}
     assert len(got) == 13 and got[3].text == "own 3\n" and (got[3].n_lines, got[3].n_removed) == (3, 2)
     assert got[10].text == "Menu\nown" and got[11].text is None and got[12].text == ""
+
+
+def test_a_text_copied_often_is_not_boilerplate(spark):
+    rows = [(i, "Menu\nfirst line\nsecond line", "a") for i in range(30)] + [(30 + i, f"Menu\nown {i}", "a") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in drop_boilerplate_lines(docs, ratio=0.2).collect()}
+    assert got == {i: "first line\nsecond line" if i < 30 else f"own {i - 30}" for i in range(35)}
