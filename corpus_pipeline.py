@@ -17,10 +17,14 @@ from prepflow.workspace import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a known language; fill in missing languages."""
+    """Drop documents without any letter; fill in missing languages.
+
+    They are learned from the documents that have one, and stay NULL when none has.
+    """
     model = language.train_language_model(docs, "text", "lang")
-    known = language.predict_languages(docs, "text", model).where(F.col("lang_pred") != language.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    written = language.predict_languages(docs.where(F.col("text").rlike(r"\p{L}")), "text", model)
+    predicted = F.nullif("lang_pred", F.lit(language.UNDETERMINED))
+    return written.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
