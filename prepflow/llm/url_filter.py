@@ -98,13 +98,13 @@ class UrlClassifier:
         return VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(rows).drop(*FEATURES, "_suffix")
 
     def fit(self, labelled: DataFrame, training_urls: int = TRAINING_URLS) -> UrlClassifier:
-        """Learn from about ``training_urls`` of the labelled URLs, picked by a hash of the URL."""
+        """Learn suffix rates from all labelled URLs, and trees from about ``training_urls`` of them.
+
+        These are picked by a hash of the URL.  If they all have one label although others exist,
+        no tree can be learned and every URL gets the share of unwanted ones.
+        """
         rows = labelled.select(F.col(self.url_column), F.col(self.label_column).cast("double").alias("_label")).dropna()
         rows = materialize(rows, "url_filter")
-        n = rows.count()
-        if n > training_urls:
-            rows = rows.where(F.pmod(F.xxhash64(self.url_column), F.lit(1_000_000)) < F.lit(1_000_000.0 * training_urls / n))
-        rows = materialize(rows, "url_filter")
         n, ones = rows.agg(F.count("*"), F.sum("_label")).first()
         self.base_rate = (ones or 0.0) / max(n, 1)
         suffix = host_suffix(url_host(F.col(self.url_column)))
@@ -115,10 +115,12 @@ class UrlClassifier:
             ),
             "url_filter",
         )
-        self.constant = 1.0 if n and ones == n else 0.0
-        if not ones or ones == n:
-            return self
+        self.constant = self.base_rate
+        if n > training_urls:
+            rows = rows.where(F.pmod(F.xxhash64(self.url_column), F.lit(1_000_000)) < F.lit(1_000_000.0 * training_urls / n))
         training = materialize(self._features(rows), "url_filter").cache()
+        if training.select("_label").distinct().count() < 2:
+            return self
         trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=self.trees, maxDepth=self.depth, seed=self.seed)
         self.model = trees.fit(training)
         training.unpersist()

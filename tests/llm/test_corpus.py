@@ -75,6 +75,13 @@ def test_url_rules_and_held_out_urls(spark):
     assert model.predict(held_out).where((F.col("unwanted") >= 0.5).cast("int") == F.col("label")).count() >= 95
 
 
+def test_suffix_rates_come_from_all_labelled_urls(spark):
+    rows = [(f"http://a{i}.shop{i % 500}.example/{i}", i % 500 % 2) for i in range(5000)]
+    model = url_filter.UrlClassifier(trees=2).fit(spark.createDataFrame(rows, "url string, label int"), training_urls=200)
+    rates = {r["_suffix"]: r.suffix_rate for r in model.suffixes.collect()}
+    assert rates == {f"shop{i}.example": pytest.approx((10 * (i % 2) + 5) / 20) for i in range(500)}
+
+
 def test_benchmark_leaks(spark):
     question, answer = "Which of the seven old bridges over the river was closed first", "the northern stone bridge near the mill"
     items = spark.createDataFrame([(1, question, answer), (2, "a question that nobody copied into any text", None), (None, "x", "y")], "item_id long, question string, answer string")
