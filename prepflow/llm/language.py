@@ -132,17 +132,31 @@ class LanguageModel:
         return self.languages[best], float(share[best] / share.sum())
 
 
+def equal_share(sizes: list[int], total: int) -> float:
+    """The most that each group may give so that all give ``total`` together, small groups all they have."""
+    left = float(total)
+    for i, size in enumerate(sorted(sizes)):
+        share = left / (len(sizes) - i)
+        if size > share:
+            return share
+        left -= size
+    return float(max(sizes, default=0))
+
+
 def train_language_model(labelled: DataFrame, text_column: str, lang_column: str, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Count words and n-grams per language in about ``documents`` rows, picked by a hash of the text.
 
-    Rows without a language are left out.  The model holds at most ``WORDS`` words and, for each
+    Each language gives an equal share of them, or all its rows when it has fewer, so that rare
+    languages are learned beside very common ones.  Rows without a language are left out.  The model holds at most ``WORDS`` words and, for each
     length, ``GRAMS`` n-grams of a language, each seen more than once.
     """
     rows = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     rows = rows.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
-    n = rows.count()
-    if n > documents:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(1_000_000.0 * documents / n))
+    sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("rows")), "language")
+    counts = [r.rows for r in sizes.select("rows").collect()]
+    if sum(counts) > documents:
+        wanted = F.lit(1_000_000.0 * equal_share(counts, documents)) / F.col("rows")
+        rows = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted).select("lang", "text")
     words = rows.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
     words = materialize(words, "language")
     grams = words.mapInArrow(_count_grams, "lang string, size int, gram string, n long").groupBy("lang", "size", "gram")

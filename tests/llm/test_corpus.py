@@ -52,6 +52,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf001):
     assert [r.lang_pred for r in language.predict_languages(odd.coalesce(1), "text", model).collect()] == ["und", "und", "und", "en"]
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    common = [(f"the house number {i} is the best house", "en") for i in range(5000)]
+    rare = [(f"das haus nummer {i} ist das beste haus", "de") for i in range(20)]
+    model = language.train_language_model(spark.createDataFrame(common + rare, "text string, lang string"), "text", "lang", documents=100)
+    assert model.languages == ["de", "en"] and model.predict("das beste haus")[0] == "de"
+    assert language.equal_share([5000, 20, 5000], 100) == 40 and language.equal_share([3, 4], 100) == 4
+
+
 def test_licences():
     bsd = "\n".join(f"{w}:" if w.endswith("met") else f"{w}." for n in ("bsd-grant", "bsd-source", "bsd-binary") for w in licences.SENTENCES[n])
     assert licences.find_licences(f"Code\n{bsd}\nmore") == ["BSD-2-Clause"]
