@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,25 +56,66 @@ def overlap(wanted: np.ndarray, words: np.ndarray, run: int = 5) -> float:
     return float(np.isin(_runs(wanted, run), _runs(words, run)).mean()) if run else 1.0
 
 
+def item_parts(questions: list[np.ndarray], answers: list[np.ndarray]) -> tuple[list[np.ndarray], list[int]]:
+    """The words of all item parts, and the item that each part belongs to."""
+    parts, item_of_part = [], []
+    for i, both in enumerate(zip(questions, answers)):
+        words = np.concatenate(both)
+        n = -(-len(words) // PART_WORDS)
+        parts += np.array_split(words, n) if n else []
+        item_of_part += [i] * n
+    return parts, item_of_part
+
+
+def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts, _ = item_parts(*(_split_words(batch.column(c).to_pylist()) for c in ("question", "answer")))
+        if parts:
+            terms, spread = np.unique(np.concatenate([np.unique(p) for p in parts]), return_counts=True)
+            yield pa.record_batch([pa.array(terms.view(np.int64)), pa.array(spread), pa.array(np.zeros_like(spread))], ["term", "parts", "words"])
+            yield pa.record_batch([pa.array([None], pa.int64()), pa.array([len(parts)]), pa.array([sum(map(len, parts))])], ["term", "parts", "words"])
+
+
+class PartStatistics:
+    """How many parts all items have, their mean length, and how many parts hold each word."""
+
+    def __init__(self, items: DataFrame):
+        counts = items.mapInArrow(_part_counts, "term long, parts long, words long").groupBy("term")
+        table = counts.agg(F.sum("parts").alias("parts"), F.sum("words").alias("words")).toArrow()
+        whole = table.filter(pc.is_null(table["term"]))
+        self.parts = sum(whole["parts"].to_pylist())
+        self.mean_length = sum(whole["words"].to_pylist()) / max(1, self.parts)
+        words = table.filter(pc.is_valid(table["term"]))
+        terms = words["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        self.terms, self.holding = terms[order], words["parts"].to_numpy()[order]
+
+    def spread(self, terms: np.ndarray) -> np.ndarray:
+        """How many parts hold each of these words, all of which occur in the items."""
+        return self.holding[np.searchsorted(self.terms, terms)]
+
+
 class ItemIndex:
-    """Inverted index of test items with the highest impact of each word per block of item parts."""
+    """Inverted index of test items with the highest impact of each word per block of item parts.
+
+    An index of some of the items takes the ``statistics`` of all, so that scores do not depend
+    on which items are indexed together.
+    """
 
-    def __init__(self, ids: list[int], questions: list[str | None], answers: list[str | None]):
+    def __init__(self, ids: list[int], questions: list[str | None], answers: list[str | None], statistics: PartStatistics | None = None):
         self.ids, self.questions, self.answers = ids, _split_words(questions), _split_words(answers)
-        parts, self.item_of_part = [], []
-        for i, both in enumerate(zip(self.questions, self.answers)):
-            words = np.concatenate(both)
-            n = -(-len(words) // PART_WORDS)
-            parts += np.array_split(words, n) if n else []
-            self.item_of_part += [i] * n
+        parts, self.item_of_part = item_parts(self.questions, self.answers)
         counted = [np.unique(p, return_counts=True) for p in parts]
         all_terms = np.concatenate([t for t, _ in counted]) if parts else np.zeros(0, np.uint64)
         self.terms, place, spread = np.unique(all_terms, return_inverse=True, return_counts=True)
         part = np.repeat(np.arange(len(parts)), [len(t) for t, _ in counted])
         times = np.concatenate([n for _, n in counted]) if parts else np.zeros(0)
         lengths = np.array([len(p) for p in parts], float)
-        rarity = np.log1p((len(parts) - spread + 0.5) / (spread + 0.5))
-        impact = rarity[place] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[part] / max(1.0, lengths.mean() if parts else 1.0)))
+        count, mean_length = len(parts), lengths.mean() if parts else 1.0
+        if statistics:
+            count, mean_length, spread = statistics.parts, statistics.mean_length, statistics.spread(self.terms)
+        rarity = np.log1p((count - spread + 0.5) / (spread + 0.5))
+        impact = rarity[place] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[part] / max(1.0, mean_length)))
         if parts:
             impact /= np.bincount(part, impact)[part]
         order = np.lexsort((part, place))
@@ -130,13 +172,14 @@ def mark_leaks(
     found = documents.withColumn("leaks", F.lit(None).cast(LEAK_TYPE))
     numbered = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "question", "answer")
     passes = max(1, -(-numbered.count() // ITEMS_PER_PASS))
+    statistics = PartStatistics(numbered) if passes > 1 else None
     schema = found.schema
     for field in schema:
         field.nullable = True
     place, last = found.columns.index(text_column), len(schema) - 1
     for turn in range(passes):
         rows = numbered.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).collect()
-        index = ItemIndex([r.item_id for r in rows], [r.question for r in rows], [r.answer for r in rows])
+        index = ItemIndex([r.item_id for r in rows], [r.question for r in rows], [r.answer for r in rows], statistics)
         if len(index.terms):
             shared = documents.sparkSession.sparkContext.broadcast(index)
             found = found.mapInArrow(_marker(shared, place, last, threshold, question_overlap, answer_overlap), schema)

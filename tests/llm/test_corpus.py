@@ -90,6 +90,20 @@ def test_suffix_rates_come_from_all_labelled_urls(spark):
     assert rates == {f"shop{i}.example": pytest.approx((10 * (i % 2) + 5) / 20) for i in range(500)}
 
 
+def test_leak_scores_do_not_depend_on_passes(spark, monkeypatch):
+    words = [f"word{i % 17 * i % 40}" for i in range(900)]
+    items = [(i, " ".join(words[i * 20 : i * 20 + 12 + i % 9]), " ".join(words[i * 20 + 21 : i * 20 + 26])) for i in range(40)]
+    items = spark.createDataFrame(items, "item_id long, question string, answer string")
+    docs = spark.createDataFrame([(i, " ".join(words[i * 45 : i * 45 + 70])) for i in range(18)], "doc_id long, text string")
+
+    def scores():
+        return {(r.doc_id, x.item_id): x.score for r in decontamination.mark_leaks(docs, items).collect() for x in r.leaks}
+
+    whole = scores()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 7)
+    assert len(whole) > 10 and scores() == pytest.approx(whole)
+
+
 def test_benchmark_leaks(spark):
     question, answer = "Which of the seven old bridges over the river was closed first", "the northern stone bridge near the mill"
     items = spark.createDataFrame([(1, question, answer), (2, "a question that nobody copied into any text", None), (None, "x", "y")], "item_id long, question string, answer string")
