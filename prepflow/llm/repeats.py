@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.llm.components import block_tasks, by_task, whole_groups
@@ -182,24 +182,17 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
     rows = rows.withColumn("key", F.xxhash64("id", "text"))
     anchors = rows.select("key", "text").mapInArrow(_anchor_rows, "key long, at long, gram long, context long")
-    group = Window.partitionBy("gram")
-    order = group.orderBy("context", "key", "at")
-    before, after = F.lag(F.struct("context", "key", "at")).over(order), F.lead("context").over(order)
-    anchors = materialize(
-        anchors.withColumn("before", before)
-        .withColumn("after", after)
-        .withColumn("several", F.min("context").over(group) != F.max("context").over(group))
-        .where("before IS NOT NULL OR after IS NOT NULL OR several")
-        .withColumn("again", F.coalesce(F.col("before.context") == F.col("context"), F.lit(False)))
-        .withColumn("same", F.coalesce((F.col("before.key") == F.col("key")) & (F.col("before.at") == F.col("at")), F.lit(False)))
-        .withColumn("followed", F.coalesce(F.col("after") == F.col("context"), F.lit(False)))
-        .select("key", "at", "gram", "several", "again", "same", "followed"),
-        "repeats",
-    )
-    settled = anchors.where("again AND NOT same" if keep_first else "again OR followed").select(
-        "key", (F.col("at") - BEFORE).alias("begin"), (F.col("at") + LENGTH).alias("end")
-    )
-    met = block_tasks(anchors.where("several AND NOT again").select("key", "at", "gram"), "gram", "at", BLOCK_ROWS)
+    grams = anchors.groupBy("gram").agg(F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high"))
+    grams = materialize(grams.where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("several")), "repeats")
+    anchors = materialize(anchors.join(grams, "gram"), "repeats")
+    groups = anchors.groupBy("gram", "several", "context").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
+    groups = materialize(groups, "repeats")
+    settled = anchors.join(groups.where("n > 1").select("gram", "context", "first"), ["gram", "context"])
+    if keep_first:
+        settled = settled.where(F.struct("key", "at") != F.col("first"))
+    settled = settled.select("key", (F.col("at") - BEFORE).alias("begin"), (F.col("at") + LENGTH).alias("end"))
+    distinct = groups.where("several").select("first.key", "first.at", "gram", F.xxhash64("first").alias("place"))
+    met = block_tasks(distinct, "gram", "place", BLOCK_ROWS)
     wanted = met.groupBy("key").agg(F.collect_list(F.struct(F.col("at").cast("int").alias("at"), "task")).alias("anchors"))
     contexts = rows.select("key", "text").join(wanted, "key").mapInArrow(
         _context_rows, "task long, key long, at long, end long, bytes binary"

@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 
+from prepflow.llm import components, embedding_dups, repeats
 from prepflow.llm.components import connected_components
 from prepflow.llm.embedding_dups import near_duplicate_vectors
 from prepflow.llm.line_dups import drop_boilerplate_lines
@@ -125,3 +126,21 @@ def test_a_text_copied_often_is_not_boilerplate(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in drop_boilerplate_lines(docs, ratio=0.2).collect()}
     assert got == {i: "first line\nsecond line" if i < 30 else f"own {i - 30}" for i in range(35)}
+
+
+def test_a_common_header_is_dealt_to_many_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    header = "".join(rng.choices("abcdefgh ", k=300))
+    docs = spark.createDataFrame([(i, header + "".join(rng.choices("abcdefgh ", k=300))) for i in range(200)], "doc_id long, text string")
+    largest = []
+
+    def by_task(rows):
+        largest.append(rows.groupBy("task").count().agg({"count": "max"}).first()[0])
+        return components.by_task(rows)
+
+    monkeypatch.setattr(repeats, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(repeats, "by_task", by_task)
+    assert all(300 <= r.n_bytes - len(r.kept) < 310 for r in remove_repeats(docs, keep_first=False).collect())
+    assert largest[0] < 100
+
+
