@@ -8,9 +8,10 @@
    united.
 4. Each vector searches its home shard over the united lists: greedily from the medoid, then
    from every vector in range to all of its neighbours.  What is found is verified by the
-   cosine in double precision.
-5. For a fixed number of vectors the links are counted by brute force.  If too few were found,
-   everything is repeated with twice the overlap.
+   cosine in double precision.  A link to a guest whose own home the vector does not visit
+   counts for the guest too.
+5. Links are counted by brute force for one block of vectors after another, until there are
+   enough to judge.  If too few were found, everything is repeated with twice the overlap.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,9 @@ CANDIDATES, NEIGHBOURS, PRUNING = 48, 24, 1.2
 #: this much below the threshold.
 BEAM, MARGIN = 6, 0.03
 
-#: Vectors audited by brute force, and the share of their links that must have been found.
-AUDITED, RECALL = 200, 0.99
+#: Vectors audited by brute force at first and at once at most, links that end the audit, and the
+#: share of them that must have been found.
+AUDITED, AUDITED_AT_ONCE, AUDITED_LINKS, RECALL = 200, 2000, 1000, 0.99
 
 
 def _plain_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,22 +166,30 @@ def _search_rows(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     place = order[np.minimum(np.searchsorted(c["id"], x, sorter=order), end - start - 1)]
                     lists.append(place[c["id"][place] == np.array(x, np.int64)])
                 found = range_search(units @ units.T, lists, queries, threshold)
+                found[:, queries] |= found[:, queries].T
                 found[np.arange(len(queries)), queries] = True
-                least = np.where(found, c["id"], np.iinfo(np.int64).max).min(axis=1)
+                centres = pc.list_flatten(table.column("centres").slice(start, end - start)).to_numpy().reshape(end - start, -1)
+                searches = np.zeros(found.shape, bool)
+                for visited in centres[queries].T:
+                    searches |= visited[:, None] == centres[:, 0]
                 own, partner, blocks = (c[k][queries] for k in ("block", "partner", "blocks"))
                 counted = found & ((c["block"] != own[:, None]) | (partner == (own + 1) % blocks)[:, None])
                 counted[np.arange(len(queries)), queries] = False
-                local = c["id"].copy()
+                local, highest = c["id"].copy(), np.iinfo(np.int64).max
                 while True:
                     lower = local.copy()
-                    lower[queries] = np.where(found, local, np.iinfo(np.int64).max).min(axis=1)
+                    lower[queries] = np.where(found, local, highest).min(axis=1)
+                    lower = np.minimum(lower, np.where(found, lower[queries][:, None], highest).min(axis=0))
                     if (lower == local).all():
                         break
                     local = lower
-                links = counted @ c["copies"]
-                yield pa.record_batch(
-                    [pa.array(c["id"][queries]), pa.array(links), pa.array(least), pa.array(local[queries])], ["id", "links", "a", "b"]
-                )
+                given = counted & ~searches
+                links, partners = c["copies"][queries] @ given, given.sum(axis=0)
+                links[queries] += counted @ c["copies"]
+                partners[queries] += counted.sum(axis=1)
+                met = found.any(axis=0)
+                columns_out = [pa.array(x[met]) for x in (c["id"], links, partners, local)]
+                yield pa.record_batch(columns_out, ["id", "links", "partners", "least"])
 
     return run
 
@@ -192,7 +203,7 @@ def _shards(classes: DataFrame, centres: dict[tuple, tuple[np.ndarray, np.ndarra
             groups: dict[tuple, list[int]] = {}
             for i, (label, vector) in enumerate(zip(labels, vectors)):
                 groups.setdefault((label, len(vector)), []).append(i)
-            row, shard, home = [], [], []
+            row, shard, home, visited = [], [], [], []
             for key, rows in groups.items():
                 names, units = shared.value.get(key, (np.array([-1]), None))
                 count = min(overlap, len(names))
@@ -201,37 +212,55 @@ def _shards(classes: DataFrame, centres: dict[tuple, tuple[np.ndarray, np.ndarra
                 row.append(np.repeat(rows, count))
                 shard.append(names[nearest].ravel())
                 home.append(np.tile(np.arange(count) == 0, len(rows)))
+                borders = pa.array(np.arange(len(rows) * count + 1) * count, pa.int32())
+                visited.append(pa.ListArray.from_arrays(borders, pa.array(np.repeat(names[nearest], count, axis=0).ravel())))
             row = pa.array(np.concatenate(row))
             kept = [batch.column(c).take(row) for c in ("id", "label", "vector", "copies")]
-            columns = [*kept, pa.array(np.concatenate(shard)), pa.array(np.concatenate(home))]
-            yield pa.record_batch(columns, ["id", "label", "vector", "copies", "centre", "home"])
+            columns = [*kept, pa.array(np.concatenate(shard)), pa.array(np.concatenate(home)), pa.concat_arrays(visited)]
+            yield pa.record_batch(columns, ["id", "label", "vector", "copies", "centre", "home", "centres"])
 
-    dealt = classes.mapInArrow(run, "id long, label string, vector binary, copies long, centre long, home boolean")
+    dealt = classes.mapInArrow(run, "id long, label string, vector binary, copies long, centre long, home boolean, centres array<long>")
     return dealt.withColumn("shard", F.xxhash64("label", F.length("vector"), "centre")).drop("label", "centre")
 
 
-def _audit(classes: DataFrame, found: DataFrame, threshold: float) -> float:
-    """Share of the true links of ``AUDITED`` vectors that the search found, by brute force."""
-    queries = classes.orderBy(F.xxhash64("id", F.lit(2)), "id").limit(AUDITED).collect()
+def _true_links(classes: DataFrame, queries: list, threshold: float) -> int:
+    """Links of some vectors to all others, by brute force."""
     by_group: dict[tuple, list] = {}
     for q in queries:
         by_group.setdefault((q.label, len(q.vector)), []).append(q)
     targets = {k: (np.array([q.id for q in v]), unit_vectors([bytes(q.vector) for q in v])) for k, v in by_group.items()}
+    shared = classes.sparkSession.sparkContext.broadcast(targets)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, copies = (batch.column(c).to_numpy() for c in ("id", "copies"))
-            vectors = batch.column("vector").to_pylist()
-            keys = list(zip(batch.column("label").to_pylist(), map(len, vectors)))
-            for key, (names, units) in targets.items():
-                rows = [i for i, k in enumerate(keys) if k == key]
-                if rows:
-                    linked = (units @ unit_vectors([vectors[i] for i in rows]).T >= threshold) & (names[:, None] != ids[rows])
-                    yield pa.record_batch([pa.array(names), pa.array(linked @ copies[rows])], ["id", "n"])
+            ids, vectors, count = batch.column("id").to_numpy(), batch.column("vector").to_pylist(), 0
+            groups: dict[tuple, list[int]] = {}
+            for i, key in enumerate(zip(batch.column("label").to_pylist(), map(len, vectors))):
+                groups.setdefault(key, []).append(i)
+            for key in groups.keys() & shared.value.keys():
+                (names, units), rows = shared.value[key], groups[key]
+                near = units @ unit_vectors([vectors[i] for i in rows]).T >= threshold
+                count += int((near & (names[:, None] != ids[rows])).sum())
+            yield pa.record_batch([pa.array([count])], ["n"])
+
+    return classes.select("id", "label", "vector").mapInArrow(run, "n long").agg(F.sum("n")).first()[0] or 0
+
 
-    true = classes.mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    both = true.join(found, "id").agg(F.sum("n"), F.sum("links")).first()
-    return (both[1] or 0) / both[0] if both[0] else 1.0
+def _audit(classes: DataFrame, found: DataFrame, threshold: float) -> float | None:
+    """Share of the true links that the search found; None when no vector has any.
+
+    Blocks of vectors are audited until they have ``AUDITED_LINKS`` links or all are done.
+    """
+    n, whole = classes.count(), 1 << 40
+    place = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(whole))
+    true, have, done, size = 0, 0, 0, AUDITED
+    while true < AUDITED_LINKS and done < whole:
+        upto = min(whole, done + -(-whole * size // max(n, 1)))
+        block = (place >= done) & (place < upto)
+        true += _true_links(classes, classes.where(block).collect(), threshold)
+        have += found.where(block).agg(F.sum("partners")).first()[0] or 0
+        done, size = upto, min(2 * size, AUDITED_AT_ONCE)
+    return have / true if true else None
 
 
 def near_duplicate_vectors(
@@ -268,14 +297,15 @@ def near_duplicate_vectors(
         united = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("neighbours"))).alias("neighbours"))
         united = materialize(united, "embedding_dups")
         met = by_task(block_tasks(dealt.join(united, "id"), "shard", "id", BLOCK_ROWS, with_blocks=True))
-        found = materialize(met.mapInArrow(_search_rows(threshold), "id long, links long, a long, b long"), "embedding_dups")
-        links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        everywhere = classes.select("id").join(links, "id", "left").fillna(0, ["links"])
-        if overlap >= most or _audit(classes, everywhere, threshold) >= RECALL:
+        found = materialize(met.mapInArrow(_search_rows(threshold), "id long, links long, partners long, least long"), "embedding_dups")
+        if overlap >= most:
+            break
+        recall = _audit(classes, found, threshold)
+        if recall is None or recall >= RECALL:
             break
         overlap *= 2
-    edges = found.select(F.col("id").alias("a"), "b").union(found.select("id", "a"))
-    component = connected_components(edges).withColumnRenamed("node", "id")
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    component = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).withColumnRenamed("node", "id")
     linked = classes.join(links, "id", "left").join(component, "id", "left").select(
         *per_vector, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
     )

@@ -144,3 +144,18 @@ def test_a_common_header_is_dealt_to_many_blocks(spark, monkeypatch):
     assert largest[0] < 100
 
 
+def test_rare_links_are_audited_and_count_for_both_ends(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(1500, 16))
+    vectors = np.concatenate([base, base[:300] + rng.normal(size=(300, 16)) * 0.12])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & ~np.eye(len(unit), dtype=bool)
+    docs = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(embedding_dups, "SHARD_ROWS", 10)
+    monkeypatch.setattr(embedding_dups, "OVERLAP", 2)
+    monkeypatch.setattr(embedding_dups, "AUDITED", 1)
+    got = {r.vec_id: r for r in near_duplicate_vectors(docs).collect()}
+    pairs = [(a, b) for a, b in zip(*np.nonzero(linked)) if linked[a].sum() == linked[b].sum() == 1]
+    assert len(pairs) > 100 and all(got[a].n_links == got[b].n_links for a, b in pairs)
+    assert all(got[a].component_id == got[b].component_id for a, b in pairs if got[a].n_links)
+    assert sum(r.n_links for r in got.values()) >= 0.99 * linked.sum()
