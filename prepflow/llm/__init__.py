@@ -13,4 +13,7 @@ Each module holds one operator with a general interface, and next to it the name
 * ``near_dups``        - near-duplicate documents through one-permutation MinHash.
 * ``url_filter``       - URL rules and boosted trees on lexical features.
 * ``decontamination``  - passages of benchmark items found through a BM25 index.
+* ``conversation_trie`` - shared openings of conversations in a prefix trie.
+* ``toxicity``         - toxic passages as maximal scoring segments of word log-odds.
+* ``periodic_runs``    - loops of words found through suffix arrays, and their removal.
 """
