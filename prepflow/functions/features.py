@@ -13,6 +13,8 @@ READING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal-number text, optionally signed, with or without a fraction.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# As above, also with an exponent.
+SCIENTIFIC_NUMBER_PATTERN = DECIMAL_NUMBER_PATTERN.removesuffix(r"\z") + r"([eE][+-]?[0-9]+)?\z"
 # Rush-hour ranges, in whole hours, both ends inclusive (so 10:59 and 19:59 count).
 RUSH_HOUR_RANGES = ((7, 10), (16, 19))
 
@@ -31,12 +33,12 @@ def parse_whole_number(text: Column, to_type: str = "int") -> Column:
     return F.when(t.rlike(WHOLE_NUMBER_PATTERN), t.try_cast(to_type))
 
 
-def parse_decimal_number(text: Column, to_type: str = "float") -> Column:
+def parse_decimal_number(text: Column, to_type: str = "float", pattern: str = DECIMAL_NUMBER_PATTERN) -> Column:
     """A decimal number (``'NaN'`` gives NaN); anything else gives NULL."""
     t = F.trim(text)
     return (
         F.when(t == F.lit("NaN"), F.lit(float("nan")).cast(to_type))
-        .when(t.rlike(DECIMAL_NUMBER_PATTERN), t.try_cast(to_type))
+        .when(t.rlike(pattern), t.try_cast(to_type))
     )
 
 

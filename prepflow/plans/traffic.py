@@ -9,6 +9,8 @@ every task before exchanging them.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +48,12 @@ from prepflow.operators.stats import (
     exact_quantiles,
     mean_stddev,
 )
-from prepflow.sources.readers import read_table, spread_small_input
+from prepflow.sources.readers import read_csv_headerless, read_table, spread_small_input
 from prepflow.sources.sinks import write_parquet
 from prepflow.workspace import fresh_dir, materialize
 
+logger = logging.getLogger(__name__)
+
 # Names of the raw columns, by position (the short export has only the first three).
 READING_COLUMNS = ["timestamp", "traffic_volume", "speed", "road_type"]
 # The five derived features, in vector order.
@@ -115,6 +119,27 @@ def feature_rows(log_features: DataFrame, features: list[str] = DERIVED_FEATURES
     return complete_rows(log_features, features)
 
 
+def load_readings(spark: SparkSession, path: str, output: str, rejects: str) -> DataFrame:
+    """Load headerless sensor files into a typed table at ``output`` and return it.
+
+    Every line gives a row.  Lines that do not have four cells are ``rejected``, with NULL in the
+    other columns; their text goes to the table ``rejects`` unchanged and their number to the log.
+    """
+    lines = read_csv_headerless(spark, path, len(READING_COLUMNS))
+    cells = [F.when(F.col("malformed").isNull(), F.nullif(F.col(f"_c{i}"), F.lit(""))).alias(name) for i, name in enumerate(READING_COLUMNS)]
+    typed = lines.select(*cells, "malformed").withColumns({
+        "timestamp": parse_reading_time(F.col("timestamp")),
+        "traffic_volume": parse_whole_number(F.col("traffic_volume"), "int"),
+        "speed": parse_decimal_number(F.col("speed"), "float"),
+        "rejected": F.col("malformed").isNotNull(),
+    })
+    write_parquet(typed, output)
+    table = spark.read.parquet(output)
+    write_parquet(table.where("rejected").select(F.col("malformed").alias("line")), rejects)
+    logger.info("%d lines of %s were set aside in %s", spark.read.schema("line string").parquet(rejects).count(), path, rejects)
+    return table.drop("malformed")
+
+
 # ---------------------------------------------------------------------------------------
 # Named queries over the traffic_readings table in a folder of Parquet tables.
 # ---------------------------------------------------------------------------------------

@@ -3,7 +3,7 @@
 from prepflow.sources.readers import (
     read_catalog_table,
     read_csv_headerless,
-    read_csv_inferred,
+    read_csv_named,
     read_parquet,
     read_table,
     register_catalog_tables,
@@ -20,7 +20,7 @@ __all__ = [
     "publish_to_topic",
     "read_catalog_table",
     "read_csv_headerless",
-    "read_csv_inferred",
+    "read_csv_named",
     "read_parquet",
     "read_table",
     "register_catalog_tables",
