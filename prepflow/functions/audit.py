@@ -245,6 +245,12 @@ def event_timestamp(event_time: Column) -> Column:
     return F.when(matched & (year >= 1) & (second <= 59), stamp)
 
 
+def seconds_since_epoch(stamp: Column) -> Column:
+    """Whole seconds from 1970 to a zone-less timestamp, whatever the session's time zone."""
+    days = F.datediff(F.to_date(stamp), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(stamp) * 3600 + F.minute(stamp) * 60 + F.floor(F.second(stamp)).cast("bigint")
+
+
 def event_time_text(event_time: Column) -> Column:
     """Render a valid ``yyyy-M-dTH:m:sZ`` time as English text in UTC; anything else gives NULL.
 

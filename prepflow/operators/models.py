@@ -23,6 +23,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.sources.readers import read_if_there
+
 
 def _sql_double(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
@@ -158,12 +160,7 @@ REGISTRY_SCHEMA = "name string, path string, metric string, value double"
 
 def read_registry(spark: SparkSession, registry: str) -> DataFrame:
     """The registry table, empty when it does not exist yet."""
-    try:
-        return spark.read.schema(REGISTRY_SCHEMA).parquet(registry)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], REGISTRY_SCHEMA)
-        raise
+    return read_if_there(spark, registry, REGISTRY_SCHEMA)
 
 
 def register_model(
@@ -179,6 +176,27 @@ def register_model(
     return read_registry(spark, registry)
 
 
+def _live_marks(spark: SparkSession, registry: str) -> DataFrame:
+    return read_if_there(spark, f"{registry.rstrip('/')}_live", "name string, path string, version bigint")
+
+
+def mark_live(spark: SparkSession, registry: str, name: str, path: str) -> None:
+    """Make the model at ``path`` the one in use under ``name``.
+
+    Marks lie beside the registry and only ever grow; the latest counts.  Each is a single new
+    file, so readers see the model before or the model after, and never none.
+    """
+    latest = _live_marks(spark, registry).where(F.col("name") == name).agg(F.max("version")).first()[0] or 0
+    mark = spark.createDataFrame([(name, path, latest + 1)], "name string, path string, version bigint")
+    mark.coalesce(1).write.mode("append").parquet(f"{registry.rstrip('/')}_live")
+
+
+def live_model_path(spark: SparkSession, registry: str, name: str) -> str | None:
+    """Where the model in use under ``name`` lies, None before the first."""
+    marks = _live_marks(spark, registry).where(F.col("name") == name)
+    return marks.agg(F.max_by("path", F.struct("version", "path"))).first()[0]
+
+
 # ---------------------------------------------------------------------------------------
 # Seeded random search
 # ---------------------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prepflow.functions import audit as A
-from prepflow.sources.readers import read_table, spread_small_input
+from prepflow.sources.readers import read_if_there, read_table, spread_small_input
 from prepflow.sources.sinks import write_outbox_batch, write_parquet
 from prepflow.workspace import fresh_dir
 
@@ -308,7 +308,7 @@ def change_sessions(alerts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     alerts that person causes.
     """
     gap = 60 * gap_minutes
-    seconds = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
+    seconds = lambda c: A.seconds_since_epoch(F.col(c))
     rows = alerts.select(
         "messageId", F.when(F.col("messageId").isNull(), F.monotonically_increasing_id()).alias("_own"),
         F.struct(
@@ -336,6 +336,52 @@ def audit_change_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return change_sessions(_annotated(spark, folder).where(F.col("outcome") == "alert"))
 
 
+ARCHIVE_SCHEMA = (
+    "batch_id bigint, pos int, event_id string, event_time timestamp_ntz, event_name string, event_source string, "
+    "aws_region string, source_ip string, user_agent string, arn string, event_day date"
+)
+
+
+def audit_events(batches: DataFrame) -> DataFrame:
+    """Every valid audit event of queue batches as typed columns, redeliveries included.
+
+    Fields are NULL when the event lacks them or has JSON null there, and so is a time that is
+    not valid.
+    """
+    envelope = F.inline(F.array(A.unwrap_envelope(F.col("body"))))
+    events = spread_small_input(explode_records(batches)).select("batch_id", "pos", envelope).where("valid")
+    rows = events.select("*", A.event_fields(F.col("fields"), F.col("event")).alias("f"))
+    text = lambda name, key: F.try_element_at("fields", F.lit(key)).alias(name)
+    time = A.event_timestamp(F.col("f.event_time"))
+    return rows.select(
+        "batch_id", "pos", text("event_id", "eventID"), time.alias("event_time"), "f.event_name", text("event_source", "eventSource"),
+        text("aws_region", "awsRegion"), text("source_ip", "sourceIPAddress"), "f.user_agent", "f.arn", F.to_date(time).alias("event_day"),
+    )
+
+
+def archive_events(events: DataFrame, archive: str) -> None:
+    """Add the events that the archive does not hold yet, partitioned by their day.
+
+    Events with the same ``event_id`` are one event; of those that arrive together the first
+    delivery stays.  Events without an id are told apart by their place in the queue.  Events are
+    only ever added, all of a run at once, so repeating a run, or one that failed, is safe.
+    """
+    # What tells two events apart: the id, or the place in the queue where there is none.
+    places = [F.when(F.col("event_id").isNull(), F.col(c)).alias(f"_{c}") for c in ("batch_id", "pos")]
+    once = events.groupBy("event_id", *places).agg(F.min(F.struct(*events.columns)).alias("event")).select("event.*", "_batch_id", "_pos")
+    known = read_if_there(events.sparkSession, archive, ARCHIVE_SCHEMA).select("event_id", *places)
+    same = [once[c].eqNullSafe(known[c]) for c in ("event_id", "_batch_id", "_pos")]
+    new = once.join(known, same, "left_anti").drop("_batch_id", "_pos")
+    new.hint("rebalance", "event_day").write.mode("append").partitionBy("event_day").parquet(archive)
+
+
+def audit_event_archive(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Add the events of all queue batches to the archive (a new one unless its path is given) and return it."""
+    archive = archive or fresh_dir(spark, "audit_event_archive")
+    archive_events(audit_events(read_table(spark, folder, "audit_batches")), archive)
+    return read_if_there(spark, archive, ARCHIVE_SCHEMA)
+
+
 def audit_bad_records_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed records set aside with the reason they failed."""
     return quarantine_from_records(_annotated(spark, folder))
@@ -528,6 +574,17 @@ SELECT actor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS aler
 FROM c GROUP BY actor, session
 """
 
+# Every audit event once: the first delivery of each event id, and all events without one.
+AUDIT_EVENT_ARCHIVE_SQL = f"""
+WITH e AS (SELECT *, json_extract_string(event, '$.eventID') AS event_id, CASE WHEN event_time_text IS NOT NULL THEN ts END AS event_ts
+           FROM ({_AUDIT_BASE_SQL}) WHERE valid),
+f AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY batch_id, pos) AS delivery FROM e)
+SELECT batch_id, pos, event_id, event_ts AS event_time, event_name, json_extract_string(event, '$.eventSource') AS event_source,
+       json_extract_string(event, '$.awsRegion') AS aws_region, json_extract_string(event, '$.sourceIPAddress') AS source_ip,
+       user_agent, arn, CAST(event_ts AS DATE) AS event_day
+FROM f WHERE event_id IS NULL OR delivery = 1
+"""
+
 # Alerts and manual changes per user id, event name and UTC day.
 AUDIT_ALERT_ACTOR_COUNTS_SQL = f"""
 SELECT user_id, event_name, CAST(ts AS DATE) AS event_day, count(*) AS alerts,

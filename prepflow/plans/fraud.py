@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.functions.features import SCIENTIFIC_NUMBER_PATTERN, parse_decimal_number, parse_whole_number
 from prepflow.operators.cleaning import fill_missing, keyed_split
 from prepflow.operators.models import (
     assemble,
@@ -22,7 +23,9 @@ from prepflow.operators.models import (
     classify,
     fill_and_scale_stage,
     fit_pipeline,
+    live_model_path,
     load_model,
+    mark_live,
     positive_probability,
     quality_gate,
     read_registry,
@@ -37,7 +40,7 @@ from prepflow.operators.stats import (
     running_sums,
     valid_value,
 )
-from prepflow.sources.readers import read_table
+from prepflow.sources.readers import read_csv_named, read_table
 from prepflow.sources.sinks import write_csv, write_parquet
 from prepflow.workspace import fresh_dir, materialize
 
@@ -129,28 +132,30 @@ def report_rejects(rejects: DataFrame, path: str) -> int:
 
 
 def load_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Typed transactions from CSV files that each start with a header.
+    """Typed transactions from CSV files that each start with a header, and ``malformed``.
 
-    Columns are matched by name, so their order may differ between files.  Cells that are
-    empty or not a number give NULL, and ``NaN`` gives NaN; ``Class`` may be written ``1.0``.
-    The first line with the names of all columns is a file's header, wherever Spark splits it.
+    Columns are matched by name.  Cells that are empty or not a number give NULL, and ``NaN`` gives
+    NaN; ``Class`` may be written ``1.0``.  ``malformed`` holds the text of lines with more or fewer
+    cells than their header, and is NULL for all others.
     """
-    names = ["id", *V_COLUMNS, "Amount", "Class"]
-    cells = F.transform(F.split("value", ",", -1), lambda cell: F.trim(F.replace(cell, F.lit('"'))))
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), cells.alias("cells"))
-    is_header = F.array_sort("cells") == F.array(*[F.lit(n) for n in sorted(names)])
-    headers = lines.where(is_header).groupBy("file").agg(F.first("cells").alias("header"))
-    whole = (F.size("cells") == len(names)) & ~is_header
-    rows = lines.where(whole).join(headers, "file").select(F.map_from_arrays("header", "cells").alias("cell"))
-    kinds = {"id": "bigint", "Class": "int"}
-    number = lambda n: F.col("cell")[n].try_cast("double").try_cast(kinds[n]) if n == "Class" else F.col("cell")[n].try_cast(kinds.get(n, "double"))
-    return rows.select(*[number(n).alias(n) for n in names])
+    cells = read_csv_named(spark, path, ["id", *V_COLUMNS, "Amount", "Class"])
+    number = lambda name: parse_decimal_number(F.col(name), "double", SCIENTIFIC_NUMBER_PATTERN).alias(name)
+    return cells.select(
+        parse_whole_number(F.col("id"), "bigint").alias("id"), *(number(c) for c in [*V_COLUMNS, "Amount"]),
+        number("Class").try_cast("int").alias("Class"), "malformed",
+    )
 
 
 def run_csv_load(spark: SparkSession, path: str, output: str) -> DataFrame:
-    """Load raw transaction exports and write them as the typed table the fraud jobs start from."""
+    """Load raw transaction exports and write them as the typed table the fraud jobs start from.
+
+    Every data line gives a row.  Lines with a wrong number of cells are logged as a number, and
+    ``malformed`` in the written table shows them.
+    """
     write_parquet(load_transactions(spark, path), output)
-    return spark.read.parquet(output)
+    table = spark.read.parquet(output)
+    logger.info("%d lines of %s have a wrong number of cells", table.where("malformed IS NOT NULL").count(), path)
+    return table.drop("malformed")
 
 
 # ---------------------------------------------------------------------------------------
@@ -242,6 +247,29 @@ def run_train_and_gate(
     )
 
 
+def run_retraining(
+    spark: SparkSession, transactions: DataFrame, output: str, registry: str, train_below: int, test_from: int = 80,
+    model_name: str = "fraud-gbt", threshold: float = 0.8, rounds: int = 100, seed: int = 42,
+) -> dict:
+    """Train on the labelled rows with a key bucket below ``train_below``, test on those from ``test_from`` on.
+
+    A model with at least ``threshold`` accuracy is saved at ``output``, registered, and put into
+    use; what earlier runs saved and registered stays as it is.  Returns the run's counts, its
+    accuracy and the path (None when the model was not accepted).
+    """
+    labelled = materialize(keyed_split(transactions.where(F.col("Class").isNotNull()), "id", (0.8, 0.2), seed), "fraud_retraining")
+    train = labelled.where(F.col("bucket") < train_below).drop("bucket", "split")
+    test = labelled.where(F.col("bucket") >= test_from).drop("bucket", "split")
+    model = fit_fraud_model(train, rounds, seed)
+    metrics = evaluate_classifier(score(model, test, keep=("id", "Class")))
+    path = None
+    if metrics["accuracy"] is not None and metrics["accuracy"] >= threshold:
+        path = save_model(model, output)
+        register_model(spark, registry, model_name, path, "accuracy", metrics["accuracy"])
+        mark_live(spark, registry, model_name, path)
+    return {"train_rows": train.count(), "test_rows": metrics["test_rows"], "accuracy": metrics["accuracy"], "path": path}
+
+
 # ---------------------------------------------------------------------------------------
 # Endpoint monitoring from logged scores
 # ---------------------------------------------------------------------------------------
@@ -495,6 +523,30 @@ def model_registry_append(
     return read_registry(spark, registry)
 
 
+def fraud_retrain_registry(
+    spark: SparkSession, folder: str, model_name: str = "fraud-gbt", threshold: float = 0.8,
+    rounds: int = 100, seed: int = 42, registry: str | None = None,
+) -> DataFrame:
+    """Train twice as labels grow, on 40 and then 80 of 100 key buckets; both runs share one registry.
+
+    One row per run; ``live`` marks the accepted model that is in use after both.
+    """
+    out = fresh_dir(spark, "fraud_retrain_registry")
+    registry = registry or f"{out}/registry"
+    runs = [
+        run_retraining(spark, _tx(spark, folder), f"{out}/run={n}", registry, below, 80, model_name, threshold, rounds, seed)
+        for n, below in ((1, 40), (2, 80))
+    ]
+    live = live_model_path(spark, registry, model_name)
+    rows = [
+        (n, r["train_rows"], r["test_rows"], r["accuracy"], r["path"] is not None, r["path"] is not None and r["path"] == live, r["path"])
+        for n, r in enumerate(runs, 1)
+    ]
+    return spark.createDataFrame(
+        rows, "run int, train_rows bigint, test_rows bigint, accuracy double, registered boolean, live boolean, path string"
+    )
+
+
 def fraud_endpoint_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and confusion counts of each deployed model version."""
     return endpoint_accuracy(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))

@@ -67,21 +67,25 @@ def _sql_double(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
-def volume_feature_stage(train_rows: DataFrame) -> SQLTransformer:
+def volume_feature_stage(train_rows: DataFrame, speed_fill: float | None = None) -> SQLTransformer:
     """Derive the regressor features from typed readings and min-max scale them with
-    statistics of ``train_rows``.  A missing or NaN feature takes the train mean of its
-    scaled value, so every reading can be scored."""
+    statistics of ``train_rows``.  A missing or NaN speed counts as ``speed_fill`` if given.  A
+    feature that is still missing or NaN takes the train mean of its scaled value, so every
+    reading can be scored."""
+    speed = "CAST(`speed` AS DOUBLE)"
+    if speed_fill is not None:
+        speed = f"nanvl(coalesce({speed}, {_sql_double(speed_fill)}), {_sql_double(speed_fill)})"
     derived = feature_rows(with_log_features(with_calendar(train_rows)), REGRESSOR_FEATURES)
     stats = fit_feature_stats(derived, REGRESSOR_FEATURES)
     raw = {
-        "log_speed": "log1p(CAST(`speed` AS DOUBLE))",
+        "log_speed": f"log1p({speed})",
         "hour": "CAST(hour(`timestamp`) AS DOUBLE)",
         "rush_hour": (
             "CAST(CASE WHEN hour(`timestamp`) BETWEEN 7 AND 10 "
             "OR hour(`timestamp`) BETWEEN 16 AND 19 THEN 1 ELSE 0 END AS DOUBLE)"
         ),
     }
-    raw["speed_rush_hour_interaction"] = f"CAST(`speed` AS DOUBLE) * {raw['rush_hour']}"
+    raw["speed_rush_hour_interaction"] = f"{speed} * {raw['rush_hour']}"
     parts = []
     for i, f in enumerate(REGRESSOR_FEATURES):
         lo, hi, mu = stats.minimum[i], stats.maximum[i], stats.mean[i]
@@ -104,9 +108,11 @@ def labelled_volume(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_volume_regressor(train_rows: DataFrame, rounds: int = 100, seed: int = 42, **params) -> PipelineModel:
+def fit_volume_regressor(
+    train_rows: DataFrame, rounds: int = 100, seed: int = 42, speed_fill: float | None = None, **params
+) -> PipelineModel:
     """Fit the feature stage and boosted trees (squared error) on typed train readings."""
-    stage = volume_feature_stage(train_rows)
+    stage = volume_feature_stage(train_rows, speed_fill)
     vector = assemble([f"scaled_{f}" for f in REGRESSOR_FEATURES])
     return fit_pipeline(labelled_volume(train_rows), [stage, vector, boosted_regressor(rounds, seed, **params)])
 

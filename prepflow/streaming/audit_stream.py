@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from prepflow.plans.audit import ALERT_COLUMNS, read_job_table, run_audit_alert_job
+from prepflow.sources.readers import stream_table
 from prepflow.workspace import fresh_dir
 
 BATCH_SCHEMA = (
@@ -25,18 +26,8 @@ BATCH_SCHEMA = (
 def read_batch_stream(
     spark: SparkSession, folder: str, name: str = "audit_batches", files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` (or ``<name>*.parquet``) in ``folder``.
-
-    New files dropped into the folder arrive as new micro-batches, oldest first.
-    """
-    reader = (
-        spark.readStream.schema(BATCH_SCHEMA)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", False)
-    )
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    """Stream the queue batches of the table ``name``, new deliveries in new micro-batches."""
+    return stream_table(spark, folder, name, BATCH_SCHEMA, files_per_trigger)
 
 
 def start_alert_stream(

@@ -12,21 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from prepflow.plans.fraud import fit_fraud_model, labelled_parts, score
-from prepflow.sources.readers import read_table
+from prepflow.sources.readers import read_table, stream_table
 from prepflow.workspace import fresh_dir
 
 
-def read_transaction_stream(
-    spark: SparkSession, folder: str, schema, name: str = "card_transactions",
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream the Parquet files named ``<name>*.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
-
-
 def start_scoring_stream(
     model: PipelineModel, rows: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -47,7 +36,7 @@ def fraud_stream_scoring(spark: SparkSession, folder: str, rounds: int = 100, se
     model = fit_fraud_model(train, rounds, seed)
     run = fresh_dir(spark, "fraud_stream_scoring")
     query = start_scoring_stream(
-        model, read_transaction_stream(spark, folder, tx.schema), f"{run}/scores", f"{run}/checkpoint"
+        model, stream_table(spark, folder, "card_transactions", tx.schema), f"{run}/scores", f"{run}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/scores").select("id", "probability", "prediction")

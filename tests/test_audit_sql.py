@@ -9,6 +9,7 @@ from prepflow.plans import audit
 from prepflow.streaming import audit_stream
 
 CASES = [
+    ("audit_event_archive", audit.AUDIT_EVENT_ARCHIVE_SQL, ()),
     ("audit_explode_records", audit.AUDIT_EXPLODE_RECORDS_SQL, ()),
     ("audit_unwrap_envelope", audit.AUDIT_UNWRAP_ENVELOPE_SQL, ()),
     ("audit_extract_fields", audit.AUDIT_EXTRACT_FIELDS_SQL, ()),
@@ -42,3 +43,26 @@ def test_matches_duckdb_sql_on_odd_rows(spark, odd, name, sql, json_cols):
 
 def test_stream_matches_duckdb_sql(spark, sf001):
     assert_same(audit_stream.audit_alert_stream(spark, sf001), sf001, audit.AUDIT_ALERTS_SQL)
+
+
+def test_archive_grows_by_new_events_only(spark, sf0001, tmp_path):
+    events = audit.audit_events(audit.read_table(spark, sf0001, "audit_batches"))
+    archive = f"{tmp_path}/archive"
+    for part in ("batch_id % 2 = 0", "batch_id % 2 = 0", "true", "true"):
+        audit.archive_events(events.where(part), archive)
+    rows = spark.read.schema(audit.ARCHIVE_SCHEMA).parquet(archive)
+    whole = audit.audit_event_archive(spark, sf0001)
+    assert rows.count() == whole.count()
+    assert rows.where("event_id IS NOT NULL").count() == rows.select("event_id").dropna().distinct().count()
+
+
+def test_sessions_ignore_the_session_time_zone(spark):
+    # Two alerts of one person, made up for the test, around the hour that Berlin repeats.
+    rows = [(str(i), i, 1, "ann", "arn", f"2024-10-27T{t}:00Z", "Put", False) for i, t in enumerate(["00:50", "01:10"])]
+    alerts = spark.createDataFrame(rows, "messageId string, batch_id int, pos int, user_id string, arn string, event_time string, event_name string, is_manual_change boolean")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert [r.alerts for r in audit.change_sessions(alerts).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -142,3 +142,19 @@ def test_features_and_label(spark):
     out = models.features_and_label(df).collect()
     assert [list(r.features) for r in out] == [[0.5, 2.0], [0.1, 3.0]]
     assert [r.label for r in out] == [1.0, 0.0]
+
+
+def test_retraining_keeps_earlier_models_and_moves_the_live_mark(spark, sf0001, tmp_path):
+    registry, transactions = f"{tmp_path}/registry", spark.read.parquet(f"{sf0001}/card_transactions.parquet")
+    first = fraud.run_retraining(spark, transactions, f"{tmp_path}/1", registry, 40, rounds=3)
+    assert models.live_model_path(spark, registry, "fraud-gbt") == first["path"]
+    refused = fraud.run_retraining(spark, transactions, f"{tmp_path}/2", registry, 80, rounds=3, threshold=1.1)
+    assert refused["path"] is None and models.live_model_path(spark, registry, "fraud-gbt") == first["path"]
+    second = fraud.run_retraining(spark, transactions, f"{tmp_path}/3", registry, 80, rounds=3)
+    assert models.live_model_path(spark, registry, "fraud-gbt") == second["path"]
+    assert second["train_rows"] > first["train_rows"] and second["test_rows"] == first["test_rows"]
+    rows = {r.path: r.value for r in models.read_registry(spark, registry).collect()}
+    assert rows == {r["path"]: r["accuracy"] for r in (first, second)}
+    for run in (first, second):
+        test = fraud.keyed_split(transactions.dropna(subset=["Class"]), "id", (0.8, 0.2), 42).where("bucket >= 80")
+        assert fraud.evaluate_classifier(fraud.score(models.load_model(run["path"]), test, ("id", "Class")))["accuracy"] == run["accuracy"]

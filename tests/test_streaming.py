@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from prepflow.operators.models import load_model
 from prepflow.plans import audit, fraud
-from prepflow.streaming import audit_stream, scoring_stream
+from prepflow.sources.readers import stream_table
+from prepflow.streaming import audit_stream, prediction_stream, scoring_stream
 
 
 def _split_batches(spark, folder, out, parts=4):
@@ -66,7 +69,7 @@ def test_scoring_stream_equals_batch_scoring(spark, sf001, tmp_path):
     src = os.path.join(sf001, "card_transactions.parquet")
     os.symlink(src, inbox / "card_transactions.parquet")
     out, ck = str(tmp_path / "scores"), str(tmp_path / "ck")
-    stream = scoring_stream.read_transaction_stream(spark, str(inbox), tx.schema)
+    stream = stream_table(spark, str(inbox), "card_transactions", tx.schema)
     scoring_stream.start_scoring_stream(model, stream, out, ck).awaitTermination()
     scoring_stream.start_scoring_stream(model, stream, out, ck).awaitTermination()
     streamed = spark.read.parquet(out).select("id", "probability", "prediction")
@@ -100,3 +103,38 @@ def test_spread_only_touches_few_partition_inputs(spark):
     spread = spread_small_input(narrow)
     assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def _as_folder(spark, source, name, out, parts=3):
+    """Store a table as a folder of part files."""
+    spark.read.parquet(f"{source}/{name}.parquet").repartition(parts).write.parquet(f"{out}/{name}.parquet")
+    return str(out)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    folder = _as_folder(spark, sf0001, "audit_batches", tmp_path)
+    streamed, batch = audit_stream.audit_alert_stream(spark, folder), audit.audit_alerts(spark, sf0001)
+    assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).isEmpty()
+    folder = _as_folder(spark, sf0001, "card_transactions", tmp_path)
+    assert scoring_stream.fraud_stream_scoring(spark, folder, rounds=2).count() == spark.read.parquet(f"{folder}/card_transactions.parquet").count()
+
+
+def test_live_predictions_survive_a_restart(spark, sf0001, tmp_path):
+    registry, out, checkpoint = (f"{tmp_path}/{n}" for n in ("registry", "out", "checkpoint"))
+    path = prediction_stream.train_live_model(spark, sf0001, f"{tmp_path}/model", registry, rounds=3)
+    readings = spark.read.parquet(f"{sf0001}/traffic_readings.parquet")
+    for part in readings.randomSplit([0.5, 0.5], seed=1):
+        part.write.mode("append").parquet(f"{tmp_path}/inbox/traffic_readings.parquet")
+        stream = stream_table(spark, f"{tmp_path}/inbox", "traffic_readings", readings.schema)
+        prediction_stream.start_prediction_stream(stream, registry, out, checkpoint).awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = prediction_stream.predict_volume(load_model(path), readings)
+    assert streamed.count() == batch.count() and streamed.exceptAll(batch).isEmpty()
+    assert streamed.where("prediction IS NULL").count() == streamed.where("timestamp IS NULL OR speed <= -1").count()
+    assert streamed.groupBy("timestamp", "speed").agg(F.count_distinct("prediction").alias("n")).where("n > 1").isEmpty()
+
+
+def test_stream_without_a_live_model_is_refused(spark, sf0001, tmp_path):
+    readings = spark.read.parquet(f"{sf0001}/traffic_readings.parquet")
+    with pytest.raises(LookupError):
+        prediction_stream.start_prediction_stream(readings, f"{tmp_path}/none", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
