@@ -574,6 +574,11 @@ SELECT actor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS aler
 FROM c GROUP BY actor, session
 """
 
+# The same over the alerts that were received at most 72 hours after their event.
+AUDIT_SESSION_STREAM_SQL = AUDIT_CHANGE_SESSIONS_SQL.replace(
+    "WHERE outcome = 'alert')", "WHERE outcome = 'alert' AND received_at - ts <= INTERVAL 72 HOUR)"
+)
+
 # Every audit event once: the first delivery of each event id, and all events without one.
 AUDIT_EVENT_ARCHIVE_SQL = f"""
 WITH e AS (SELECT *, json_extract_string(event, '$.eventID') AS event_id, CASE WHEN event_time_text IS NOT NULL THEN ts END AS event_ts

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prepflow.operators.relational import rows_to_json, skew_split_join
 from prepflow.sources.readers import read_catalog_table, read_table, register_catalog_tables
-from prepflow.sources.sinks import publish_to_topic
+from prepflow.sources.sinks import publish_new, publish_to_topic, read_topic
 from prepflow.workspace import fresh_dir
 
 FEED_COLUMNS = ["CustomerID", "Fullname", "SalesOrderID", "OrderDate", "TotalDue"]
@@ -109,6 +109,18 @@ def customer_orders_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("topic") == FEED_TOPIC).select("value")
 
 
+def customer_orders_incremental_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the feed three times into one topic: over the orders before 2024, then twice over all.
+
+    Each message appears once, with the run that published it; the last run finds nothing new.
+    """
+    customers, orders = (read_table(spark, folder, name) for name in ("customers", "sales_orders"))
+    topic = fresh_dir(spark, "customer_orders_incremental_feed")
+    for run, part in enumerate((orders.where("OrderDate < DATE '2024-01-01'"), orders, orders), 1):
+        publish_new(customer_order_messages(customers, part), FEED_TOPIC, topic, run)
+    return read_topic(spark, topic).select("run", "value")
+
+
 def customer_orders_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with no matching customer, with the reason."""
     register_catalog_tables(spark, folder, ["customers", "sales_orders"])
@@ -137,6 +149,12 @@ FROM customers c
 JOIN sales_orders o ON c.CustomerID = o.CustomerID
 """
 
+# Each different message once, with the run that first saw an order behind it.
+CUSTOMER_ORDERS_INCREMENTAL_FEED_SQL = f"""
+SELECT DISTINCT CASE WHEN json_extract_string(value, '$.OrderDate') < '2024' THEN 1 ELSE 2 END AS run, value
+FROM ({CUSTOMER_ORDERS_FEED_SQL})
+"""
+
 # Orders with a NULL or unknown customer key, with the reason.
 CUSTOMER_ORDERS_UNMATCHED_SQL = """
 SELECT o.SalesOrderID, o.CustomerID, o.OrderDate, o.TotalDue,

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.sources.readers import read_if_there
+
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a CSV folder, with a header row in every file.
@@ -52,6 +56,31 @@ def publish_to_topic(
     messages.write.mode("append").format(sink_format).save(path)
 
 
+TOPIC_SCHEMA = "topic string, value string, run int, attempt string"
+
+
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Messages ``(topic, value, run)`` of all finished runs of ``publish_new``."""
+    finished = read_if_there(spark, f"{path.rstrip('/')}/finished", "run int, attempt string").select("attempt")
+    messages = read_if_there(spark, f"{path.rstrip('/')}/messages", TOPIC_SCHEMA)
+    return messages.join(finished, "attempt", "left_semi").select("topic", "value", "run")
+
+
+def publish_new(messages: DataFrame, topic: str, path: str, run: int) -> None:
+    """Publish the messages in ``value`` that the file-backed ``topic`` does not hold yet, each once.
+
+    A run's messages appear together: they are written under a new attempt, which counts only once
+    a single small file names it as finished.  A run that fails leaves nothing to read, and
+    repeating a run adds only what is missing.
+    """
+    spark, root, attempt = messages.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    known = read_topic(spark, path).where(F.col("topic") == topic).select("value")
+    new = messages.select("value").where("value IS NOT NULL").distinct().join(known, "value", "left_anti")
+    rows = new.select(F.lit(topic).alias("topic"), "value", F.lit(run).cast("int").alias("run"))
+    rows.write.parquet(f"{root}/messages/attempt={attempt}")
+    spark.createDataFrame([(run, attempt)], "run int, attempt string").coalesce(1).write.mode("append").parquet(f"{root}/finished")
+
+
 def write_outbox_batch(payloads: DataFrame, outbox: str, batch_id: int) -> None:
     """Write one batch of chat payloads as JSON lines to ``<outbox>/epoch=<batch_id>``.
 

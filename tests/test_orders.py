@@ -8,9 +8,11 @@ from decimal import Decimal
 
 import pytest
 from conftest import assert_same
+from pyspark.sql import functions as F
 
 from prepflow.operators.relational import hot_keys, skew_split_join
 from prepflow.plans import orders
+from prepflow.sources.sinks import publish_new, read_topic
 
 
 def test_feed_matches_duckdb_sql(spark, sf001):
@@ -87,3 +89,21 @@ def test_skew_split_join_equals_plain_join(spark):
         plain = big.join(dim, "CustomerID", how)
         assert split.count() == plain.count()
         assert split.exceptAll(plain.select(*split.columns)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_incremental_feed_matches_duckdb_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(orders.customer_orders_incremental_feed(spark, folder), folder, orders.CUSTOMER_ORDERS_INCREMENTAL_FEED_SQL, json_cols=(1,))
+
+
+def test_failed_run_publishes_nothing(spark, tmp_path):
+    messages = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "value string")
+    broken = messages.withColumn("value", F.when(F.col("value") == "b", F.raise_error(F.lit("lost"))).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="lost"):
+        publish_new(broken, "t", f"{tmp_path}/topic", 1)
+    assert read_topic(spark, f"{tmp_path}/topic").count() == 0
+    for run in (1, 1, 2):
+        publish_new(messages, "t", f"{tmp_path}/topic", run)
+    publish_new(messages.limit(1), "other", f"{tmp_path}/topic", 3)
+    assert sorted(map(tuple, read_topic(spark, f"{tmp_path}/topic").collect())) == [("other", "a", 3), ("t", "a", 1), ("t", "b", 1)]

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from conftest import assert_same
 from pyspark.sql import functions as F
 
 from prepflow.operators.models import load_model
 from prepflow.plans import audit, fraud
 from prepflow.sources.readers import stream_table
-from prepflow.streaming import audit_stream, prediction_stream, scoring_stream
+from prepflow.streaming import audit_stream, prediction_stream, scoring_stream, session_stream
 
 
 def _split_batches(spark, folder, out, parts=4):
@@ -138,3 +139,38 @@ def test_stream_without_a_live_model_is_refused(spark, sf0001, tmp_path):
     readings = spark.read.parquet(f"{sf0001}/traffic_readings.parquet")
     with pytest.raises(LookupError):
         prediction_stream.start_prediction_stream(readings, f"{tmp_path}/none", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_session_stream_matches_duckdb_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(session_stream.audit_session_stream(spark, folder), folder, audit.AUDIT_SESSION_STREAM_SQL)
+
+
+@pytest.mark.parametrize("late_hours", [72, 100_000])
+def test_sessions_do_not_depend_on_cuts_and_restarts(spark, sf0001, tmp_path, late_hours):
+    batches = spark.read.parquet(f"{sf0001}/audit_batches.parquet").orderBy("received_at").toPandas()
+    schema = spark.read.parquet(f"{sf0001}/audit_batches.parquet").schema
+    root, checkpoint, size = f"{tmp_path}/sessions", f"{tmp_path}/checkpoint", len(batches) // 5 + 1
+    for start in range(0, len(batches), size):
+        rows = [(r.batch_id, r.received_at.to_pydatetime(), r.Records) for r in batches[start : start + size].itertuples()]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/inbox/audit_batches.parquet")
+        stream = audit_stream.read_batch_stream(spark, f"{tmp_path}/inbox")
+        session_stream.start_session_stream(stream, root, checkpoint, late_hours).awaitTermination()
+    found = session_stream.read_sessions(spark, root)
+    whole = session_stream.audit_session_stream(spark, sf0001, late_hours)
+    assert found.count() == whole.count() > 0 and found.exceptAll(whole).isEmpty()
+    if late_hours > 72:
+        assert found.exceptAll(audit.audit_change_sessions(spark, sf0001).select(found.columns)).isEmpty()
+    else:
+        # The last micro-batch runs again, as after a failure, and carries on from the same state.
+        session_stream.update_sessions(spark.createDataFrame(rows, schema), root, 4)
+        assert session_stream.read_sessions(spark, root).exceptAll(whole).isEmpty()
+        assert spark.read.parquet(f"{root}/open").groupBy("epoch").count().count() == 5
+
+
+def test_late_alerts_have_their_own_table(spark, sf0001, tmp_path):
+    batches = spark.read.parquet(f"{sf0001}/audit_batches.parquet")
+    session_stream.update_sessions(batches, f"{tmp_path}/sessions", 0, late_hours=-1_000_000)
+    assert session_stream.read_sessions(spark, f"{tmp_path}/sessions").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/sessions/late").count() == audit.audit_alerts(spark, sf0001).count() > 0
