@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -107,12 +107,18 @@ def features_and_label(
 
 
 def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
-    """Fit a pipeline of fitted and unfitted stages (the training table is cached for the fit)."""
-    train = train.persist()
+    """Fit the last stage, an estimator, on what the fitted stages before it make of ``train``.
+
+    Only ``features`` and ``label`` are cached for the fit, not the raw columns.
+    """
+    *prepared, estimator = stages
+    for stage in prepared:
+        train = stage.transform(train)
+    rows = train.select("features", "label").persist()
     try:
-        return Pipeline(stages=stages).fit(train)
+        return PipelineModel([*prepared, estimator.fit(rows)])
     finally:
-        train.unpersist()
+        rows.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> str:

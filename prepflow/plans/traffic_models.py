@@ -219,13 +219,15 @@ def pca_features_job(spark: SparkSession, raw: DataFrame, output: str, work: str
     """
     cleaned = _cleaned(spark, raw, work, short=False)
     index, n_cats = category_index(cleaned, "road_type", "road_type_index")
-    feats = skew_split_join(cleaned, index, "road_type").select(
+    joined = skew_split_join(cleaned, index, "road_type").select(
         "traffic_volume",
         F.log1p(F.col("traffic_volume").cast("double")).alias("traffic_volume_log"),
         F.col("speed").cast("double").alias("speed"),
         F.col("rush_hour").cast("double").alias("rush_hour"),
         F.col("road_type_index").cast("double").alias("road_type_index"),
     )
+    # Several fits pass over these five columns, so the join runs once.
+    feats = materialize(joined, "traffic_pca_features")
     scalars = ["traffic_volume_log", "speed", "rush_hour"]
     flags = constant_columns(feats, scalars).collect()
     keep = [r["column_name"] for r in flags if not r["is_constant"]]

@@ -166,7 +166,7 @@ def test_sessions_do_not_depend_on_cuts_and_restarts(spark, sf0001, tmp_path, la
         # The last micro-batch runs again, as after a failure, and carries on from the same state.
         session_stream.update_sessions(spark.createDataFrame(rows, schema), root, 4)
         assert session_stream.read_sessions(spark, root).exceptAll(whole).isEmpty()
-        assert spark.read.parquet(f"{root}/open").groupBy("epoch").count().count() == 5
+        assert sorted(r.epoch for r in spark.read.parquet(f"{root}/seen").collect()) == [0, 1, 2, 3, 4]
 
 
 def test_late_alerts_have_their_own_table(spark, sf0001, tmp_path):
