@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from prepflow.functions import audit as A
 from prepflow.sources.readers import read_if_there, read_table, spread_small_input
 from prepflow.sources.sinks import write_outbox_batch, write_parquet
-from prepflow.workspace import fresh_dir
+from prepflow.workspace import fresh_dir, materialize
 
 OUTBOX_SCHEMA = "batch_id bigint, pos int, channel string, payload string"
 
@@ -299,6 +299,18 @@ def audit_alert_actor_counts(spark: SparkSession, folder: str) -> DataFrame:
     return alert_actor_counts(annotated)
 
 
+def delivered_once(alerts: DataFrame) -> DataFrame:
+    """The first delivery of each alert: its place in the queue, actor, time, event name and kind."""
+    rows = alerts.select(
+        "messageId", F.when(F.col("messageId").isNull(), F.monotonically_increasing_id()).alias("_own"),
+        F.struct(
+            "batch_id", "pos", F.when(F.col("user_id") == "N/A", F.col("arn")).otherwise(F.col("user_id")).alias("actor"),
+            A.event_timestamp(F.col("event_time")).alias("time"), "event_name", "is_manual_change",
+        ).alias("alert"),
+    )
+    return rows.groupBy("messageId", "_own").agg(F.min("alert").alias("alert")).select("alert.*")
+
+
 def change_sessions(alerts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Group each person's alerts into sessions that end after ``gap_minutes`` without an alert.
 
@@ -309,15 +321,7 @@ def change_sessions(alerts: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = 60 * gap_minutes
     seconds = lambda c: A.seconds_since_epoch(F.col(c))
-    rows = alerts.select(
-        "messageId", F.when(F.col("messageId").isNull(), F.monotonically_increasing_id()).alias("_own"),
-        F.struct(
-            "batch_id", "pos", F.when(F.col("user_id") == "N/A", F.col("arn")).otherwise(F.col("user_id")).alias("actor"),
-            A.event_timestamp(F.col("event_time")).alias("time"), "event_name", "is_manual_change",
-        ).alias("alert"),
-    )
-    once = rows.groupBy("messageId", "_own").agg(F.min("alert").alias("alert")).select("alert.*")
-    slots = once.groupBy("actor", F.floor(seconds("time") / gap).alias("slot")).agg(
+    slots = delivered_once(alerts).groupBy("actor", F.floor(seconds("time") / gap).alias("slot")).agg(
         F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("alerts"),
         F.count_if("is_manual_change").alias("manual_changes"), F.collect_set("event_name").alias("names"),
     )
@@ -336,6 +340,42 @@ def audit_change_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return change_sessions(_annotated(spark, folder).where(F.col("outcome") == "alert"))
 
 
+def _with_last_time(alerts: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Add the latest earlier time of an alert with the same ``keys``, NULL for the first.
+
+    Alerts are ordered within a day, and days by one row each, so a busy person's alerts are never
+    ordered as a whole.
+    """
+    earlier = Window.partitionBy(*keys, "day").orderBy(A.seconds_since_epoch(F.col("time"))).rangeBetween(Window.unboundedPreceding, -1)
+    days = alerts.groupBy(*keys, "day").agg(F.max("time").alias("_last"))
+    days = days.withColumn("_before", F.lag("_last").over(Window.partitionBy(*keys).orderBy("day")))
+    days = days.select(*[F.col(c).alias(f"_{c}") for c in [*keys, "day"]], "_before")
+    today = alerts.withColumn("_today", F.max("time").over(earlier))
+    same = [today[c].eqNullSafe(days[f"_{c}"]) for c in [*keys, "day"]]
+    return today.join(days, same).select(*alerts.columns, F.coalesce("_today", "_before").alias(name))
+
+
+def unusual_alerts(alerts: DataFrame, days: int = 90) -> DataFrame:
+    """Alerts for an event that their actor has not caused in the ``days`` before.
+
+    ``last_time`` is when the actor last did, however long ago, and ``new_actor`` tells that the
+    actor had no alert at all in these days.  Event times count, so late delivery changes nothing,
+    and alerts at the same second are not earlier than each other.
+    """
+    once = materialize(delivered_once(alerts).drop("is_manual_change").withColumn("day", F.to_date("time")), "unusual_alerts")
+    known = _with_last_time(_with_last_time(once, ["actor", "event_name"], "last_time"), ["actor"], "_actor_time")
+    age = lambda c: A.seconds_since_epoch(F.col("time")) - A.seconds_since_epoch(F.col(c))
+    lately = lambda c: F.coalesce(age(c) <= days * 86400, F.lit(False))
+    return known.where(~lately("last_time")).select(
+        "batch_id", "pos", "actor", "event_name", F.col("time").alias("event_time"), "last_time", (~lately("_actor_time")).alias("new_actor")
+    )
+
+
+def audit_unusual_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for things that a person has not done in the 90 days before."""
+    return unusual_alerts(_annotated(spark, folder).where(F.col("outcome") == "alert"))
+
+
 ARCHIVE_SCHEMA = (
     "batch_id bigint, pos int, event_id string, event_time timestamp_ntz, event_name string, event_source string, "
     "aws_region string, source_ip string, user_agent string, arn string, event_day date"
@@ -574,7 +614,22 @@ SELECT actor, min(ts) AS session_start, max(ts) AS session_end, count(*) AS aler
 FROM c GROUP BY actor, session
 """
 
-# The same over the alerts that were received at most 72 hours after their event.
+# Alerts whose actor has no earlier alert of the same event in the 90 days before.
+AUDIT_UNUSUAL_ALERTS_SQL = f"""
+WITH a AS (SELECT *, CASE WHEN user_id = 'N/A' THEN arn ELSE user_id END AS actor,
+                  row_number() OVER (PARTITION BY messageId ORDER BY batch_id, pos) AS copy
+           FROM ({_AUDIT_BASE_SQL}) WHERE outcome = 'alert'),
+b AS (SELECT *, max(ts) OVER (PARTITION BY actor, event_name ORDER BY ts
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS last_time,
+             max(ts) OVER (PARTITION BY actor ORDER BY ts
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS actor_time
+      FROM a WHERE copy = 1 OR messageId IS NULL)
+SELECT batch_id, pos, actor, event_name, ts AS event_time, last_time,
+       coalesce(ts - actor_time > INTERVAL 90 DAY, TRUE) AS new_actor
+FROM b WHERE coalesce(ts - last_time > INTERVAL 90 DAY, TRUE)
+"""
+
+# Sessions of the alerts that were received at most 72 hours after their event.
 AUDIT_SESSION_STREAM_SQL = AUDIT_CHANGE_SESSIONS_SQL.replace(
     "WHERE outcome = 'alert')", "WHERE outcome = 'alert' AND received_at - ts <= INTERVAL 72 HOUR)"
 )

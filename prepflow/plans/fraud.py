@@ -12,10 +12,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepflow.functions.features import SCIENTIFIC_NUMBER_PATTERN, parse_decimal_number, parse_whole_number
+from prepflow.operators.boosting import BoostedTrees, fit_boosted_trees
 from prepflow.operators.cleaning import fill_missing, keyed_split
 from prepflow.operators.models import (
     assemble,
@@ -162,6 +164,14 @@ def run_csv_load(spark: SparkSession, path: str, output: str) -> DataFrame:
 # The fraud model
 # ---------------------------------------------------------------------------------------
 
+def fit_preparation(train: DataFrame) -> SQLTransformer:
+    """Fill values and amount scaling fitted on ``train``, to apply to any raw rows."""
+    fills = exact_median_values(train, V_COLUMNS + ["Amount"])
+    types = {c: "double" for c in V_COLUMNS + ["Amount"]}
+    lo, hi = amount_bounds(train)
+    return fill_and_scale_stage(fills, types, {"NormalizedAmount": ("Amount", lo, hi)})
+
+
 def fit_fraud_model(train: DataFrame, rounds: int = 100, seed: int = 42, **gbt_params) -> PipelineModel:
     """Fit fill values and amount scaling on ``train`` and train boosted trees on top.
 
@@ -169,15 +179,35 @@ def fit_fraud_model(train: DataFrame, rounds: int = 100, seed: int = 42, **gbt_p
     takes raw rows and adds ``probability``; it fills missing features with the train
     medians, so it can score any row.
     """
-    fills = exact_median_values(train, V_COLUMNS + ["Amount"])
-    types = {c: "double" for c in V_COLUMNS + ["Amount"]}
-    lo, hi = amount_bounds(train)
-    prep = fill_and_scale_stage(fills, types, {"NormalizedAmount": ("Amount", lo, hi)})
+    prep = fit_preparation(train)
     vector = assemble(["NormalizedAmount"] + [f"prep_{c}" for c in V_COLUMNS])
     labelled = train.withColumn("label", F.col("Class").cast("double"))
     return fit_pipeline(labelled, [prep, vector, boosted_classifier(rounds, seed, **gbt_params)])
 
 
+def prepared_features(preparation: SQLTransformer, rows: DataFrame, keep=()) -> DataFrame:
+    """The model features of raw rows, under their own names, after the columns ``keep``."""
+    filled = [F.col(f"prep_{c}").alias(c) for c in V_COLUMNS]
+    return preparation.transform(rows).select(*keep, "NormalizedAmount", *filled)
+
+
+def run_tree_training(train: DataFrame, output: str, rounds: int = 100, **params) -> BoostedTrees:
+    """Train second-order boosted trees and save them at ``output`` with their fitted preparation."""
+    preparation = fit_preparation(train)
+    prepared = materialize(prepared_features(preparation, train, keep=("Class",)), "fraud_trees")
+    model = fit_boosted_trees(prepared, MODEL_FEATURES, "Class", rounds, **params)
+    preparation.save(f"{output}/preparation")
+    model.save(f"{output}/trees")
+    return BoostedTrees.load(train.sparkSession, f"{output}/trees")
+
+
+def score_with_trees(path: str, rows: DataFrame, keep=("id",)) -> DataFrame:
+    """``keep`` columns and ``probability`` of raw rows, by a model that :func:`run_tree_training` saved."""
+    features = prepared_features(SQLTransformer.load(f"{path}/preparation"), rows, keep)
+    model = BoostedTrees.load(rows.sparkSession, f"{path}/trees")
+    return model.predict(features, keep).withColumnRenamed("prediction", "probability")
+
+
 def score(model: PipelineModel, rows: DataFrame, keep=("id",)) -> DataFrame:
     """``keep`` columns with ``probability`` (of class 1) and ``prediction`` (probability > 0.5)."""
     scored = model.transform(rows).select(*keep, positive_probability().alias("probability"))
@@ -379,6 +409,27 @@ def feature_drift(scores: DataFrame, transactions: DataFrame, seed: int = 42) ->
     return sizes.join(drift, ["score_month", "feature"], "left").select("score_month", "feature", "scored_values", "train_values", "drift")
 
 
+def version_comparison(scores: DataFrame, transactions: DataFrame) -> DataFrame:
+    """How often each pair of model versions was right on the transactions that both have scored.
+
+    Same counting rules as :func:`endpoint_accuracy`, without NaN probabilities.  Of a version's
+    scores for one transaction the latest counts.  Pairs are formed within a transaction, so their
+    number depends on the versions and not on how often they were called.
+    """
+    counted = counted_scores(scores, transactions).where(~F.isnan("probability") & F.col("model_version").isNotNull())
+    latest = counted.groupBy("id", "model_version").agg(
+        F.max(F.struct("scored_at", "score_id", (classify(F.col("probability")) == F.col("Class")).alias("right"))).alias("last")
+    )
+    versions = latest.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("model_version", "last.right"))).alias("a"))
+    first = versions.select(F.posexplode("a").alias("place", "a"), F.col("a").alias("all"))
+    pairs = first.select("a", F.explode(F.expr("slice(all, place + 2, size(all))")).alias("b"))
+    a, b = F.col("a.right"), F.col("b.right")
+    return pairs.groupBy(F.col("a.model_version").alias("version_a"), F.col("b.model_version").alias("version_b")).agg(
+        F.count("*").alias("shared"), F.count_if(a & b).alias("both_right"), F.count_if(a & ~b).alias("only_a_right"),
+        F.count_if(~a & b).alias("only_b_right"), F.count_if(~a & ~b).alias("both_wrong"),
+    )
+
+
 def run_quality_gate(
     spark: SparkSession,
     scores: DataFrame,
@@ -480,6 +531,12 @@ def fraud_batch_scoring(spark: SparkSession, folder: str, rounds: int = 100, see
     return score(fit_fraud_model(train, rounds, seed), tx)
 
 
+def fraud_model_trees(spark: SparkSession, folder: str, rounds: int = 100, seed: int = 42) -> DataFrame:
+    """Train the fraud model by second-order boosting, save it, and return every node of its trees."""
+    train, _ = labelled_parts(_tx(spark, folder), seed)
+    return run_tree_training(train, fresh_dir(spark, "fraud_model_trees"), rounds).nodes
+
+
 def model_save_reload(spark: SparkSession, folder: str, rounds: int = 100, seed: int = 42) -> DataFrame:
     """Save the fitted pipeline, load it back and score the test part with both."""
     train, test = labelled_parts(_tx(spark, folder), seed)
@@ -567,6 +624,11 @@ def fraud_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     return threshold_curve(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
 
 
+def fraud_version_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of two model versions is right more often, on the transactions that both have scored."""
+    return version_comparison(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
+
+
 def fraud_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far the transactions scored each month have moved from the training data."""
     return feature_drift(read_table(spark, folder, "fraud_scores"), _tx(spark, folder))
@@ -691,7 +753,7 @@ GROUP BY a.col, b.col
 """
 
 _COUNTED_SQL = """
-SELECT s.model_version, s.scored_at, s.probability, l.Class,
+SELECT id, s.score_id, s.model_version, s.scored_at, s.probability, l.Class,
        CASE WHEN s.probability > 0.5 THEN 1 ELSE 0 END AS pred
 FROM (SELECT DISTINCT ON (score_id) * FROM fraud_scores) s
 JOIN (SELECT DISTINCT id, Class FROM card_transactions WHERE Class IS NOT NULL) l USING (id)
@@ -740,6 +802,16 @@ SELECT model_version, threshold, CAST(flagged AS BIGINT) AS flagged, CAST(tp AS
 FROM r
 """
 
+# Pairs of versions by whether their latest scores of shared transactions are right.
+FRAUD_VERSION_COMPARISON_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (id, model_version) id, model_version AS v, pred = Class AS r
+           FROM ({_COUNTED_SQL}) WHERE NOT isnan(probability) ORDER BY id, model_version, scored_at DESC, score_id DESC)
+SELECT a.v AS version_a, b.v AS version_b, count(*) AS shared, count(*) FILTER (WHERE a.r AND b.r) AS both_right,
+       count(*) FILTER (WHERE a.r AND NOT b.r) AS only_a_right, count(*) FILTER (WHERE NOT a.r AND b.r) AS only_b_right,
+       count(*) FILTER (WHERE NOT a.r AND NOT b.r) AS both_wrong
+FROM s a JOIN s b ON a.id = b.id AND a.v < b.v GROUP BY ALL
+"""
+
 # Largest distance between the distributions of scored and train values, per month and feature.
 FRAUD_FEATURE_DRIFT_SQL = f"""
 WITH tx AS (SELECT DISTINCT ON (id) * FROM card_transactions),

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from prepflow.operators.relational import rows_to_json, skew_split_join
+from prepflow.operators.relational import hot_keys, rows_to_json, skew_split_join
 from prepflow.sources.readers import read_catalog_table, read_table, register_catalog_tables
-from prepflow.sources.sinks import publish_new, publish_to_topic, read_topic
+from prepflow.sources.sinks import publish_new, publish_to_topic, read_topic, save_bucketed_table
 from prepflow.workspace import fresh_dir
 
 FEED_COLUMNS = ["CustomerID", "Fullname", "SalesOrderID", "OrderDate", "TotalDue"]
@@ -33,6 +33,20 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return skew_split_join(o, c, "CustomerID", "inner").select(*FEED_COLUMNS)
 
 
+def customer_orders_in_place(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The same pairs from tables that are bucketed by customer, joined bucket by bucket.
+
+    Only the orders of customers that hold 1% of them or more are moved, to spread them over
+    many tasks.
+    """
+    hot = hot_keys(orders, "CustomerID")
+    rest = ~F.col("CustomerID").isin(hot) if hot else F.col("CustomerID").isNotNull()
+    pairs = orders.where(rest).join(customers.where(rest), "CustomerID").select(*FEED_COLUMNS)
+    if not hot:
+        return pairs
+    return pairs.union(customer_orders(*(t.where(F.col("CustomerID").isin(hot)) for t in (customers, orders))))
+
+
 def customer_order_messages(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The feed: one JSON ``value`` per matched order, keys in feed order, NULL fields omitted."""
     return rows_to_json(customer_orders(customers, orders), FEED_COLUMNS)
@@ -77,6 +91,18 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return cells.withColumn("retention", F.col("customers") / started)
 
 
+def save_order_tables(customers: DataFrame, orders: DataFrame, path: str, prefix: str = "", buckets: int = 64) -> tuple[str, str]:
+    """Keep both tables in the catalog, laid out by customer, with their files under ``path``.
+
+    ``prefix`` comes before the table names and may name a database (``sales.``).  Choose
+    ``buckets`` so that one holds about as much as a task should read.
+    """
+    names = f"{prefix}customers_by_id", f"{prefix}orders_by_customer"
+    for name, table in zip(names, (customers, orders)):
+        save_bucketed_table(table, name, "CustomerID", buckets, f"{path}/{name}")
+    return names
+
+
 def run_customer_orders_feed(
     spark: SparkSession,
     sink_format: str = "kafka",
@@ -109,6 +135,13 @@ def customer_orders_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).where(F.col("topic") == FEED_TOPIC).select("value")
 
 
+def customer_orders_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Save customers and orders as bucketed catalog tables and return their matched pairs, joined in place."""
+    tables = [read_table(spark, folder, name) for name in ("customers", "sales_orders")]
+    names = save_order_tables(*tables, fresh_dir(spark, "customer_orders_catalog_tables"))
+    return customer_orders_in_place(*(spark.table(name) for name in names))
+
+
 def customer_orders_incremental_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Run the feed three times into one topic: over the orders before 2024, then twice over all.
 
@@ -149,6 +182,11 @@ FROM customers c
 JOIN sales_orders o ON c.CustomerID = o.CustomerID
 """
 
+# The matched pairs behind the feed.
+CUSTOMER_ORDERS_CATALOG_TABLES_SQL = """
+SELECT CustomerID, Fullname, SalesOrderID, OrderDate, TotalDue FROM customers JOIN sales_orders USING (CustomerID)
+"""
+
 # Each different message once, with the run that first saw an order behind it.
 CUSTOMER_ORDERS_INCREMENTAL_FEED_SQL = f"""
 SELECT DISTINCT CASE WHEN json_extract_string(value, '$.OrderDate') < '2024' THEN 1 ELSE 2 END AS run, value

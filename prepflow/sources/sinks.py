@@ -22,6 +22,16 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
+def save_bucketed_table(df: DataFrame, table: str, key: str, buckets: int, path: str) -> None:
+    """Save a catalog table whose rows lie in ``buckets`` by ``key``, replacing an earlier one.
+
+    Tables with the same number of buckets join on ``key`` without a shuffle.  The rows of a key
+    that holds much of the table are written by several tasks.
+    """
+    spread = df.hint("rebalance", key)
+    spread.write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet folder; with ``partition_by`` one pass writes one sub-folder per value."""
     writer = df.write.mode("overwrite")

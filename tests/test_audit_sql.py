@@ -28,6 +28,7 @@ CASES = [
     ("alert_outbox_payloads", audit.ALERT_OUTBOX_PAYLOADS_SQL, (3,)),
     ("audit_alert_actor_counts", audit.AUDIT_ALERT_ACTOR_COUNTS_SQL, ()),
     ("audit_change_sessions", audit.AUDIT_CHANGE_SESSIONS_SQL, ()),
+    ("audit_unusual_alerts", audit.AUDIT_UNUSUAL_ALERTS_SQL, ()),
 ]
 
 

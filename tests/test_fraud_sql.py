@@ -23,6 +23,7 @@ CASES = [
     ("fraud_endpoint_daily_accuracy", fraud.FRAUD_ENDPOINT_DAILY_ACCURACY_SQL),
     ("fraud_threshold_curve", fraud.FRAUD_THRESHOLD_CURVE_SQL),
     ("fraud_feature_drift", fraud.FRAUD_FEATURE_DRIFT_SQL),
+    ("fraud_version_comparison", fraud.FRAUD_VERSION_COMPARISON_SQL),
 ]
 
 

@@ -107,3 +107,26 @@ def test_failed_run_publishes_nothing(spark, tmp_path):
         publish_new(messages, "t", f"{tmp_path}/topic", run)
     publish_new(messages.limit(1), "other", f"{tmp_path}/topic", 3)
     assert sorted(map(tuple, read_topic(spark, f"{tmp_path}/topic").collect())) == [("other", "a", 3), ("t", "a", 1), ("t", "b", 1)]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_catalog_tables_match_duckdb_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert_same(orders.customer_orders_catalog_tables(spark, folder), folder, orders.CUSTOMER_ORDERS_CATALOG_TABLES_SQL)
+
+
+def test_bucketed_tables_join_without_an_exchange(spark, tmp_path):
+    customers = spark.range(500).selectExpr("id AS CustomerID", "string(id) AS Fullname")
+    placed = spark.range(2000).selectExpr("id AS SalesOrderID", "id % 500 AS CustomerID", "DATE '2024-01-01' AS OrderDate", "1.5BD AS TotalDue")
+    names = orders.save_order_tables(customers, placed, str(tmp_path), "plan_test_", buckets=4)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        pairs = orders.customer_orders_in_place(*(spark.table(n) for n in names))
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert pairs.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        for name in names:
+            spark.sql(f"DROP TABLE {name}")
