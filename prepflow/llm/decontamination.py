@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.llm.words import shingle_hashes, text_pieces, without_punctuation, word_hashes, word_spans
+from prepflow.llm.words import joined_ranges, shingle_hashes, text_pieces, without_punctuation, word_hashes, word_spans
 from prepflow.sources.readers import read_table
 
 #: Words of a passage, and words from one passage to the next.
@@ -96,8 +96,10 @@ class PartStatistics:
 
 
 class ItemIndex:
-    """Inverted index of test items with the highest impact of each word per block of item parts.
+    """Inverted index of test items; each word's list is cut into blocks with their highest impact.
 
+    A word has entries only for the parts and blocks that hold it, so the index grows with the
+    length of the items.
     An index of some of the items takes the ``statistics`` of all, so that scores do not depend
     on which items are indexed together.
     """
@@ -121,9 +123,13 @@ class ItemIndex:
         order = np.lexsort((part, place))
         self.part, self.impact = part[order], impact[order]
         self.first = np.searchsorted(place[order], np.arange(len(self.terms) + 1))
-        self.block_highest = np.zeros((len(self.terms) + 1, -(-len(parts) // BLOCK_PARTS)), np.float32)
-        np.maximum.at(self.block_highest, (place, part // BLOCK_PARTS), impact.astype(np.float32))
-        self.highest = self.block_highest.max(axis=1, initial=0).astype(float)
+        term, block = place[order], self.part // BLOCK_PARTS
+        opens = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))
+        self.block, self.blocks = block[opens], -(-len(parts) // BLOCK_PARTS)
+        self.block_highest = np.maximum.reduceat(self.impact, opens) if parts else np.zeros(0)
+        self.first_block = np.searchsorted(term[opens], np.arange(len(self.terms) + 1))
+        highest = np.maximum.reduceat(self.impact, self.first[:-1]) if parts else np.zeros(0)
+        self.highest = np.append(highest, 0.0)
 
     def term_ids(self, words: np.ndarray) -> np.ndarray:
         """Places of words in the index; unknown words get the last place, which has no impact."""
@@ -141,11 +147,12 @@ class ItemIndex:
             own = np.unique(terms[starts[passage] : ends[passage]])
             if self.highest[own].sum() < slack:
                 continue
-            blocks = self.block_highest[own].sum(axis=0) >= slack
+            own = own[own < len(self.terms)]
+            held = joined_ranges(self.first_block[own], self.first_block[own + 1])
+            blocks = np.bincount(self.block[held], self.block_highest[held], self.blocks) >= slack
             if not blocks.any():
                 continue
-            own = own[own < len(self.terms)]
-            postings = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in own])
+            postings = joined_ranges(self.first[own], self.first[own + 1])
             postings = postings[blocks[self.part[postings] // BLOCK_PARTS]]
             scores = np.bincount(self.part[postings], self.impact[postings])
             for part in np.flatnonzero(scores >= threshold).tolist():

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from prepflow.llm.words import joined_ranges
 from prepflow.sources.readers import read_table
 from prepflow.workspace import materialize
 
@@ -20,8 +21,8 @@ TRAINING_DOCUMENTS = 10_000
 #: Words kept per language, most frequent first, and n-grams kept per language and length.
 WORDS, GRAMS, LONGEST_GRAM = 50_000, 20_000, 5
 
-#: Words whose scores a task remembers.
-_CACHED_WORDS = 200_000
+#: Scores of words that a task remembers, one for each language of a word.
+_CACHED_SCORES = 800_000
 
 #: What a word's evidence loses for each step to shorter n-grams.
 BACKOFF = 0.7
@@ -66,57 +67,66 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageModel:
-    """Log frequencies per language of known words and n-grams; size 0 stands for words."""
+    """Log frequencies per language of known words and n-grams; size 0 stands for words.
+
+    An item has an entry only for the languages it was seen in.  In the others it counts half a
+    time, which is one number for each language and size.
+    """
 
     def __init__(self, counts: list[tuple[str, int, str, int]], totals: dict[tuple[str, int], int]):
         self.languages = sorted({lang for lang, _, _, _ in counts})
         place = {lang: i for i, lang in enumerate(self.languages)}
         self.rows: dict[int, dict[str, int]] = {size: {} for size in range(LONGEST_GRAM + 1)}
-        first = 0
-        tables = []
-        for size, items in self.rows.items():
-            own = [(place[lang], item, n) for lang, s, item, n in counts if s == size]
-            for _, item, _ in own:
-                items.setdefault(item, first + len(items))
-            table = np.full((len(items), len(place)), 0.5)
-            for lang, item, n in own:
-                table[items[item] - first, lang] += n
-            whole = [totals.get((lang, size), 0) + 0.5 * len(items) + 1 for lang in self.languages]
-            tables.append(np.log(table / np.array(whole)))
-            first += len(items)
-        self.scores = np.concatenate(tables)
+        row_of = np.zeros(len(counts), np.int64)
+        total = 0
+        for i, (_, size, item, _) in enumerate(counts):
+            row_of[i] = self.rows[size].setdefault(item, total)
+            total += row_of[i] == total
+        order = np.argsort(row_of, kind="stable")
+        self.first = np.searchsorted(row_of[order], np.arange(total + 1))
+        self.langs = np.array([place[lang] for lang, _, _, _ in counts], np.int64)[order]
+        self.gains = np.log1p(2.0 * np.array([n for _, _, _, n in counts], float))[order]
+        whole = [[totals.get((lang, size), 0) + 0.5 * len(items) + 1 for lang in self.languages] for size, items in self.rows.items()]
+        self.unseen = np.log(0.5 / np.array(whole))
+        self.cached_words = max(2, _CACHED_SCORES // max(1, len(place)))
         self.cache: dict[str, int] = {}
-        self.evidence = np.zeros((_CACHED_WORDS, len(place)))
+        self.evidence: np.ndarray | None = None
 
-    def _known_parts(self, word: str) -> tuple[float, list[int]]:
-        """Rows of the word, or of its longest known n-grams, and what their mean score counts."""
+    def _known_parts(self, word: str) -> tuple[float, int, list[int]]:
+        """What the word's score counts, and the size and rows of it or its longest known n-grams."""
         row = self.rows[0].get(word)
         if row is not None:
-            return 1.0, [row]
+            return 1.0, 0, [row]
         weight = 1.0
         for size in range(LONGEST_GRAM, 0, -1):
             weight *= BACKOFF
             rows = self.rows[size]
             if known := [rows[g] for g in grams_of(word, size) if g in rows]:
-                return weight, known
-        return 0.0, [0]
+                return weight, size, known
+        return 0.0, 0, [0]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log frequency of words in each language, backing off to n-grams for unknown ones."""
-        weights, parts = zip(*map(self._known_parts, words))
+        weights, sizes, parts = zip(*map(self._known_parts, words))
         counts = np.array([len(p) for p in parts])
-        sums = np.add.reduceat(self.scores[[r for p in parts for r in p]], np.cumsum(counts) - counts)
-        return sums * (np.array(weights) / counts)[:, None]
+        rows = np.array([r for p in parts for r in p])
+        starts, ends = self.first[rows], self.first[rows + 1]
+        seen, word = joined_ranges(starts, ends), np.repeat(np.repeat(np.arange(len(words)), counts), ends - starts)
+        gains = np.bincount(word * len(self.languages) + self.langs[seen], self.gains[seen], len(words) * len(self.languages))
+        mean = gains.reshape(len(words), -1) / counts[:, None] + self.unseen[list(sizes)]
+        return mean * np.array(weights)[:, None]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the evidence; ``und`` without any letter."""
         words = words_of(text)
         if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNDETERMINED, 0.0
+        if self.evidence is None:
+            self.evidence = np.zeros((self.cached_words, len(self.languages)))
         total = np.zeros(len(self.languages))
-        for start in range(0, len(words), _CACHED_WORDS // 2):
-            part = words[start : start + _CACHED_WORDS // 2]
-            if len(self.cache) + len(part) > _CACHED_WORDS:
+        for start in range(0, len(words), self.cached_words // 2):
+            part = words[start : start + self.cached_words // 2]
+            if len(self.cache) + len(part) > self.cached_words:
                 self.cache.clear()
             rows = list(map(self.cache.get, part))
             if None in rows:
@@ -143,12 +153,16 @@ def equal_share(sizes: list[int], total: int) -> float:
     return float(max(sizes, default=0))
 
 
-def train_language_model(labelled: DataFrame, text_column: str, lang_column: str, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
+def train_language_model(
+    labelled: DataFrame, text_column: str, lang_column: str, documents: int = TRAINING_DOCUMENTS,
+    most_words: int | None = WORDS, most_grams: int | None = GRAMS,
+) -> LanguageModel:
     """Count words and n-grams per language in about ``documents`` rows, picked by a hash of the text.
 
     Each language gives an equal share of them, or all its rows when it has fewer, so that rare
-    languages are learned beside very common ones.  Rows without a language are left out.  The model holds at most ``WORDS`` words and, for each
-    length, ``GRAMS`` n-grams of a language, each seen more than once.
+    languages are learned beside very common ones.  Rows without a language are left out.  The
+    model holds at most ``most_words`` words and, for each length, ``most_grams`` n-grams of a
+    language (None: all), each seen more than once.
     """
     rows = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
     rows = rows.select(F.col(lang_column).cast("string").alias("lang"), F.col(text_column).alias("text"))
@@ -166,8 +180,9 @@ def train_language_model(labelled: DataFrame, text_column: str, lang_column: str
     )
     totals = {(r.lang, r["size"]): r.n for r in both.groupBy("lang", "size").agg(F.sum("n").alias("n")).collect()}
     order = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "item")
-    most = F.when(F.col("size") == 0, WORDS).otherwise(GRAMS)
-    kept = both.where("n > 1").withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= most).drop("_place")
+    most = F.when(F.col("size") == 0, F.lit(most_words)).otherwise(F.lit(most_grams))
+    within = F.coalesce(F.col("_place") <= most, F.lit(True))
+    kept = both.where("n > 1").withColumn("_place", F.row_number().over(order)).where(within).drop("_place")
     table = kept.toArrow()
     return LanguageModel(list(zip(*(table.column(c).to_pylist() for c in ("lang", "size", "item", "n")))), totals)
 

@@ -48,22 +48,23 @@ def drop_boilerplate_lines(
     lists = (
         boilerplate_lines(pages, site_column, text_column, ratio, least_pages)
         .groupBy("site")
-        .agg(F.collect_list("line").alias("_boilerplate"))
-        .withColumnRenamed("site", "_site")
+        .agg(F.collect_list("line").alias("boilerplate"))
+        .withColumnRenamed("site", "listed")
     )
     lists = materialize(lists, "line_dups")  # so that Spark knows its size and need not shuffle texts for a small one
-    joined = pages.join(lists, pages[site_column].eqNullSafe(lists["_site"]), "left")
-    whole = F.split(F.col(text_column), "\n")
-    filled = F.filter(whole, lambda line: F.trim(line) != "")
+    # The input's columns travel inside one column, so that their names may be any.
+    rows = pages.select(F.struct("*").alias("page"), F.col(site_column).alias("site"), F.split(text_column, "\n").alias("whole"))
+    joined = rows.join(lists, rows["site"].eqNullSafe(lists["listed"]), "left")
+    hashes = F.transform("whole", lambda line: F.xxhash64(F.trim(line)))
+    joined = joined.withColumn("found", F.array_intersect(hashes, "boilerplate"))
     left = F.when(
-        F.col("_boilerplate").isNotNull(),
-        F.filter(whole, lambda line: (F.trim(line) == "") | ~F.array_contains("_boilerplate", F.xxhash64(F.trim(line)))),
-    ).otherwise(whole)
-    kept = joined.withColumn("_left", left).withColumn("n_lines", F.coalesce(F.size(filled), F.lit(0)))
-    n_left = F.size(F.filter("_left", lambda line: F.trim(line) != ""))
-    removed = F.when(F.col(text_column).isNull(), F.lit(0)).otherwise(F.col("n_lines") - n_left)
-    kept = kept.withColumn("n_removed", removed).withColumn(text_column, F.array_join("_left", "\n"))
-    return kept.select(*[F.col(c) for c in pages.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
+        F.size("found") > 0,
+        F.filter("whole", lambda line: (F.trim(line) == "") | ~F.array_contains("found", F.xxhash64(F.trim(line)))),
+    ).otherwise(F.col("whole"))
+    filled = lambda lines: F.coalesce(F.size(F.filter(lines, lambda line: F.trim(line) != "")), F.lit(0))
+    kept = joined.withColumn("left", left).withColumn("n_lines", filled("whole")).withColumn("n_removed", F.col("n_lines") - filled("left"))
+    column = lambda c: F.array_join("left", "\n") if c == text_column else F.col("page").getField(c)
+    return kept.select(*[column(c).alias(c) for c in pages.columns if c not in ("n_lines", "n_removed")], "n_lines", "n_removed")
 
 
 def document_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

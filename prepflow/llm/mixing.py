@@ -146,10 +146,12 @@ def mix_to_weights(
         known = known & F.col(f"p.{n}").eqNullSafe(F.col(f"c.{n}"))
     plan = plan.alias("p").join(cuts.alias("c"), known, "left").select(*[f"p.{n}" for n in names], "_epoch", "_cut_part", "_cut")
     plan = materialize(plan, "mixing")  # so that Spark knows its size and need not shuffle texts for a small one
+    # The input's columns travel inside one column, so that their names may be any.
+    whole = documents.select(F.struct("*").alias("_row"), *[F.col(c).alias(f"_d{n}") for c, n in zip(levels, names)], id_column)
     matched = F.lit(True)
-    for c, n in zip(levels, names):
-        matched = matched & documents[c].eqNullSafe(plan[n])
-    drawn = documents.drop("epoch").join(plan, matched).withColumn("_turn", turn)
+    for n in names:
+        matched = matched & whole[f"_d{n}"].eqNullSafe(plan[n])
+    drawn = whole.join(plan, matched).withColumn("_turn", turn)
     part = F.shiftrightunsigned("_turn", 52)
     again = F.col("_cut_part").isNull() | (part < F.col("_cut_part")) | (
         (part == F.col("_cut_part")) & F.coalesce(F.col("_turn") <= F.col("_cut"), F.lit(False))
@@ -157,7 +159,7 @@ def mix_to_weights(
     times = F.col("_epoch") + again.cast("int")
     drawn = drawn.withColumn("_times", times).where("_times > 0")
     return drawn.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1))).select(
-        *[c for c in documents.columns if c != "epoch"], "epoch"
+        *[F.col("_row").getField(c).alias(c) for c in documents.columns if c != "epoch"], "epoch"
     )
 
 

@@ -143,13 +143,13 @@ def judge_urls(
     The classifier is trained on ``labelled`` (the URL column and ``label``).  Adds ``host``,
     ``path``, ``rule``, ``verdict`` (allow or block) and ``unwanted`` (the classifier's
     probability), replacing columns of the same names.  NULL URLs and those without ``://`` have
-    an empty host and path, fit no rule and are allowed.
+    an empty host and path and fit no rule, so the classifier judges them.
     """
     scored = UrlClassifier(url_column).fit(labelled).predict(urls.drop("host", "path", "rule", "verdict"))
     url = F.col(url_column)
     judged = scored.withColumn("host", url_host(url)).withColumn("path", url_path(url))
     judged = judged.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    own = F.when((F.col("unwanted") >= threshold) & (F.col("host") != ""), "block").otherwise("allow")
+    own = F.when(F.col("unwanted") >= threshold, "block").otherwise("allow")
     return judged.withColumn("rule", F.col("_rule.rule")).withColumn("verdict", F.coalesce("_rule.verdict", own)).drop("_rule")
 
 

@@ -135,6 +135,12 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np
     return hashes, owners
 
 
+def joined_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def distinct_by_text(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of each text, ordered by text and then by hash."""
     order = np.lexsort((hashes, owners))

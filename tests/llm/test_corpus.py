@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import io
+import math
 
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from prepflow.llm import decontamination, language, licences, mixing, url_filter, warc
+from prepflow.llm import decontamination, language, licences, line_dups, mixing, url_filter, warc
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -71,7 +72,7 @@ def test_url_rules_and_held_out_urls(spark):
     rows = [
         ("http://A.Example.NET/en/1", "example.net/en/", "allow"), ("http://x.net/", "net/", "block"), ("http://x.net", None, None),
         ("https://example.com/de/?a=1", "example.com/de/", "block"), ("https://org/fr/#x", "org/fr/", "allow"), ("http://notexample.com/de/", None, None),
-        (None, None, "allow"), ("no scheme", None, "allow"),
+        (None, None, None), ("no scheme", None, None),
     ]
     urls = spark.createDataFrame(rows, "url string, wanted string, expected string")
     url = lambda i: (f"http://buy-{i}-now-{i * 7}.shop.example/{i}/{i}?a={i}&b=2", 1) if i % 2 else (f"http://news.example/story-{i % 9}", 0)
@@ -126,3 +127,50 @@ def test_mixture_follows_weights(spark):
     assert {r.domain: r.n for r in twice.groupBy("domain").agg(F.sum("size").alias("n")).collect()} == {"books": 40_000.0, "web": 20_000.0}
     assert twice.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
     assert mixing.mix_to_weights(docs.limit(0), ["domain"], {}, F.col("size")).count() == 0
+
+
+def test_leaks_equal_an_exhaustive_search(spark):
+    """Scores follow BM25 over item parts; here every item is one part and every text one passage."""
+    words = [f"w{i * i % 53}" for i in range(1500)]
+    items = [" ".join(words[i * 23 : i * 23 + 15 + i % 30]) for i in range(45)]
+    texts = [" ".join(words[i * 31 : i * 31 + 90]) for i in range(40)]
+    table = lambda rows, schema: spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], schema)
+    marked = decontamination.mark_leaks(
+        table([(t,) for t in texts], "doc_id long, text string"),
+        table([(t, None) for t in items], "item_id long, question string, answer string"), threshold=0.7, question_overlap=0.0,
+    )
+    got = {(r.doc_id, x.item_id): x.score for r in marked.collect() for x in r.leaks}
+    split = [t.split() for t in items]
+    mean = sum(map(len, split)) / len(split)
+    rarity = lambda w: math.log1p((len(split) - sum(w in s for s in split) + 0.5) / (sum(w in s for s in split) + 0.5))
+    want = {}
+    for item, own in enumerate(split):
+        norm = 1.2 * (0.25 + 0.75 * len(own) / mean)
+        impact = {w: rarity(w) * own.count(w) * 2.2 / (own.count(w) + norm) for w in set(own)}
+        for doc, text in enumerate(texts):
+            score = sum(v for w, v in impact.items() if w in text.split()) / sum(impact.values())
+            if score >= 0.7:
+                want[doc, item] = score
+    assert len(want) > 20 and got == pytest.approx(want)
+
+
+def test_boilerplate_equals_a_plain_count_and_any_column_name_is_kept(spark):
+    pages = [(i, "a" if i % 3 else None, f"menu\n line {i}\n\n{'often' if i % 2 else 'x' + str(i)}", "own", i) for i in range(60)]
+    pages += [(60, "a", None, "own", 1), (61, "b", "menu", "own", 2), (62, "b", "", None, None)]
+    df = spark.createDataFrame(pages, "doc_id long, source string, text string, _site string, boilerplate long")
+    got = {r.doc_id: r for r in line_dups.drop_boilerplate_lines(df, ratio=0.3).collect()}
+    assert len(got) == 63
+    for i, source, text, site, number in pages:
+        on_site = {t for _, s, t, _, _ in pages if s == source}
+        share = lambda line: sum(line.strip() in [x.strip() for x in (t or "").split("\n")] for t in on_site)
+        lines = text.split("\n") if text is not None else []
+        left = [x for x in lines if not x.strip() or share(x) < 3 or share(x) <= 0.3 * len(on_site)]
+        assert got[i].text == (None if text is None else "\n".join(left))
+        assert (got[i].n_removed, got[i]._site, got[i].boilerplate) == (len(lines) - len(left), site, number)
+
+
+def test_mixture_keeps_columns_of_any_name(spark):
+    df = spark.range(100).selectExpr("id AS doc_id", "'web' AS domain", "id AS _epoch", "id AS _turn", "1 AS _l0")
+    got = mixing.mix_to_weights(df, ["domain"], {}, F.lit(2), share=1.0, epochs=1)
+    assert got.columns == ["doc_id", "domain", "_epoch", "_turn", "_l0", "epoch"]
+    assert got.where("_epoch = doc_id AND _turn = doc_id").count() == 100
