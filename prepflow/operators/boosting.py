@@ -1,18 +1,25 @@
 """Second-order boosted trees, trained on histograms of gradients and Hessians.
 
-Features are cut at quantiles once, so that a row is one byte per feature from then on.  For each
-level of a tree every task sums gradients and Hessians per node, feature and byte, Spark adds
-these sums up, and the driver picks the splits from them.  The sums' size depends on the nodes and
-features and never on the rows, none of which reaches the driver.
+Features are cut at quantiles once, so that a row is one byte per feature from then on; rows are
+kept in chunks of many.  For each level of a tree every task sums gradients and Hessians per node,
+feature and byte, Spark adds these sums up, and the driver picks the splits from them.  Of two
+sibling nodes only the smaller is summed; the other is what remains of their parent.  The sums'
+size depends on the nodes and features and never on the rows, none of which reaches the driver.
+
+Where features take few values together, such as an hour and a speed, Spark adds up the rows that
+no tree can tell apart once, and all trees grow from these sums.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +29,22 @@ from prepflow.workspace import materialize
 #: Parts into which quantiles divide a feature; a row's part fits into one byte.
 PARTS = 256
 
-#: Trees after which the rows' scores are written.  Later trees are applied again in each pass.
+#: Rows kept together as one record while trees are trained.
+CHUNK_ROWS = 1 << 15
+
+#: Trees after which the rows' scores are written, so that a lost executor costs few trees.
 TREES_PER_WRITE = 10
 
+#: Most combinations of feature parts whose sums are kept together.
+MOST_COMBINATIONS = 1 << 16
+
+#: Random groups into which rows with equal feature parts fall; a tree draws groups.
+DRAW_GROUPS = 16
+
 TREE_SCHEMA = "tree int, node int, feature string, threshold double, gain double, rows bigint, hessian double, value double"
 
+_CHUNK_SCHEMA = "at bigint, cells binary, label binary, score binary"
+
 
 def quantile_cuts(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
     """The distinct k/256 quantiles, k = 1 .. 255, of each feature.
@@ -58,38 +76,62 @@ class Tree:
         size = 2 << depth
         return cls(np.full(size, -1), np.zeros(size), np.zeros(size))
 
-    def nodes_of(self, cells: np.ndarray) -> np.ndarray:
-        """The node where each row ends; ``cells`` holds a row's features in the unit of ``cut``."""
-        node, row = np.ones(len(cells), np.int64), np.arange(len(cells))
-        for _ in range(len(self.feature).bit_length() - 2):
+    def nodes_of(self, cells: np.ndarray, levels: int | None = None) -> np.ndarray:
+        """The node that each row reaches, at most ``levels`` below the root.
+
+        ``cells`` has a line per feature and a column per row, in the unit of ``cut``.
+        """
+        node, row = np.ones(cells.shape[1], np.int64), np.arange(cells.shape[1])
+        for _ in range(len(self.feature).bit_length() - 2 if levels is None else levels):
             feature = self.feature[node]
-            left = cells[row, feature] < self.cut[node]
+            left = cells[feature, row] < self.cut[node]
             node = np.where(feature >= 0, 2 * node + ~left, node)
         return node
 
 
-def _cell_rows(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(batch.column("cells").to_pylist()), np.uint8).reshape(-1, width)
+def _parts(batch: pa.RecordBatch, cuts: list[np.ndarray]) -> np.ndarray:
+    """The part of its feature in which each value lies; missing values are in the last."""
+    columns = (batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(len(cuts)))
+    return np.stack([np.searchsorted(c, x, side="right") for c, x in zip(cuts, columns)])
+
+
+def _chunk(at: int, cells: np.ndarray, label: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([at], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (cells, label, score))]
+    return pa.record_batch(columns, ["at", "cells", "label", "score"])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for at, *packed in zip(*batch.columns):
+            cells, label, score = (np.frombuffer(x.as_buffer(), t) for x, t in zip(packed, (np.uint8, float, float)))
+            yield at.as_py(), cells.reshape(width, -1), label, score
 
 
-def _to_cells(cuts: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _to_chunks(cuts: list[np.ndarray], start: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def packed() -> pa.RecordBatch:
+            cells, labels = (np.concatenate(x, axis=-1) for x in list(zip(*waiting))[1:])
+            return _chunk(waiting[0][0], cells, labels, np.full(len(labels), start))
+
         for batch in batches:
-            columns = [batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(len(cuts))]
-            cells = np.stack([np.searchsorted(c, x, side="right") for c, x in zip(cuts, columns)], axis=1).astype(np.uint8)
-            packed = pa.array([row.tobytes() for row in cells], pa.binary())
-            yield pa.record_batch([packed, *batch.columns[len(cuts) :]], ["cells", "label", "score", "at"])
+            if batch.num_rows:
+                waiting.append((batch.column("at")[0].as_py(), _parts(batch, cuts).astype(np.uint8), batch.column("label").to_numpy()))
+                size += batch.num_rows
+            if size >= CHUNK_ROWS:
+                yield packed()
+                waiting, size = [], 0
+        if waiting:
+            yield packed()
 
     return run
 
 
-def _add_trees(trees: list[Tree], width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _add_tree(tree: Tree, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells, score = _cell_rows(batch, width), batch.column("score").to_numpy()
-            for tree in trees:
-                score = score + tree.value[tree.nodes_of(cells)]
-            yield pa.record_batch([batch.column("cells"), batch.column("label"), pa.array(score), batch.column("at")], batch.schema.names)
+        for at, cells, label, score in _chunks(batches, width):
+            yield _chunk(at, cells, label, score + tree.value[tree.nodes_of(cells)])
 
     return run
 
@@ -102,53 +144,160 @@ def _drawn(at: np.ndarray, tree: int, seed: int, share: float) -> np.ndarray:
     return (x >> np.uint64(11)).astype(float) < share * 2.0**53
 
 
-def _sums(
-    trees: list[Tree], growing: Tree, nodes: np.ndarray, width: int, logistic: bool, draw: tuple[int, int, float]
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sums of gradients, Hessians and rows per node of ``nodes``, feature and part of the feature."""
+def _histogram(
+    growing: Tree, nodes: np.ndarray, cells: np.ndarray, label: np.ndarray, score: np.ndarray, count: np.ndarray | None, logistic: bool
+) -> np.ndarray:
+    """Sums of gradients, Hessians and rows per node of ``nodes``, feature and part of the feature.
+
+    With ``count``, each column of ``cells`` stands for so many rows and ``label`` is their sum.
+    """
+    slot_of = np.full(len(growing.feature), -1)
+    slot_of[nodes] = np.arange(len(nodes))
+    slot = slot_of[growing.nodes_of(cells, int(nodes[0]).bit_length() - 1)]
+    used = slot >= 0
+    if count is not None:
+        used &= count > 0
+        count = count[used]
+    cells, slot, score, label = cells[:, used], slot[used] * PARTS, score[used], label[used]
+    expected = 1 / (1 + np.exp(-score)) if logistic else score
+    hessian = expected * (1 - expected) if logistic else np.ones(len(score))
+    gradient = expected - label if count is None else expected * count - label
+    hessian = hessian if count is None else hessian * count
+    total = np.empty((3, len(nodes), len(cells), PARTS))
+    for i, part in enumerate(cells):
+        place = slot + part
+        for j, weight in enumerate((gradient, hessian, count)):
+            total[j, :, i] = np.bincount(place, weight, len(nodes) * PARTS).reshape(-1, PARTS)
+    return total
+
+
+class _Rows:
+    """Training rows in chunks, each with its score so far."""
+
+    def __init__(self, inputs: DataFrame, cuts: list[np.ndarray], start: float):
+        self.width, self.trees, self.kept = len(cuts), 0, []
+        self.state = materialize(inputs.mapInArrow(_to_chunks(cuts, start), _CHUNK_SCHEMA), "boosting")
+
+    def draw(self, tree: int, seed: int, share: float) -> None:
+        self.drawn = (tree, seed, share)
+
+    def histogram(self, growing: Tree, nodes: np.ndarray, logistic: bool) -> np.ndarray:
+        width, draw, shape = self.width, self.drawn, (3, self.width, PARTS)
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((3, len(nodes), width, PARTS))
+            for at, cells, label, score in _chunks(batches, width):
+                if draw[2] < 1:
+                    used = _drawn(at + np.arange(len(label)), *draw)
+                    cells, label, score = cells[:, used], label[used], score[used]
+                total += _histogram(growing, nodes, cells, label, score, None, logistic)
+            yield packed({i: total[:, i] for i in range(len(nodes))})
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = {}
+            for batch in batches:
+                for slot, part in zip(*batch.columns):
+                    total[slot.as_py()] = total.get(slot.as_py(), 0) + np.frombuffer(part.as_buffer())
+            yield packed(total)
+
+        def packed(total: dict[int, np.ndarray]) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(list(total), pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], ["slot", "sums"])
+
+        schema = "slot int, sums binary"
+        found = self.state.mapInArrow(sums, schema).repartition("slot").mapInArrow(add, schema).toArrow()
+        self.release(1)
+        total = np.zeros((3, len(nodes), width, PARTS))
+        for slot, part in zip(found["slot"].to_pylist(), found["sums"]):
+            total[:, slot] = np.frombuffer(part.as_buffer()).reshape(shape)
+        return total
+
+    def add(self, tree: Tree) -> None:
+        self.trees += 1
+        state = self.state.mapInArrow(_add_tree(tree, self.width), _CHUNK_SCHEMA)
+        if self.trees % TREES_PER_WRITE:
+            self.state = state.persist()
+            self.kept.append(self.state)
+        else:
+            self.state = materialize(state, "boosting")
+            self.release()
+
+    def release(self, newest: int = 0) -> None:
+        """Drop kept scores, except the ``newest``."""
+        while len(self.kept) > newest:
+            self.kept.pop(0).unpersist()
+
+
+@dataclass
+class _Combinations:
+    """Sums of the rows in each random group of each combination of feature parts."""
+
+    cells: np.ndarray
+    place: np.ndarray
+    count: np.ndarray
+    label: np.ndarray
+    start: float
+
+    def __post_init__(self):
+        self.score = np.full(self.cells.shape[1], self.start)
+
+    def draw(self, tree: int, seed: int, share: float) -> None:
+        used = _drawn(np.arange(len(self.place)), tree, seed, share)
+        self.drawn = [np.bincount(self.place, x * used, len(self.score)) for x in (self.label, self.count)]
+
+    def histogram(self, growing: Tree, nodes: np.ndarray, logistic: bool) -> np.ndarray:
+        label, count = self.drawn
+        return _histogram(growing, nodes, self.cells, label, self.score, count, logistic)
+
+    def add(self, tree: Tree) -> None:
+        self.score = self.score + tree.value[tree.nodes_of(self.cells)]
+
+    def release(self) -> None:
+        """Nothing is kept on the cluster."""
+
+
+def _combinations(inputs: DataFrame, cuts: list[np.ndarray]) -> tuple | None:
+    """The first four fields of :class:`_Combinations`, None where there are too many of them."""
+    sizes = [len(c) + 1 for c in cuts]
+    if math.prod(sizes) >= 1 << 62:
+        return None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(nodes) * width * PARTS
-        total = np.zeros((3, size))
-        slot_of = np.full(len(growing.feature), -1)
-        slot_of[nodes] = np.arange(len(nodes))
         for batch in batches:
-            cells, score, label = _cell_rows(batch, width), batch.column("score").to_numpy(), batch.column("label").to_numpy()
-            for tree in trees:
-                score = score + tree.value[tree.nodes_of(cells)]
-            slot = slot_of[growing.nodes_of(cells)]
-            used = (slot >= 0) & _drawn(batch.column("at").to_numpy(), *draw)
-            cells, slot, score, label = cells[used], slot[used], score[used], label[used]
-            expected = 1 / (1 + np.exp(-score)) if logistic else score
-            hessian = expected * (1 - expected) if logistic else np.ones(len(score))
-            place = ((slot[:, None] * width + np.arange(width)) * PARTS + cells).ravel()
-            for i, weight in enumerate((expected - label, hessian, np.ones(len(score)))):
-                total[i] += np.bincount(place, np.repeat(weight, width), size)
-        filled = np.flatnonzero(total[2])
-        yield pa.record_batch([pa.array(filled), *(pa.array(t[filled]) for t in total)], ["place", "g", "h", "n"])
+            at = batch.column("at").to_numpy()
+            group = sum((1 << i) * _drawn(at, i, 0, 0.5) for i in range(DRAW_GROUPS.bit_length() - 1))
+            yield pa.record_batch([pa.array(np.ravel_multi_index(tuple(_parts(batch, cuts)), sizes)), pa.array(group), batch.column("label")], ["code", "draw", "label"])
 
-    return run
+    sums = inputs.mapInArrow(run, "code bigint, draw bigint, label double").groupBy("code", "draw")
+    sums = materialize(sums.agg(F.count("*").cast("double").alias("n"), F.sum("label").alias("label")), "boosting")
+    if sums.select("code").distinct().count() > MOST_COMBINATIONS:
+        return None
+    found = sums.orderBy("code", "draw").toArrow()
+    codes, place = np.unique(found["code"].to_numpy(), return_inverse=True)
+    cells = np.stack(np.unravel_index(codes, sizes)).astype(np.uint8)
+    return cells, place, found["n"].to_numpy(), found["label"].to_numpy()
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: its features in order, and its nodes as a table (``TREE_SCHEMA``)."""
+    """A fitted model: its features in order, its nodes as a table (``TREE_SCHEMA``), and the score before the first tree."""
 
     features: list[str]
     nodes: DataFrame
     logistic: bool = True
+    start: float = 0.0
 
     def save(self, path: str) -> None:
         """Write the model to a new folder; it fails where one exists."""
         spark = self.nodes.sparkSession
         self.nodes.coalesce(1).write.parquet(f"{path}/nodes")
-        spark.createDataFrame([(self.features, self.logistic)], "features array<string>, logistic boolean").coalesce(1).write.parquet(f"{path}/model")
+        model = spark.createDataFrame([(self.features, self.logistic, self.start)], "features array<string>, logistic boolean, start double")
+        model.coalesce(1).write.parquet(f"{path}/model")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Read a model written by :meth:`save`."""
-        model = spark.read.parquet(f"{path}/model").first()
-        return cls(list(model.features), spark.read.schema(TREE_SCHEMA).parquet(f"{path}/nodes"), model.logistic)
+        model = spark.read.schema("features array<string>, logistic boolean, start double").parquet(f"{path}/model").first()
+        return cls(list(model.features), spark.read.schema(TREE_SCHEMA).parquet(f"{path}/nodes"), model.logistic, model.start or 0.0)
 
     def _trees(self) -> list[Tree]:
         trees: dict[int, Tree] = {}
@@ -162,29 +311,131 @@ class BoostedTrees:
                 tree.feature[r.node], tree.cut[r.node] = self.features.index(r.feature), r.threshold
         return list(trees.values())
 
-    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` and ``prediction``: a probability, or a number for squared loss.
+    def _scorer(self) -> Callable[[], Callable[[list[np.ndarray]], np.ndarray]]:
+        """Makes a function from feature columns to predictions.
+
+        Values between the same thresholds get equal predictions.  Where thresholds leave few
+        combinations, each is taken through the trees once.
+        """
+        trees, logistic, start = self._trees(), self.logistic, self.start
+        cuts = [np.unique([c for t in trees for c in t.cut[t.feature == i]]) for i in range(len(self.features))]
+        sizes = [len(c) + 1 for c in cuts]
+        few = math.prod(sizes) <= 1 << 22
+
+        def through_trees(cells: np.ndarray) -> np.ndarray:
+            score = np.full(cells.shape[1], start)
+            for tree in trees:
+                score += tree.value[tree.nodes_of(cells)]
+            return 1 / (1 + np.exp(-score)) if logistic else score
+
+        def make() -> Callable[[list[np.ndarray]], np.ndarray]:
+            if not few:
+                return lambda columns: through_trees(np.stack(columns))
+            known = np.full(math.prod(sizes), np.nan)
+            # A value that stands for each part: the threshold at its lower end.
+            lowest = [np.concatenate([[-np.inf], c]) for c in cuts]
+
+            def look_up(columns: list[np.ndarray]) -> np.ndarray:
+                codes = np.ravel_multi_index(tuple(np.searchsorted(c, x, side="right") for c, x in zip(cuts, columns)), sizes)
+                new = np.unique(codes[np.isnan(known[codes])])
+                if len(new):
+                    known[new] = through_trees(np.stack([v[i] for v, i in zip(lowest, np.unravel_index(new, sizes))]))
+                return known[codes]
+
+            return look_up
+
+        return make
+
+    def with_prediction(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``prediction``: a probability, or a number for squared loss.
 
         A missing feature is on the side of the values that aren't below a threshold.
         """
-        trees, width, logistic = self._trees(), len(self.features), self.logistic
+        make = self._scorer()
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            score = make()
             for batch in batches:
-                cells = np.stack([batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(width)], axis=1)
-                score = np.zeros(len(cells))
-                for tree in trees:
-                    score += tree.value[tree.nodes_of(cells)]
-                result = 1 / (1 + np.exp(-score)) if logistic else score
-                yield pa.record_batch([*batch.columns[width:], pa.array(result)], [*keep, "prediction"])
+                yield pa.array(score([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.flatten()]))
+
+        features = (F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(self.features))
+        return rows.withColumn("prediction", F.arrow_udf(run, "double")(F.struct(*features)))
+
+    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` and ``prediction``, as in :meth:`with_prediction`."""
+        return self.with_prediction(rows).select(*keep, "prediction")
+
+
+class BoostedTreesStage(Transformer, MLReadable, MLWritable):
+    """Boosted trees as the last stage of a ``PipelineModel``; it saves and loads with the pipeline."""
+
+    def __init__(self, trees: BoostedTrees | None = None):
+        super().__init__()
+        self.trees = trees
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.trees.with_prediction(dataset)
+
+    def write(self) -> DefaultParamsWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _StageReader(cls)
+
+
+class _StageWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.trees.save(f"{path}/trees")
+
+
+class _StageReader(DefaultParamsReader):
+    def load(self, path: str) -> BoostedTreesStage:
+        stage = super().load(path)
+        stage.trees = BoostedTrees.load(self.sparkSession, f"{path}/trees")
+        return stage
+
+
+@dataclass
+class TrainingRows:
+    """Rows cut at their quantiles, from which any number of models can be fitted."""
+
+    spark: SparkSession
+    features: list[str]
+    cuts: list[np.ndarray]
+    start: float
+    inputs: DataFrame
+    logistic: bool
+    combinations: tuple | None
+
+    def open(self) -> _Rows | _Combinations:
+        if self.combinations:
+            return _Combinations(*self.combinations, self.start)
+        return _Rows(self.inputs, self.cuts, self.start)
+
 
-        inputs = rows.select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(self.features)), *keep)
-        return inputs.mapInArrow(run, rows.select(*keep, F.lit(0.0).alias("prediction")).schema)
+def training_rows(rows: DataFrame, features: Sequence[str], label: str, logistic: bool = True, few_values: bool = False) -> TrainingRows:
+    """Prepare the labelled ``rows`` for :func:`fit_boosted_trees`.
+
+    With ``few_values``, rows whose features lie in the same parts are added up once, unless there are
+    more than ``MOST_COMBINATIONS`` of these.  They give the same trees; only a tree that sees a share
+    of the rows then draws them in random groups.  Squared loss starts at the mean label.
+    """
+    rows = rows.where(F.col(label).isNotNull())
+    cuts = quantile_cuts(rows, features)
+    inputs = rows.select(
+        *(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(features)),
+        F.col(label).cast("double").alias("label"), F.monotonically_increasing_id().alias("at"),
+    )
+    start = 0.0 if logistic else rows.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
+    combinations = _combinations(inputs, cuts) if few_values else None
+    return TrainingRows(rows.sparkSession, list(features), cuts, start, inputs, logistic, combinations)
 
 
 def fit_boosted_trees(
-    rows: DataFrame, features: Sequence[str], label: str, rounds: int = 100, logistic: bool = True, learning_rate: float = 0.3,
-    max_depth: int = 6, min_child_weight: float = 1.0, reg_lambda: float = 1.0, min_gain: float = 1e-6,
+    rows: TrainingRows | DataFrame, features: Sequence[str] = (), label: str = "label", rounds: int = 100, logistic: bool = True,
+    learning_rate: float = 0.3, max_depth: int = 6, min_child_weight: float = 1.0, reg_lambda: float = 1.0, min_gain: float = 1e-6,
     subsample: float = 1.0, colsample_bytree: float = 1.0, seed: int = 42,
 ) -> BoostedTrees:
     """Fit boosted trees by second-order boosting, with logistic or squared loss.
@@ -195,80 +446,75 @@ def fit_boosted_trees(
     ``min_child_weight`` or more; of equal ones, that of the first feature and lowest threshold.
     Each tree sees a share ``subsample`` of the rows and ``colsample_bytree`` of the features.
 
+    ``features``, ``label`` and ``logistic`` count for a plain table; :func:`training_rows` has them.
     Rows without a label are left out; without any labelled row each tree is a leaf worth 0.
     """
-    spark, features, width = rows.sparkSession, list(features), len(features)
-    rows = rows.where(F.col(label).isNotNull())
-    cuts = quantile_cuts(rows, features)
-    inputs = rows.select(
-        *(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(features)),
-        F.col(label).cast("double").alias("label"), F.lit(0.0).alias("score"), F.monotonically_increasing_id().alias("at"),
-    )
-    state_schema = "cells binary, label double, score double, at bigint"
-    state = materialize(inputs.mapInArrow(_to_cells(cuts), state_schema), "boosting")
+    if isinstance(rows, DataFrame):
+        rows = training_rows(rows, features, label, logistic)
+    features, cuts, width = rows.features, rows.cuts, len(rows.features)
     rng = np.random.default_rng(seed)
     possible = np.arange(PARTS) < np.array([len(c) for c in cuts])[:, None]
-    table, pending = [], []
+    table, state = [], rows.open()
     for number in range(1, rounds + 1):
         drawn = np.zeros(width, bool)
         drawn[rng.permutation(width)[: max(1, round(colsample_bytree * width))]] = True
-        tree, level = Tree.empty(max_depth), {1: None}
-        for depth in range(max_depth + 1):
-            if depth < max_depth or depth == 0:
-                nodes = np.array(sorted(level))
-                sums = _sums(pending, tree, nodes, width, logistic, (number, seed, subsample))
-                added = state.mapInArrow(sums, "place bigint, g double, h double, n double").groupBy("place")
-                found = added.agg(*(F.sum(c).alias(c) for c in "ghn")).toArrow()
-                histogram = np.zeros((3, len(nodes) * width * PARTS))
-                for i, c in enumerate("ghn"):
-                    histogram[i, found["place"].to_numpy()] = found[c].to_numpy()
-                histogram = histogram.reshape(3, len(nodes), width, PARTS)
-                level = _grow(tree, nodes, histogram, possible & drawn[:, None], depth < max_depth, learning_rate, min_child_weight, reg_lambda, min_gain)
+        state.draw(number, seed, subsample)
+        tree, nodes, parents = Tree.empty(max_depth), np.array([1]), None
+        for depth in range(max(1, max_depth)):
+            if parents is None:
+                histogram = state.histogram(tree, nodes, rows.logistic)
             else:
-                # The last level has no splits to look for, and its sums are known from the level above.
-                for node, (g, h, n) in level.items():
-                    _leaf(tree, node, g, h, n, learning_rate, reg_lambda)
-                level = {}
-            if not level:
+                left_smaller = sums[2, 0::2] <= sums[2, 1::2]
+                smaller = state.histogram(tree, np.where(left_smaller, nodes[0::2], nodes[1::2]), rows.logistic)
+                larger = parents - smaller
+                larger *= larger[2] > 0
+                first = left_smaller[:, None, None]
+                histogram = np.stack([np.where(first, smaller, larger), np.where(first, larger, smaller)], axis=2)
+                histogram = histogram.reshape(3, len(nodes), width, PARTS)
+            split, sums = _grow(tree, nodes, histogram, possible & drawn[:, None] & (depth < max_depth), learning_rate, min_child_weight, reg_lambda, min_gain)
+            parents, nodes = histogram[:, split], (2 * nodes[split][:, None] + np.arange(2)).ravel()
+            if not len(nodes):
                 break
+        # The last level has no splits to look for, and its sums are known from the level above.
+        _leaves(tree, nodes, sums, learning_rate, reg_lambda)
         for node, feature, cut, gain, n, h, value in sorted(tree.nodes):
             split = feature is not None
             table.append((number, node, features[feature] if split else None, float(cuts[feature][cut]) if split else None, gain, n, h, value))
-        pending.append(tree)
-        if len(pending) == TREES_PER_WRITE and number < rounds:
-            state = materialize(state.mapInArrow(_add_trees(pending, width), state_schema), "boosting")
-            pending = []
-    return BoostedTrees(features, spark.createDataFrame(table, TREE_SCHEMA), logistic)
+        if number < rounds:
+            state.add(tree)
+    state.release()
+    return BoostedTrees(features, rows.spark.createDataFrame(table, TREE_SCHEMA), rows.logistic, rows.start)
 
 
-def _leaf(tree: Tree, node: int, g: float, h: float, n: float, learning_rate: float, reg_lambda: float) -> None:
-    value = -learning_rate * g / (h + reg_lambda) if n else 0.0
-    tree.value[node] = value
-    tree.nodes.append((int(node), None, None, None, int(n), float(h), float(value)))
+def _leaves(tree: Tree, nodes: np.ndarray, sums: np.ndarray, learning_rate: float, reg_lambda: float) -> None:
+    g, h, n = sums
+    tree.value[nodes] = np.where(n > 0, -learning_rate * g / np.where(n > 0, h + reg_lambda, 1), 0.0)
+    tree.nodes += [(node, None, None, None, int(c), w, v) for node, c, w, v in zip(nodes.tolist(), n, h.tolist(), tree.value[nodes].tolist())]
 
 
 def _grow(
-    tree: Tree, nodes: np.ndarray, histogram: np.ndarray, allowed: np.ndarray, may_split: bool,
+    tree: Tree, nodes: np.ndarray, histogram: np.ndarray, allowed: np.ndarray,
     learning_rate: float, min_child_weight: float, reg_lambda: float, min_gain: float,
-) -> dict[int, tuple[float, float, float]]:
-    """Split the ``nodes`` of one level or make them leaves; return the children with their sums."""
-    children = {}
-    for slot, node in enumerate(nodes.tolist()):
-        g, h, n = histogram[:, slot, 0].sum(axis=1).tolist()
-        left = histogram[:, slot].cumsum(axis=2)
-        right = np.array([g, h, n])[:, None, None] - left
-        fits = allowed & (left[1] >= min_child_weight) & (right[1] >= min_child_weight) & may_split
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = left[0] ** 2 / (left[1] + reg_lambda) + right[0] ** 2 / (right[1] + reg_lambda) - g**2 / (h + reg_lambda)
-        gain = np.where(fits, gain, -np.inf)
-        best = gain.max()
-        if not best > min_gain:
-            _leaf(tree, node, g, h, n, learning_rate, reg_lambda)
-            continue
-        # Sums differ in their last digits with the order of addition, so near-equal gains are equal.
-        feature, cut = (int(i) for i in np.unravel_index(np.argmax(gain >= best * (1 - 1e-9)), gain.shape))
-        tree.feature[node], tree.cut[node] = feature, cut + 1
-        tree.nodes.append((node, feature, cut, float(gain[feature, cut]), int(n), h, None))
-        children[2 * node] = tuple(left[:, feature, cut].tolist())
-        children[2 * node + 1] = tuple(right[:, feature, cut].tolist())
-    return children
+) -> tuple[np.ndarray, np.ndarray]:
+    """Split the ``nodes`` of one level or make them leaves.
+
+    Returns which were split, and the sums of their children: left, right, left, right, ...
+    """
+    total = histogram[:, :, 0].sum(axis=2)
+    left = histogram.cumsum(axis=3)
+    right = total[:, :, None, None] - left
+    fits = allowed & (left[1] >= min_child_weight) & (right[1] >= min_child_weight)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        part = lambda sums: sums[0] ** 2 / (sums[1] + reg_lambda)
+        gain = np.where(fits, part(left) + part(right) - part(total)[:, None, None], -np.inf).reshape(len(nodes), -1)
+    best = gain.max(axis=1)
+    split = best > min_gain
+    _leaves(tree, nodes[~split], total[:, ~split], learning_rate, reg_lambda)
+    # Sums differ in their last digits with the order of addition, so near-equal gains are equal.
+    chosen = np.argmax(gain >= best[:, None] * (1 - 1e-9), axis=1)[split]
+    feature, cut = np.divmod(chosen, PARTS)
+    slot = np.flatnonzero(split)
+    tree.feature[nodes[split]], tree.cut[nodes[split]] = feature, cut + 1
+    found = zip(nodes[split].tolist(), feature.tolist(), cut.tolist(), gain[slot, chosen].tolist(), total[2, slot], total[1, slot].tolist())
+    tree.nodes += [(node, f, c, w, int(n), h, None) for node, f, c, w, n, h in found]
+    return split, np.stack([left[:, slot, feature, cut], right[:, slot, feature, cut]], axis=2).reshape(3, -1)

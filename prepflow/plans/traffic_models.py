@@ -27,6 +27,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.operators.boosting import BoostedTreesStage, fit_boosted_trees, training_rows
 from prepflow.operators.cleaning import correlated_columns, constant_columns
 from prepflow.operators.encoding import category_index
 from prepflow.operators.relational import skew_split_join
@@ -34,8 +35,6 @@ from prepflow.operators.models import (
     SearchSpace,
     assemble,
     best_trial,
-    boosted_regressor,
-    fit_pipeline,
     register_model,
     rmse,
     save_model,
@@ -60,6 +59,7 @@ from prepflow.workspace import fresh_dir, materialize
 
 # Regressor features, in vector order.
 REGRESSOR_FEATURES = ["log_speed", "hour", "rush_hour", "speed_rush_hour_interaction"]
+SCALED_FEATURES = [f"scaled_{f}" for f in REGRESSOR_FEATURES]
 TYPED_COLUMNS = ["timestamp", "traffic_volume", "speed", "road_type"]
 
 
@@ -113,8 +113,11 @@ def fit_volume_regressor(
 ) -> PipelineModel:
     """Fit the feature stage and boosted trees (squared error) on typed train readings."""
     stage = volume_feature_stage(train_rows, speed_fill)
-    vector = assemble([f"scaled_{f}" for f in REGRESSOR_FEATURES])
-    return fit_pipeline(labelled_volume(train_rows), [stage, vector, boosted_regressor(rounds, seed, **params)])
+    labelled = stage.transform(labelled_volume(train_rows))
+    # All features follow from the hour and the speed, so they take few values together.
+    prepared = training_rows(labelled, SCALED_FEATURES, "label", logistic=False, few_values=True)
+    trees = fit_boosted_trees(prepared, rounds=rounds, seed=seed, **{"learning_rate": 0.1, "max_depth": 5} | params)
+    return PipelineModel([stage, BoostedTreesStage(trees)])
 
 
 def prepared_parts(spark: SparkSession, folder: str, out: str, share: float = 0.2, seed: int = 42):

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from prepflow.operators.boosting import BoostedTrees, fit_boosted_trees
+from prepflow.operators.boosting import BoostedTrees, fit_boosted_trees, training_rows
 from prepflow.plans import fraud
 
 
@@ -100,3 +100,16 @@ def test_fraud_trees_learn_and_reload(spark, sf001, tmp_path):
     scored = fraud.score_with_trees(str(tmp_path / "model"), test, keep=("id", "Class")).toPandas()
     right = ((scored["probability"] > 0.5) == (scored["Class"] == 1)).mean()
     assert right >= max(scored["Class"].mean(), 1 - scored["Class"].mean()) - 0.005
+
+
+def test_sums_of_equal_rows_give_the_same_trees(spark):
+    rng = np.random.default_rng(3)
+    table = [(float(a), float(b), float(a * b + c)) for a, b, c in zip(rng.integers(0, 24, 3000), rng.integers(0, 40, 3000), rng.integers(0, 9, 3000))]
+    df = spark.createDataFrame([*table, (None, 3.0, 5.0)], "a double, b double, y double")
+    nodes = []
+    for few_values in (False, True):
+        prepared = training_rows(df, ["a", "b"], "y", logistic=False, few_values=few_values)
+        assert (prepared.combinations is not None) == few_values
+        nodes.append(fit_boosted_trees(prepared, rounds=3, max_depth=4).nodes.orderBy("tree", "node").collect())
+    assert [r[:4] + (r.rows,) for r in nodes[0]] == [r[:4] + (r.rows,) for r in nodes[1]]
+    assert [r.value or 0 for r in nodes[0]] == pytest.approx([r.value or 0 for r in nodes[1]])

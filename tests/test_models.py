@@ -131,6 +131,19 @@ def test_tuning_picks_lowest_rmse(spark, sf0001, tmp_path):
     assert models.rmse(predicted).first()["rmse"] == pytest.approx(best[0].rmse)
 
 
+def test_passes_over_the_readings_do_not_grow_with_the_trees(spark, sf0001, tmp_path):
+    train, validation = traffic_models.prepared_parts(spark, sf0001, str(tmp_path / "parts"))
+
+    def jobs(name, work):
+        spark.sparkContext.setJobGroup(name, name)
+        work()
+        spark.sparkContext.setJobGroup("other", "other")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    few, many = (jobs(f"fit-{n}", lambda: traffic_models.fit_volume_regressor(train, rounds=n)) for n in (2, 12))
+    assert 0 < many <= few + 2
+
+
 def test_search_space_draws_are_seeded():
     a = models.SearchSpace().draw(10, 42)
     assert a == models.SearchSpace().draw(10, 42)
