@@ -1,10 +1,11 @@
 """Model operators: fitted preparation stages, boosted-tree training, scoring, metrics,
 seeded random-search tuning, model persistence and the append-only model registry.
 
-Training is Spark ML's distributed gradient-boosted trees.  Fitted preparation (fill
-values, scaling bounds) is stored as a ``SQLTransformer`` whose statement holds the fitted
-numbers as literals, so a whole prepared model is an ordinary JVM ``PipelineModel``: it
-saves and loads with Spark's own format and applies unchanged to batch tables and streams.
+Classifiers are Spark ML's distributed gradient-boosted trees, regressors those of
+:mod:`prepflow.operators.boosting`.  Fitted preparation (fill values, scaling bounds) is stored
+as a ``SQLTransformer`` whose statement holds the fitted numbers as literals, so a whole prepared
+model is an ordinary ``PipelineModel``: it saves and loads as one and applies unchanged to batch
+tables and streams.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepflow.operators.boosting import BoostedTreesStage, fit_boosted_trees, training_rows
 from prepflow.sources.readers import read_if_there
 
 
@@ -85,13 +86,6 @@ def boosted_classifier(rounds: int = 100, seed: int = 42, **params) -> GBTClassi
     return GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds, seed=seed, **params)
 
 
-def boosted_regressor(rounds: int = 100, seed: int = 42, **params) -> GBTRegressor:
-    """Gradient-boosted trees with squared-error loss."""
-    return GBTRegressor(
-        featuresCol="features", labelCol="label", lossType="squared", maxIter=rounds, seed=seed, **params
-    )
-
-
 def assemble(features: Sequence[str], out: str = "features") -> VectorAssembler:
     """Concatenate feature columns into one vector; a NULL or NaN feature is an error."""
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error")
@@ -233,42 +227,27 @@ class SearchSpace:
         return out
 
 
-def regressor_for_trial(trial: Mapping, rounds: int, seed: int) -> GBTRegressor:
-    """Map one trial's parameters onto Spark's boosted trees.
-
-    ``min_child_weight`` becomes the minimum instances per node and ``colsample_bytree`` the
-    fraction of features considered, which Spark samples per node rather than per tree.
-    """
-    return boosted_regressor(
-        rounds=rounds,
-        seed=seed,
-        maxDepth=int(trial["max_depth"]),
-        stepSize=float(trial["learning_rate"]),
-        minInstancesPerNode=int(trial["min_child_weight"]),
-        subsamplingRate=float(trial["subsample"]),
-        featureSubsetStrategy=repr(min(1.0, float(trial["colsample_bytree"]))),
-    )
-
-
 def tune_regressor(
     train: DataFrame,
     validation: DataFrame,
+    features: Sequence[str],
     trials: Sequence[Mapping],
     rounds: int = 100,
     seed: int = 42,
     parallelism: int = 2,
-) -> tuple[list[dict], dict[int, object]]:
+) -> tuple[list[dict], dict[int, BoostedTreesStage]]:
     """Fit one regressor per trial on ``train`` (columns ``features``, ``label``) and measure
-    RMSE on the given ``validation`` set, at most ``parallelism`` fits at a time.
+    RMSE on the given ``validation`` set, at most ``parallelism`` trials at a time.
 
-    Both inputs are cached for the duration of the search.  Returns the trial rows (with
-    ``rmse``) and the fitted models by trial number.
+    The features should take few values together: ``train`` is then read once for all trials.
+    Returns the trial rows (with ``rmse``) and the fitted models by trial number.
     """
-    train = train.persist()
-    validation = validation.persist()
+    prepared = training_rows(train, features, "label", logistic=False, few_values=True)
+    validation = validation.select(*features, "label").persist()
 
     def run(trial: Mapping):
-        model = regressor_for_trial(trial, rounds, seed).fit(train)
+        settings = {k: v for k, v in trial.items() if k != "trial"}
+        model = BoostedTreesStage(fit_boosted_trees(prepared, rounds=rounds, seed=seed, **settings))
         err = rmse(model.transform(validation)).first()["rmse"]
         return dict(trial, rmse=float(err) if err is not None else math.inf), model
 
@@ -276,7 +255,6 @@ def tune_regressor(
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             results = list(pool.map(run, trials))
     finally:
-        train.unpersist()
         validation.unpersist()
     rows = [r for r, _ in results]
     models = {r["trial"]: m for r, m in results}

@@ -33,7 +33,6 @@ from prepflow.operators.encoding import category_index
 from prepflow.operators.relational import skew_split_join
 from prepflow.operators.models import (
     SearchSpace,
-    assemble,
     best_trial,
     register_model,
     rmse,
@@ -156,13 +155,11 @@ def run_tune_and_register(
     time; the lowest validation RMSE wins (ties to the lowest trial).  The winner is saved
     with its feature stage and registered as ``(name, path, 'rmse', value)``, with no gate."""
     stage = volume_feature_stage(train)
-    vector = assemble([f"scaled_{f}" for f in REGRESSOR_FEATURES])
-    prepped_train = vector.transform(stage.transform(labelled_volume(train))).select("features", "label")
-    prepped_val = vector.transform(stage.transform(labelled_volume(validation))).select("features", "label")
+    prepped_train, prepped_val = (stage.transform(labelled_volume(part)) for part in (train, validation))
     draws = space.draw(trials, seed)
-    rows, models = tune_regressor(prepped_train, prepped_val, draws, rounds, seed, parallelism)
+    rows, models = tune_regressor(prepped_train, prepped_val, SCALED_FEATURES, draws, rounds, seed, parallelism)
     winner = best_trial(rows)
-    model_path = save_model(PipelineModel(stages=[stage, vector, models[winner]]), f"{output_dir}/best_model")
+    model_path = save_model(PipelineModel([stage, models[winner]]), f"{output_dir}/best_model")
     best_rmse = next(r["rmse"] for r in rows if r["trial"] == winner)
     register_model(spark, registry, name, model_path, "rmse", best_rmse)
     table = [

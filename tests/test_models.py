@@ -144,6 +144,14 @@ def test_passes_over_the_readings_do_not_grow_with_the_trees(spark, sf0001, tmp_
     assert 0 < many <= few + 2
 
 
+def test_search_reads_the_train_part_once_for_all_trials(spark, sf0001, tmp_path, monkeypatch):
+    train, validation = traffic_models.prepared_parts(spark, sf0001, str(tmp_path / "parts"))
+    prepared, original = [], models.training_rows
+    monkeypatch.setattr(models, "training_rows", lambda *a, **k: prepared.append(original(*a, **k)) or prepared[-1])
+    traffic_models.run_tune_and_register(spark, train, validation, str(tmp_path / "run"), str(tmp_path / "reg"), trials=3, rounds=2)
+    assert len(prepared) == 1 and prepared[0].combinations is not None
+
+
 def test_search_space_draws_are_seeded():
     a = models.SearchSpace().draw(10, 42)
     assert a == models.SearchSpace().draw(10, 42)
