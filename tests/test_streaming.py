@@ -135,6 +135,16 @@ def test_live_predictions_survive_a_restart(spark, sf0001, tmp_path):
     assert streamed.groupBy("timestamp", "speed").agg(F.count_distinct("prediction").alias("n")).where("n > 1").isEmpty()
 
 
+def test_live_model_with_more_trees_takes_no_more_passes(spark, sf0001, tmp_path):
+    counts = []
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"live-{rounds}", "train")
+        prediction_stream.train_live_model(spark, sf0001, f"{tmp_path}/{rounds}", f"{tmp_path}/registry-{rounds}", rounds)
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"live-{rounds}")))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert 0 < counts[1] <= counts[0] + 2
+
+
 def test_stream_without_a_live_model_is_refused(spark, sf0001, tmp_path):
     readings = spark.read.parquet(f"{sf0001}/traffic_readings.parquet")
     with pytest.raises(LookupError):
