@@ -67,7 +67,7 @@ def test_odd_rows(spark, corpus):
 def test_single_label_decides(spark, corpus, label):
     documents, labels = corpus
     model = train_toxicity_model(documents, labels.where(f"toxic = {label}"))
-    assert {r.score for r in score_toxicity(documents, model).collect()} == {pytest.approx(float(label))}
+    assert list({r.score for r in score_toxicity(documents, model).collect()}) == [pytest.approx(float(label))]
 
 
 def test_held_out_documents_are_judged_right(spark, sf001):
