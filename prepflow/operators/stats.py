@@ -5,18 +5,20 @@ each task, so only small buffers cross the network and reach the driver.  Values
 over cells that are neither NULL nor NaN unless stated otherwise.
 
 Exact quantiles (and medians) are found by distributed selection rather than by sorting
-or buffering a whole column: a mergeable quantile sketch proposes a few pivot values around
-the wanted rank, and one counting pass shows whether a pivot holds the rank or between which
-two it lies.  Each round leaves a far narrower open interval, and a value with any number of
-copies is settled at once.  Only pivots and counts reach the driver.
+or buffering a whole column: the values of some random rows serve as pivots, and one counting
+pass over all rows shows whether a pivot holds a wanted rank or between which two it lies.  Only
+values between those two are then put in order, so any number of columns and ranks takes two
+passes.  A value with many copies is settled by the counts.  Only pivots and counts reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, Window
@@ -28,8 +30,8 @@ from prepflow.workspace import materialize
 # Approximate quantiles use a sketch this many times finer than the requested error, so a
 # value never sits on the edge of the promised rank bound.
 SKETCH_MARGIN = 2
-# Sketch accuracy used to find exact ranks (rank error of one sketch pass is n / accuracy).
-PIVOT_ACCURACY = 10_000
+# Random rows whose values are pivots for exact ranks (about n / accuracy values lie between two).
+PIVOT_ACCURACY = 4096
 
 
 def _is_floating(df: DataFrame, c: str) -> bool:
@@ -106,69 +108,86 @@ def exact_order_statistics(
     counts per column and, per ``(column, prob)``, a map from 1-based rank to value.
     """
     cols, probs = list(cols), [float(p) for p in probs]
-    values = {c: valid_value(df, c) for c in cols}
-    shares = sorted({q for p in probs for q in _pivot_shares(p)})
-    first = df.agg(
-        *[F.count(values[c]).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.percentile_approx(values[c], shares, PIVOT_ACCURACY).alias(f"q{i}") for i, c in enumerate(cols)],
-    ).first()
-    counts = {c: int(first[f"n{i}"]) for i, c in enumerate(cols)}
+    values = df.select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)))
+    drawn = values.orderBy(F.rand(0)).limit(PIVOT_ACCURACY).toArrow()
+    pivots = [np.unique(_present(column)) for column in drawn.columns]
+    placed = values.mapInArrow(_place_counts(pivots), "col int, place int, n bigint").groupBy("col", "place")
+    placed = placed.agg(F.sum("n").alias("n")).toPandas()
+
+    counts: dict[str, int] = {}
     wanted: dict[tuple[str, float], list[int]] = {}
-    pivots: dict[tuple[str, int], set[float]] = {}
+    found: dict[tuple[str, int], float] = {}
+    sought: list[tuple[int, int, int, int]] = []
     for i, c in enumerate(cols):
+        here = placed[placed["col"] == i].sort_values("place")
+        place, upto = here["place"].to_numpy(), here["n"].to_numpy().cumsum()
+        counts[c] = int(upto[-1]) if len(upto) else 0
         for p in probs if counts[c] else ():
             spread = Fraction(str(p)) * (counts[c] - 1)
             between = sorted({math.floor(spread) + 1, math.ceil(spread) + 1})
             wanted[(c, p)] = between if rank_rule == "interpolated" else [_discrete_rank(p, counts[c])]
-            near = {v for q, v in zip(shares, first[f"q{i}"]) if q in _pivot_shares(p)}
-            for rank in wanted[(c, p)]:
-                pivots.setdefault((c, rank), set()).update(near)
-
-    # The open interval that holds each rank still sought, with the valid values up to its
-    # lower end and those below its upper end.
-    intervals = {(c, rank): (None, None, 0, counts[c]) for c, rank in pivots}
-    found: dict[tuple[str, int], float] = {}
-    while pivots:
-        tests = sorted({(c, x) for (c, _), points in pivots.items() for x in points})
-        row = df.agg(*[
-            count
-            for i, (c, x) in enumerate(tests)
-            for count in (F.count_if(values[c] < x).alias(f"b{i}"), F.count_if(values[c] <= x).alias(f"u{i}"))
-        ]).first()
-        placed = {t: (int(row[f"b{i}"]), int(row[f"u{i}"])) for i, t in enumerate(tests)}
-        for (c, rank), points in pivots.items():
-            lo, hi, upto, below = intervals[(c, rank)]
-            for x in points:
-                b, u = placed[(c, x)]
-                if b < rank <= u:
-                    found[(c, rank)] = x
-                elif u < rank and (lo is None or x > lo):
-                    lo, upto = x, u
-                elif rank <= b and (hi is None or x < hi):
-                    hi, below = x, b
-            intervals[(c, rank)] = (lo, hi, upto, below)
-        pivots = _next_pivots(df, values, {k: v for k, v in intervals.items() if k not in found})
+        for rank in {rank for p in probs for rank in wanted.get((c, p), ())}:
+            at = int(np.searchsorted(upto, rank))
+            if place[at] % 2:
+                found[(c, rank)] = float(pivots[i][place[at] // 2])
+            else:
+                sought.append((i, int(place[at]), rank, rank - int(upto[at - 1] if at else 0)))
+    found |= {(cols[i], rank): value for i, rank, value in _values_between(values, pivots, sought)}
     return counts, {key: {rank: found[(key[0], rank)] for rank in ranks} for key, ranks in wanted.items()}
 
 
-def _pivot_shares(p: float) -> list[float]:
-    """A quantile and its neighbours three sketch errors away."""
-    return [min(1.0, max(0.0, p + step * 3.0 / PIVOT_ACCURACY)) for step in (-1, 0, 1)]
-
-
-def _next_pivots(df: DataFrame, values: dict[str, Column], intervals: dict) -> dict[tuple[str, int], set[float]]:
-    """Observed values around each rank from inside its open interval, from one pass."""
-    if not intervals:
-        return {}
-    sketches = []
-    for i, ((c, rank), (lo, hi, upto, below)) in enumerate(intervals.items()):
-        inside = values[c].isNotNull()
-        inside = inside if lo is None else inside & (values[c] > lo)
-        inside = inside if hi is None else inside & (values[c] < hi)
-        share = (rank - upto) / (below - upto)
-        sketches.append(F.percentile_approx(F.when(inside, values[c]), _pivot_shares(share), PIVOT_ACCURACY).alias(f"s{i}"))
-    row = df.agg(*sketches).first()
-    return {key: set(row[f"s{i}"]) for i, key in enumerate(intervals)}
+def _present(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values that are neither NULL nor NaN."""
+    x = column.to_numpy() if isinstance(column, pa.ChunkedArray) else column.to_numpy(zero_copy_only=False)
+    x = x.astype(float)
+    return x[~np.isnan(x)]
+
+
+def _places(pivots: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """2i + 1 for the value of pivot i, 2i for values between pivots i - 1 and i."""
+    return np.searchsorted(pivots, x) + np.searchsorted(pivots, x, side="right")
+
+
+def _place_counts(pivots: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = [np.zeros(2 * len(p) + 1, np.int64) for p in pivots]
+        for batch in batches:
+            for p, n, column in zip(pivots, total, batch.columns):
+                n += np.bincount(_places(p, _present(column)), minlength=len(n))
+        for i, n in enumerate(total):
+            place = np.flatnonzero(n)
+            yield pa.record_batch([pa.array(np.full(len(place), i), pa.int32()), pa.array(place, pa.int32()), pa.array(n[place])], ["col", "place", "n"])
+
+    return run
+
+
+def _values_between(
+    values: DataFrame, pivots: list[np.ndarray], sought: list[tuple[int, int, int, int]]
+) -> list[tuple[int, int, float]]:
+    """``(column, rank, value)`` for ranks that lie between pivots.
+
+    ``sought`` holds column, place, rank, and the rank among the values of that place.
+    """
+    if not sought:
+        return []
+    open_places = [np.unique([place for c, place, *_ in sought if c == i]) for i in range(len(pivots))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (p, some, column) in enumerate(zip(pivots, open_places, batch.columns)):
+                if len(some):
+                    x = _present(column)
+                    place = _places(p, x)
+                    is_open = np.zeros(2 * len(p) + 1, bool)
+                    is_open[some.astype(int)] = True
+                    kept = is_open[place]
+                    yield pa.record_batch([pa.array(np.full(kept.sum(), i), pa.int32()), pa.array(place[kept], pa.int32()), pa.array(x[kept])], ["col", "place", "value"])
+
+    inside = values.mapInArrow(run, "col int, place int, value double").groupBy("col", "place", "value").agg(F.count("*").alias("n"))
+    sofar = Window.partitionBy("col", "place").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = values.sparkSession.createDataFrame(sought, "col int, place int, rank bigint, nth bigint")
+    ranked = inside.withColumn("upto", F.sum("n").over(sofar)).join(F.broadcast(ranks), ["col", "place"])
+    return [tuple(r) for r in ranked.where("nth > upto - n AND nth <= upto").select("col", "rank", "value").collect()]
 
 
 def exact_quantile_values(

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from prepflow.operators import stats
 from prepflow.operators.cleaning import constant_columns, keyed_split
@@ -66,6 +67,20 @@ def test_exact_selection_takes_several_rounds(spark, monkeypatch):
     assert got["x"] == [_discrete([r["x"] for r in rows], p) for p in probs]
 
 
+def test_exact_selection_reads_the_table_three_times_at_most(spark, monkeypatch):
+    monkeypatch.setattr(stats, "PIVOT_ACCURACY", 10)
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def value(i):
+        evaluated.add(1)
+        return float(i * 7919 % 5000)
+
+    df = spark.range(5000).select(F.udf(value, "double")("id").alias("x"))
+    probs = [k / 256 for k in range(1, 256)]
+    assert stats.exact_quantile_values(df, ["x"], probs)["x"] == [math.ceil(p * 5000) - 1 for p in probs]
+    assert evaluated.value <= 3 * 5000
+
+
 @pytest.mark.parametrize("accuracy", [10, 10_000])
 def test_exact_medians_with_heavy_ties(spark, monkeypatch, accuracy):
     monkeypatch.setattr(stats, "PIVOT_ACCURACY", accuracy)
