@@ -23,7 +23,7 @@ from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepflow.operators.stats import running_sums, valid_value
+from prepflow.operators.stats import exact_quantile_values
 from prepflow.workspace import materialize
 
 #: Parts into which quantiles divide a feature; a row's part fits into one byte.
@@ -50,16 +50,10 @@ def quantile_cuts(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
     """The distinct k/256 quantiles, k = 1 .. 255, of each feature.
 
     A quantile is the smallest value with at least that share of the values at or below it.
-    Missing values don't count.  Equal values are counted together before they are ordered.
+    Missing values don't count.
     """
-    values = rows.select(*(valid_value(rows, c).cast("double").alias(c) for c in features))
-    long = values.unpivot([], list(features), "feature", "value").where("value IS NOT NULL")
-    counts = running_sums(long.groupBy("feature", "value").agg(F.count("*").alias("n")), ["feature"], F.asc("value"), ["n"])
-    counts = materialize(counts, "quantile_cuts")
-    totals = counts.groupBy("feature").agg(F.max("n_upto").alias("total"))
-    passed = F.expr(f"least({PARTS - 1}, n_upto * {PARTS} div total) > (n_upto - n) * {PARTS} div total")
-    found = counts.join(F.broadcast(totals), "feature").where(passed).select("feature", "value").toPandas()
-    return [np.sort(found.loc[found["feature"] == c, "value"].to_numpy(float)) for c in features]
+    found = exact_quantile_values(rows, features, [k / PARTS for k in range(1, PARTS)])
+    return [np.unique([v for v in found[c] if v is not None]) for c in features]
 
 
 @dataclass

@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from prepflow.operators import boosting
 from prepflow.operators.boosting import BoostedTrees, fit_boosted_trees, training_rows
 from prepflow.plans import fraud
 
@@ -113,3 +114,14 @@ def test_sums_of_equal_rows_give_the_same_trees(spark):
         nodes.append(fit_boosted_trees(prepared, rounds=3, max_depth=4).nodes.orderBy("tree", "node").collect())
     assert [r[:4] + (r.rows,) for r in nodes[0]] == [r[:4] + (r.rows,) for r in nodes[1]]
     assert [r.value or 0 for r in nodes[0]] == pytest.approx([r.value or 0 for r in nodes[1]])
+
+
+def test_cuts_are_found_without_writing_all_values(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a table was written")
+
+    monkeypatch.setattr(boosting, "materialize", refuse)
+    df = spark.range(5120).selectExpr("cast(id * 7 % 5120 as double) AS a", "if(id % 2 = 0, NULL, 1.0D) AS b", "cast(NULL as double) AS c")
+    a, b, c = boosting.quantile_cuts(df, ["a", "b", "c"])
+    assert a.tolist() == [20 * k - 1 for k in range(1, 256)]
+    assert b.tolist() == [1.0] and c.tolist() == []
