@@ -21,10 +21,7 @@ RUSH_HOUR_RANGES = ((7, 10), (16, 19))
 
 def parse_reading_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss`` as a zone-less timestamp; anything else NULL."""
-    return F.when(
-        text.rlike(READING_TIME_PATTERN),
-        F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"),
-    )
+    return F.when(text.rlike(READING_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def parse_whole_number(text: Column, to_type: str = "int") -> Column:

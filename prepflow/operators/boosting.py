@@ -6,8 +6,8 @@ feature and byte, Spark adds these sums up, and the driver picks the splits from
 sibling nodes only the smaller is summed; the other is what remains of their parent.  The sums'
 size depends on the nodes and features and never on the rows, none of which reaches the driver.
 
-Where features take few values together, such as an hour and a speed, Spark adds up the rows that
-no tree can tell apart once, and all trees grow from these sums.
+Where features take few values together, such as an hour and a speed, Spark adds up rows with equal
+features in one pass; the cuts are found and all trees grow from these sums.
 """
 
 from __future__ import annotations
@@ -46,13 +46,13 @@ TREE_SCHEMA = "tree int, node int, feature string, threshold double, gain double
 _CHUNK_SCHEMA = "at bigint, cells binary, label binary, score binary"
 
 
-def quantile_cuts(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:
+def quantile_cuts(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> list[np.ndarray]:
     """The distinct k/256 quantiles, k = 1 .. 255, of each feature.
 
     A quantile is the smallest value with at least that share of the values at or below it.
-    Missing values don't count.
+    Missing values don't count.  With the column ``weight``, each row counts as so many.
     """
-    found = exact_quantile_values(rows, features, [k / PARTS for k in range(1, PARTS)])
+    found = exact_quantile_values(rows, features, [k / PARTS for k in range(1, PARTS)], weight)
     return [np.unique([v for v in found[c] if v is not None]) for c in features]
 
 
@@ -249,7 +249,20 @@ class _Combinations:
         """Nothing is kept on the cluster."""
 
 
-def _combinations(inputs: DataFrame, cuts: list[np.ndarray]) -> tuple | None:
+def _draw_group(at: pa.Array) -> pa.Array:
+    """The random group of each row, by its number."""
+    at = at.to_numpy()
+    return pa.array(sum((1 << i) * _drawn(at, i, 0, 0.5) for i in range(DRAW_GROUPS.bit_length() - 1)))
+
+
+def _equal_rows(inputs: DataFrame, width: int, shares: bool) -> DataFrame:
+    """Number ``n`` and summed label of the rows with equal features, by random group if trees see ``shares`` of them."""
+    drawn = inputs.withColumn("draw", F.arrow_udf(_draw_group, "bigint")("at") if shares else F.lit(0).cast("bigint"))
+    sums = drawn.groupBy(*(f"_{i}" for i in range(width)), "draw").agg(F.count("*").alias("n"), F.sum("label").alias("label"))
+    return materialize(sums, "boosting")
+
+
+def _combinations(equal: DataFrame, cuts: list[np.ndarray]) -> tuple | None:
     """The first four fields of :class:`_Combinations`, None where there are too many of them."""
     sizes = [len(c) + 1 for c in cuts]
     if math.prod(sizes) >= 1 << 62:
@@ -257,12 +270,11 @@ def _combinations(inputs: DataFrame, cuts: list[np.ndarray]) -> tuple | None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("at").to_numpy()
-            group = sum((1 << i) * _drawn(at, i, 0, 0.5) for i in range(DRAW_GROUPS.bit_length() - 1))
-            yield pa.record_batch([pa.array(np.ravel_multi_index(tuple(_parts(batch, cuts)), sizes)), pa.array(group), batch.column("label")], ["code", "draw", "label"])
+            code = pa.array(np.ravel_multi_index(tuple(_parts(batch, cuts)), sizes))
+            yield pa.record_batch([code, *(batch.column(c) for c in ("draw", "n", "label"))], ["code", "draw", "n", "label"])
 
-    sums = inputs.mapInArrow(run, "code bigint, draw bigint, label double").groupBy("code", "draw")
-    sums = materialize(sums.agg(F.count("*").cast("double").alias("n"), F.sum("label").alias("label")), "boosting")
+    sums = equal.mapInArrow(run, "code bigint, draw bigint, n bigint, label double").groupBy("code", "draw")
+    sums = materialize(sums.agg(F.sum("n").cast("double").alias("n"), F.sum("label").alias("label")), "boosting")
     if sums.select("code").distinct().count() > MOST_COMBINATIONS:
         return None
     found = sums.orderBy("code", "draw").toArrow()
@@ -409,21 +421,29 @@ class TrainingRows:
         return _Rows(self.inputs, self.cuts, self.start)
 
 
-def training_rows(rows: DataFrame, features: Sequence[str], label: str, logistic: bool = True, few_values: bool = False) -> TrainingRows:
+def training_rows(
+    rows: DataFrame, features: Sequence[str], label: str, logistic: bool = True, few_values: bool = False, shares: bool = True
+) -> TrainingRows:
     """Prepare the labelled ``rows`` for :func:`fit_boosted_trees`.
 
-    With ``few_values``, rows whose features lie in the same parts are added up once, unless there are
-    more than ``MOST_COMBINATIONS`` of these.  They give the same trees; only a tree that sees a share
-    of the rows then draws them in random groups.  Squared loss starts at the mean label.
+    With ``few_values``, the rows are read once: those with equal features are added up, then those whose
+    features lie in the same parts, unless there are more than ``MOST_COMBINATIONS`` of these.  They give
+    the same trees; only a tree that sees a share of the rows then draws them in random groups.  Without
+    ``shares``, every tree must see all rows, and no groups are made.  Squared loss starts at the mean label.
     """
     rows = rows.where(F.col(label).isNotNull())
-    cuts = quantile_cuts(rows, features)
     inputs = rows.select(
         *(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(features)),
         F.col(label).cast("double").alias("label"), F.monotonically_increasing_id().alias("at"),
     )
-    start = 0.0 if logistic else rows.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
-    combinations = _combinations(inputs, cuts) if few_values else None
+    columns = [f"_{i}" for i in range(len(features))]
+    if few_values:
+        equal = _equal_rows(inputs, len(columns), shares)
+        cuts, mean = quantile_cuts(equal, columns, "n"), F.sum("label") / F.sum("n")
+        combinations = _combinations(equal, cuts)
+    else:
+        equal, cuts, mean, combinations = inputs, quantile_cuts(inputs, columns), F.avg("label"), None
+    start = 0.0 if logistic else equal.agg(mean).first()[0] or 0.0
     return TrainingRows(rows.sparkSession, list(features), cuts, start, inputs, logistic, combinations)
 
 

@@ -100,17 +100,21 @@ def exact_order_statistics(
     cols: Sequence[str],
     probs: Sequence[float],
     rank_rule: str = "discrete",
+    weight: str | None = None,
 ) -> tuple[dict[str, int], dict[tuple[str, float], dict[int, float]]]:
     """Exact values at the ranks each probability asks for, per column.
 
     ``rank_rule`` is ``"discrete"`` (one rank, see :func:`_discrete_rank`) or
-    ``"interpolated"`` (the two ranks around ``1 + (n - 1) * p``).  Returns the valid
-    counts per column and, per ``(column, prob)``, a map from 1-based rank to value.
+    ``"interpolated"`` (the two ranks around ``1 + (n - 1) * p``).  With the column ``weight``,
+    each row counts as so many.  Returns the valid counts per column and, per
+    ``(column, prob)``, a map from 1-based rank to value.
     """
     cols, probs = list(cols), [float(p) for p in probs]
     values = df.select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)))
     drawn = values.orderBy(F.rand(0)).limit(PIVOT_ACCURACY).toArrow()
     pivots = [np.unique(_present(column)) for column in drawn.columns]
+    if weight:
+        values = df.select(*(F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)), F.col(weight).cast("bigint").alias("n"))
     placed = values.mapInArrow(_place_counts(pivots), "col int, place int, n bigint").groupBy("col", "place")
     placed = placed.agg(F.sum("n").alias("n")).toPandas()
 
@@ -136,13 +140,21 @@ def exact_order_statistics(
     return counts, {key: {rank: found[(key[0], rank)] for rank in ranks} for key, ranks in wanted.items()}
 
 
-def _present(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _present(column: pa.ChunkedArray) -> np.ndarray:
     """The values that are neither NULL nor NaN."""
-    x = column.to_numpy() if isinstance(column, pa.ChunkedArray) else column.to_numpy(zero_copy_only=False)
-    x = x.astype(float)
+    x = column.to_numpy().astype(float)
     return x[~np.isnan(x)]
 
 
+def _counted(batch: pa.RecordBatch, columns: int) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """The present values of each column, and how many rows each stands for (None: one) if the batch has a further column."""
+    n = batch.column(columns).to_numpy() if batch.num_columns > columns else None
+    for i in range(columns):
+        x = batch.column(i).to_numpy(zero_copy_only=False).astype(float)
+        present = ~np.isnan(x)
+        yield x[present], None if n is None else n[present]
+
+
 def _places(pivots: np.ndarray, x: np.ndarray) -> np.ndarray:
     """2i + 1 for the value of pivot i, 2i for values between pivots i - 1 and i."""
     return np.searchsorted(pivots, x) + np.searchsorted(pivots, x, side="right")
@@ -152,8 +164,8 @@ def _place_counts(pivots: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = [np.zeros(2 * len(p) + 1, np.int64) for p in pivots]
         for batch in batches:
-            for p, n, column in zip(pivots, total, batch.columns):
-                n += np.bincount(_places(p, _present(column)), minlength=len(n))
+            for p, n, (x, weight) in zip(pivots, total, _counted(batch, len(pivots))):
+                n += np.bincount(_places(p, x), weight, len(n)).astype(np.int64)
         for i, n in enumerate(total):
             place = np.flatnonzero(n)
             yield pa.record_batch([pa.array(np.full(len(place), i), pa.int32()), pa.array(place, pa.int32()), pa.array(n[place])], ["col", "place", "n"])
@@ -174,16 +186,16 @@ def _values_between(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (p, some, column) in enumerate(zip(pivots, open_places, batch.columns)):
+            for i, (p, some, (x, weight)) in enumerate(zip(pivots, open_places, _counted(batch, len(pivots)))):
                 if len(some):
-                    x = _present(column)
                     place = _places(p, x)
                     is_open = np.zeros(2 * len(p) + 1, bool)
                     is_open[some.astype(int)] = True
                     kept = is_open[place]
-                    yield pa.record_batch([pa.array(np.full(kept.sum(), i), pa.int32()), pa.array(place[kept], pa.int32()), pa.array(x[kept])], ["col", "place", "value"])
+                    n = np.ones(kept.sum(), np.int64) if weight is None else weight[kept]
+                    yield pa.record_batch([pa.array(np.full(len(n), i), pa.int32()), pa.array(place[kept], pa.int32()), pa.array(x[kept]), pa.array(n)], ["col", "place", "value", "n"])
 
-    inside = values.mapInArrow(run, "col int, place int, value double").groupBy("col", "place", "value").agg(F.count("*").alias("n"))
+    inside = values.mapInArrow(run, "col int, place int, value double, n bigint").groupBy("col", "place", "value").agg(F.sum("n").alias("n"))
     sofar = Window.partitionBy("col", "place").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranks = values.sparkSession.createDataFrame(sought, "col int, place int, rank bigint, nth bigint")
     ranked = inside.withColumn("upto", F.sum("n").over(sofar)).join(F.broadcast(ranks), ["col", "place"])
@@ -191,10 +203,13 @@ def _values_between(
 
 
 def exact_quantile_values(
-    df: DataFrame, cols: Sequence[str], probs: Sequence[float]
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], weight: str | None = None
 ) -> dict[str, list[float | None]]:
-    """Exact discrete quantiles: the smallest observed value with at least ``p * n`` values at or below it."""
-    counts, found = exact_order_statistics(df, cols, probs, "discrete")
+    """Exact discrete quantiles: the smallest observed value with at least ``p * n`` values at or below it.
+
+    With the column ``weight``, each row counts as so many.
+    """
+    counts, found = exact_order_statistics(df, cols, probs, "discrete", weight)
     out = {}
     for c in cols:
         if counts[c] == 0:

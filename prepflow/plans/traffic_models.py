@@ -114,7 +114,8 @@ def fit_volume_regressor(
     stage = volume_feature_stage(train_rows, speed_fill)
     labelled = stage.transform(labelled_volume(train_rows))
     # All features follow from the hour and the speed, so they take few values together.
-    prepared = training_rows(labelled, SCALED_FEATURES, "label", logistic=False, few_values=True)
+    shares = params.get("subsample", 1.0) < 1
+    prepared = training_rows(labelled, SCALED_FEATURES, "label", logistic=False, few_values=True, shares=shares)
     trees = fit_boosted_trees(prepared, rounds=rounds, seed=seed, **{"learning_rate": 0.1, "max_depth": 5} | params)
     return PipelineModel([stage, BoostedTreesStage(trees)])
 

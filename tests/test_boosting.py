@@ -116,6 +116,20 @@ def test_sums_of_equal_rows_give_the_same_trees(spark):
     assert [r.value or 0 for r in nodes[0]] == pytest.approx([r.value or 0 for r in nodes[1]])
 
 
+def test_rows_with_few_values_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(6000).selectExpr("cast(id % 24 as double) AS a", "cast(id % 7 as double) AS b", "cast(id % 5 as double) AS y")
+    prepared = training_rows(df.mapInArrow(counted, df.schema), ["a", "b"], "y", logistic=False, few_values=True)
+    assert seen.value == 6000
+    assert prepared.start == 2.0 and [c.tolist() for c in prepared.cuts] == [list(range(24)), list(range(7))]
+
+
 def test_cuts_are_found_without_writing_all_values(spark, monkeypatch):
     def refuse(*_):
         raise AssertionError("a table was written")

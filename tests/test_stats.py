@@ -145,3 +145,12 @@ def test_keyed_split_is_stable_and_complete(spark):
         parts.setdefault(r.id, set()).add(r.split)
     assert all(len(s) == 1 for s in parts.values())
     assert all((r.split == "test") == (r.bucket >= 80) for r in a)
+
+
+@pytest.mark.parametrize("accuracy", [4, 4096])
+def test_weighted_quantiles_are_those_of_repeated_rows(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(stats, "PIVOT_ACCURACY", accuracy)
+    probs = [0.0, 0.1, 0.5, 0.77, 1.0]
+    df = spark.range(300).selectExpr("if(id % 10 = 0, NULL, cast(id * 7 % 300 as double)) AS x", "if(id % 3 = 0, double('NaN'), double(id % 50)) AS y", "id % 13 AS n")
+    repeated = df.selectExpr("x", "y", "explode(array_repeat(0, cast(n AS int)))")
+    assert stats.exact_quantile_values(df, ["x", "y"], probs, "n") == stats.exact_quantile_values(repeated, ["x", "y"], probs)
